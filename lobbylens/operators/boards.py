@@ -130,9 +130,14 @@ def unit_item_rows(ranked: DataFrame, names: NameLookup, extra: Mapping[str, Col
     Columns: match_id, extras, placement, character_id, champ_name, champ_tier,
     item_id and item (display name, else the id).
     """
-    units = name_champions(unit_rows(ranked, extra), names)
-    keep = ["match_id", *(extra or {}).keys(), "placement", "character_id", "champ_name"]
-    items = units.select(*keep, F.col("tier").alias("champ_tier"), F.explode_outer("item_ids").alias("item_id"))
+    return items_of_units(unit_rows(ranked, extra), names, tuple((extra or {}).keys()))
+
+
+def items_of_units(units: DataFrame, names: NameLookup, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Item rows of unit rows (match_id, placement, character_id, tier, item_ids and ``extra``)."""
+    named = name_champions(units, names)
+    keep = ["match_id", *extra, "placement", "character_id", "champ_name"]
+    items = named.select(*keep, F.col("tier").alias("champ_tier"), F.explode_outer("item_ids").alias("item_id"))
     return names.attach(items, "item", "item_id", "item")
 
 
