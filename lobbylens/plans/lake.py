@@ -160,7 +160,7 @@ GROUP BY ALL
 # Accepted responses of the fetch log, as parsed by DuckDB's JSON functions.
 ACCEPTED_CTE = """
 accepted AS (
-  SELECT match_id, fetched_at, json_extract(body, '$.info.game_version') ->> '$' AS game_version,
+  SELECT match_id, fetched_at, body, json_extract(body, '$.info.game_version') ->> '$' AS game_version,
          CAST(json_extract(body, '$.info.queue_id') AS BIGINT) AS queue_id,
          json_array_length(body, '$.info.participants') AS n_participants,
          CAST(json_extract(body, '$.info.game_datetime') AS BIGINT) AS game_ms
