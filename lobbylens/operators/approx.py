@@ -16,7 +16,7 @@ from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.matches import doc_match_id, one_doc_per_match
 
 # Relative standard error of the distinct-player sketch; the reported bound is 5 %.
-PLAYERS_RSD = 0.005
+PLAYERS_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / accuracy; the reported bound is n / 100.
 QUANTILE_ACCURACY = 10_000
 # Relative standard error of the unit-count sketch.

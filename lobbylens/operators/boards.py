@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions.game import champion_cost, champion_report_name, style_label, trait_with_style
 from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.joins import join_dimension
-from lobbylens.operators.matches import doc_match_id
+from lobbylens.operators.matches import game_id
 from lobbylens.rules import EMPTY_BAG, INACTIVE_STYLE, UNSTABLE_CONCOCTION
 
 
@@ -29,7 +29,7 @@ def participants(docs: DataFrame, *fields: str, extra: Mapping[str, Column] | No
     ps = F.col("info.participants")
     zipped = F.arrays_zip(*[ps.getField(f).alias(f) for f in fields])
     extras = [col.alias(name) for name, col in (extra or {}).items()]
-    return docs.select(doc_match_id().alias("match_id"), *extras, F.inline(zipped))
+    return docs.select(game_id(docs).alias("match_id"), *extras, F.inline(zipped))
 
 
 def explode_participants(ranked: DataFrame) -> DataFrame:
@@ -137,6 +137,7 @@ def items_of_units(units: DataFrame, names: NameLookup, extra: tuple[str, ...] =
     """Item rows of unit rows (match_id, placement, character_id, tier, item_ids and ``extra``)."""
     named = name_champions(units, names)
     keep = ["match_id", *extra, "placement", "character_id", "champ_name"]
+    keep += [c for c in ("rarity",) if c in units.columns]
     items = named.select(*keep, F.col("tier").alias("champ_tier"), F.explode_outer("item_ids").alias("item_id"))
     return names.attach(items, "item", "item_id", "item")
 
@@ -175,6 +176,38 @@ def loadout_keys(unit_items: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     return kept.distinct()
 
 
+def champion_sums_with_costs(unit_items: DataFrame, empty_bag: str = EMPTY_BAG) -> DataFrame:
+    """Per champion: placement and tier sums over its loadouts, and every cost it was seen with.
+
+    Equivalent to joining loadouts with the cost table and aggregating, done
+    in one pass: each board's (champion, tier) group records whether any of
+    its rows is kept (not an Empty Bag) and the set of its units' costs; per
+    champion the sums cover kept loadouts and the cost sets are merged.  The
+    merged set is bounded by the few rarity codes, and a NULL cost is kept as
+    a value by wrapping it in a struct.
+    """
+    place, tier = F.col("placement"), F.col("champ_tier")
+    per_loadout = unit_items.groupBy("match_id", "placement", "champ_name", "champ_tier").agg(
+        F.max(~F.col("item").eqNullSafe(F.lit(empty_bag))).alias("kept"),
+        F.array_sort(F.collect_set(F.struct(champion_cost(F.col("rarity")).alias("cost")))).alias("costs"),
+    )
+    kept = F.col("kept")
+    per_champion = per_loadout.where(F.col("champ_name").isNotNull()).groupBy("champ_name").agg(
+        F.count_if(kept).alias("_n"),
+        F.count(F.when(kept, place)).alias("_placed"),
+        F.sum(F.when(kept, place)).alias("_placement_sum"),
+        F.count_if(kept & (place <= F.lit(4))).alias("_top4"),
+        F.count_if(kept & (place == F.lit(1))).alias("_top1"),
+        F.sum(F.when(kept, tier)).alias("_tier_sum"),
+        F.count(F.when(kept, tier)).alias("_tiers"),
+        F.array_distinct(F.flatten(F.collect_set("costs"))).alias("costs"),
+    )
+    return per_champion.where(F.col("_n") > 0).select(
+        F.col("champ_name").alias("champion"), "*", F.explode("costs").alias("c")
+    ).select("champion", F.col("c.cost").alias("cost"), "_n", "_placed", "_placement_sum", "_top4", "_top1",
+             "_tier_sum", "_tiers")
+
+
 def equipped_items(unit_items: DataFrame, excluded: tuple[str, ...] = (EMPTY_BAG, UNSTABLE_CONCOCTION)) -> DataFrame:
     """Item copies that count as equipment: not NULL and not an excluded name."""
     return unit_items.where(F.col("item").isNotNull() & ~F.col("item").isin(list(excluded)))
@@ -182,7 +215,11 @@ def equipped_items(unit_items: DataFrame, excluded: tuple[str, ...] = (EMPTY_BAG
 
 def unit_rarity(ranked: DataFrame) -> DataFrame:
     """Distinct (unit_name, unit_rarity) pairs of raw champion ids; NULL rarity is a value."""
-    units = participants(ranked, "units").select(F.inline("units"))
+    return rarity_of_units(unit_rows(ranked))
+
+
+def rarity_of_units(units: DataFrame) -> DataFrame:
+    """Distinct (unit_name, unit_rarity) pairs of unit rows."""
     return units.select(F.col("character_id").alias("unit_name"), F.col("rarity").alias("unit_rarity")).distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbylens.functions.game import item_type
-from lobbylens.operators.joins import BROADCAST_MAX_ROWS, is_small, sized_broadcast
+from lobbylens.operators.joins import BROADCAST_MAX_ROWS, checked_dimension, sized_broadcast
 
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
@@ -35,10 +35,8 @@ class NameLookup:
 
     def __init__(self, catalog: DataFrame, version: str, max_rows: int = BROADCAST_MAX_ROWS):
         entries = catalog_entries(catalog.where(F.col("catalog_version") == F.lit(version)))
-        self.table = entries.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(
-            F.min("name").alias("name")
-        )
-        self.small = is_small(self.table, max_rows)
+        table = entries.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.min("name").alias("name"))
+        self.table, self.small = checked_dimension(table, max_rows)
 
     def of_kind(self, kind: str) -> DataFrame:
         """``(id, name)`` pairs of one asset kind."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ def sized_broadcast(dim: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(dim) if small else dim
 
 
+def checked_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Materialise a small derived table once and report whether it may be broadcast.
+
+    The table is persisted before it is counted, so the count computes it and
+    the join reuses those rows instead of computing it a second time.
+    """
+    kept = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, is_small(kept, max_rows)
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                    small: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``fact`` to ``dim``; ``dim`` is broadcast only when its row count is within bounds.
@@ -27,5 +38,5 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     join, re-planned by adaptive execution).
     """
     if small is None:
-        small = is_small(dim, max_rows)
+        dim, small = checked_dimension(dim, max_rows)
     return fact.join(sized_broadcast(dim, small), on, how)

@@ -86,6 +86,12 @@ def champ_stats(costed_loadouts: DataFrame) -> DataFrame:
     return metrics_from_sums(sums, keys, extra=[half_up("_tier_sum", "_tiers", scale=0).alias("avg_tier")])
 
 
+def champ_stats_of_sums(sums: DataFrame) -> DataFrame:
+    """The champion report from per-(champion, cost) sums of :func:`boards.champion_sums_with_costs`."""
+    return metrics_from_sums(sums, ["champion", "cost"],
+                             extra=[half_up("_tier_sum", "_tiers", scale=0).alias("avg_tier")])
+
+
 def champion_tier_stats(loadouts: DataFrame) -> DataFrame:
     """Metrics per champion and star level, one count per loadout."""
     return placement_metrics(loadouts, ["champion", "tier"])

@@ -32,7 +32,7 @@ def write_fact_tables(ranked: DataFrame, root: str) -> None:
     each fact write replaces only the load days it contains, and the rarity
     table is rebuilt in full from every document it is given (the whole patch).
     """
-    loaded = ranked.select("match_id", "ingest_date", "metadata", "info").persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = ranked.select("game_id", "match_id", "ingest_date", "metadata", "info").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         day = {"ingest_date": F.col("ingest_date")}
         units = facts.unit_facts(loaded, extra=day).drop("unit_rarity")
@@ -128,7 +128,9 @@ def incremental_match_load(spark: SparkSession, tables_dir: str, patch: str = CU
     root = facts_root or ws.path
     table, progress = f"{root}/participants", f"{root}/_progress"
     docs = read_table(spark, tables_dir, "match_docs")
-    days = [r["ingest_date"] for r in docs.select("ingest_date").distinct().orderBy("ingest_date").collect()]
+    # Only days that hold ranked games of the patch can add rows; the list has one entry per day.
+    landed_days = ranked_patch_filter(docs, patch).select("ingest_date").distinct().orderBy("ingest_date")
+    days = [r["ingest_date"] for r in landed_days.collect()]
     done = ws.read_text(progress)
     last = dt.date.fromisoformat(done) if done else None
     for day in days:

@@ -41,15 +41,20 @@ def augment_pick_stats(spark: SparkSession, tables_dir: str, patch: str = CURREN
 
 def costed_loadouts(ranked: DataFrame, names) -> DataFrame:
     """Loadout keys with their champion cost."""
-    keys = boards.loadout_keys(boards.unit_item_rows(ranked, names))
-    costs = boards.champ_costs(boards.unit_rarity(ranked), names)
+    units = boards.unit_rows(ranked)
+    keys = boards.loadout_keys(boards.items_of_units(units, names))
+    costs = boards.champ_costs(boards.rarity_of_units(units), names)
     return boards.attach_champion_cost(keys, costs)
 
 
 def champ_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
-    """Cost, typical star level and placement metrics of each champion."""
+    """Cost, typical star level and placement metrics of each champion.
+
+    Computed in one pass over the boards: costs are attached after the
+    per-champion aggregation rather than joined to every loadout.
+    """
     ranked, names = _inputs(spark, tables_dir, patch)
-    return reports.champ_stats(costed_loadouts(ranked, names))
+    return reports.champ_stats_of_sums(boards.champion_sums_with_costs(boards.unit_item_rows(ranked, names)))
 
 
 def trait_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
