@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions.game import champion_cost, champion_report_name, style_label, trait_with_style
 from lobbylens.operators.catalog import NameLookup
-from lobbylens.operators.joins import join_dimension
 from lobbylens.operators.matches import game_id
 from lobbylens.rules import EMPTY_BAG, INACTIVE_STYLE, UNSTABLE_CONCOCTION
 
@@ -232,11 +231,13 @@ def champ_costs(rarities: DataFrame, names: NameLookup) -> DataFrame:
 def attach_champion_cost(loadouts: DataFrame, costs: DataFrame) -> DataFrame:
     """Inner join of loadouts and costs on the champion name.
 
-    The cost table has one row per champion and cost, so it is bounded by the
-    game's champion pool; its size is still checked before it is broadcast.
+    The cost table has one row per champion and cost, but it is computed from
+    the boards, so it carries no hint: adaptive execution measures it after
+    it is computed and broadcasts it when it is below the broadcast threshold
+    (a sort-merge join otherwise), without computing it twice.
     """
     renamed = costs.select(F.col("champion").alias("_cost_champion"), F.col("champ_cost").alias("cost"))
-    joined = join_dimension(loadouts, renamed, F.col("champion") == F.col("_cost_champion"), "inner")
+    joined = loadouts.join(renamed, F.col("champion") == F.col("_cost_champion"), "inner")
     return joined.drop("_cost_champion")
 
 

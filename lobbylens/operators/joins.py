@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +20,15 @@ def sized_broadcast(dim: DataFrame, small: bool) -> DataFrame:
 
 
 def checked_dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise a small derived table once and report whether it may be broadcast.
+    """A table read from fixed-size inputs, and whether it may be broadcast.
 
-    The table is persisted before it is counted, so the count computes it and
-    the join reuses those rows instead of computing it a second time.
+    Meant for tables that are cheap to count (catalogs, ladders): counting
+    them again is cheaper than caching them.  Tables derived from the growing
+    match data are joined without a hint instead, so that adaptive execution
+    measures them once they are computed and broadcasts them only below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    kept = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, is_small(kept, max_rows)
+    return dim, is_small(dim, max_rows)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
