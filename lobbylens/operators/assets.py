@@ -11,22 +11,29 @@ from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.joins import sized_broadcast
 
 
+def _tagged(kind: str, ids) -> F.Column:
+    """``ids`` (an array, NULL treated as empty) as (kind, id) structs, NULL ids dropped."""
+    present = F.filter(F.coalesce(ids, F.array().cast("array<string>")), lambda x: x.isNotNull())
+    return F.transform(present, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("id")))
+
+
 def asset_occurrences(ranked: DataFrame) -> DataFrame:
     """One row per unit, item element, trait and augment element: match_id, placement, kind, id.
 
-    NULL item and augment elements are skipped.
+    NULL item and augment elements are skipped.  All four kinds are gathered
+    into one array per participant and exploded once, so the documents are
+    read and deduplicated a single time.
     """
     rows = participants(ranked, "placement", "augments", "traits", "units")
-    units = rows.select("match_id", "placement", F.explode("units").alias("u"))
-    champions = units.select("match_id", "placement", F.lit("champion").alias("kind"),
-                             F.col("u.character_id").alias("id"))
-    items = units.select("match_id", "placement", F.lit("item").alias("kind"),
-                         F.explode("u.itemNames").alias("id")).where(F.col("id").isNotNull())
-    traits = rows.select("match_id", "placement", F.lit("trait").alias("kind"),
-                         F.explode("traits.name").alias("id"))
-    augments = rows.select("match_id", "placement", F.lit("augment").alias("kind"),
-                           F.explode("augments").alias("id")).where(F.col("id").isNotNull())
-    return champions.unionByName(items).unionByName(traits).unionByName(augments)
+    champions = F.transform(F.coalesce(F.col("units"), F.array()),
+                            lambda u: F.struct(F.lit("champion").alias("kind"), u["character_id"].alias("id")))
+    items = _tagged("item", F.flatten(F.transform(F.coalesce(F.col("units"), F.array()),
+                                                  lambda u: F.coalesce(u["itemNames"], F.array().cast("array<string>")))))
+    traits = F.transform(F.coalesce(F.col("traits"), F.array()),
+                         lambda t: F.struct(F.lit("trait").alias("kind"), t["name"].alias("id")))
+    augments = _tagged("augment", F.col("augments"))
+    gathered = F.concat(champions, items, traits, augments)
+    return rows.select("match_id", "placement", F.inline(gathered))
 
 
 def resolve_display_names(occurrences: DataFrame, names: NameLookup) -> DataFrame:

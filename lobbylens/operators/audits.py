@@ -21,18 +21,17 @@ def extract_patch(docs: DataFrame) -> DataFrame:
                        patch_of(F.col("info.game_version")).alias("patch"))
 
 
-def ranked_match_summary(ranked: DataFrame, all_copies: DataFrame) -> DataFrame:
+def ranked_match_summary(ranked: DataFrame) -> DataFrame:
     """One row per kept game: id, game time, length, participants and first landing day.
 
-    ``all_copies`` are the ranked rows before deduplication; the first landing
-    is the earliest ``ingest_date`` among them.
+    The kept copy of each game is its earliest landing, so its ``ingest_date``
+    is the game's first landing day.
     """
-    first = all_copies.groupBy(doc_match_id().alias("_id")).agg(F.min("ingest_date").alias("first_ingest_date"))
-    kept = ranked.select(
+    return ranked.select(
         doc_match_id().alias("match_id"), F.col("info.game_datetime").alias("game_datetime"),
         F.col("info.game_length").alias("game_length"), n_participants().alias("n_participants"),
+        F.col("ingest_date").alias("first_ingest_date"),
     )
-    return kept.join(first, kept["match_id"].eqNullSafe(first["_id"]), "left").drop("_id")
 
 
 def lobby_size_audit(ranked: DataFrame, lobby_size: int = 8) -> DataFrame:

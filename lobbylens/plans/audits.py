@@ -19,7 +19,7 @@ def extract_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_current_patch(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """The ranked games of ``patch``, one per game, with their first landing day."""
     kept = ranked_patch_filter(read_table(spark, tables_dir, "match_docs"), patch)
-    return audits.ranked_match_summary(one_doc_per_match(kept), kept)
+    return audits.ranked_match_summary(one_doc_per_match(kept))
 
 
 def lobby_size_audit(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions.time import utc_date
 from lobbylens.operators import boards
-from lobbylens.plans.common import name_lookup, ranked_docs
+from lobbylens.plans.common import name_lookup, ranked_copies, ranked_docs
 from lobbylens.plans.sql_fragments import (
     AUGMENTS_CTE, COSTS_CTE, EQUIPPED_CTE, LOADOUTS_CTE, NAMES_CTE, PARTS_CTE, RANKED_CTE, TRAITS_CTE,
     UNIT_ITEMS_CTE, CHAMPION_NAME_EXPR, with_ctes,
@@ -64,13 +64,13 @@ def equipped_items(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PA
 
 def unit_rarity(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Distinct raw champion id and rarity pairs over the whole patch."""
-    return boards.unit_rarity(ranked_docs(spark, tables_dir, patch))
+    return boards.unit_rarity(ranked_copies(spark, tables_dir, patch))
 
 
 def champ_costs(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Distinct champion report names and shop costs."""
-    ranked, names = _ranked_and_names(spark, tables_dir, patch)
-    return boards.champ_costs(boards.unit_rarity(ranked), names)
+    names = name_lookup(spark, tables_dir, patch)
+    return boards.champ_costs(boards.unit_rarity(ranked_copies(spark, tables_dir, patch)), names)
 
 
 def attach_champion_cost(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
@@ -84,8 +84,8 @@ def attach_champion_cost(spark: SparkSession, tables_dir: str, patch: str = CURR
 
 def canonical_champion_name(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Report name of every champion id seen on ranked boards."""
-    ranked, names = _ranked_and_names(spark, tables_dir, patch)
-    return boards.canonical_champion_names(ranked, names)
+    names = name_lookup(spark, tables_dir, patch)
+    return boards.canonical_champion_names(ranked_copies(spark, tables_dir, patch), names)
 
 
 def game_day_loadouts(ranked: DataFrame, names) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions.time import as_date
 from lobbylens.operators import discovery
-from lobbylens.operators.matches import doc_match_id
-from lobbylens.plans.common import ranked_docs
+from lobbylens.operators.matches import doc_match_id, ranked_patch_filter
 from lobbylens.plans.sql_fragments import RANKED_CTE, with_ctes
 from lobbylens.rules import CURRENT_PATCH, HISTORY_LIMIT, LADDER_REGION, LADDER_TIERS
 from lobbylens.sources.tables import read_table
@@ -60,7 +59,9 @@ def unique_match_ids(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_
 def tracked_player_activity(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH,
                             region: str = LADDER_REGION) -> DataFrame:
     """Per tracked player and day: listed matches and how many are in the ranked lake."""
-    ranked_ids = ranked_docs(spark, tables_dir, patch).select(doc_match_id().alias("match_id"))
+    # A set of ids needs no per-game deduplication: copies give the same id.
+    copies = ranked_patch_filter(read_table(spark, tables_dir, "match_docs"), patch)
+    ranked_ids = copies.select(doc_match_id().alias("match_id"))
     return discovery.tracked_player_activity(
         read_table(spark, tables_dir, "summoner_accounts"), read_table(spark, tables_dir, "match_history"),
         ranked_ids, region,

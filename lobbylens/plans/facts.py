@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from lobbylens.plans.sql_fragments import PARTS_CTE, PATCH_EXPR, RANKED_CTE, wit
 from lobbylens.rules import ASSET_KINDS, CURRENT_PATCH
 from lobbylens.sources import lake
 from lobbylens.sources.tables import read_table
-from lobbylens.sources.workspace import Workspace
+from lobbylens.sources.workspace import Workspace, checkpoint_root
 
 FACT_TABLES = ("unit_facts", "trait_facts", "augment_facts")
 REPORTS = ("augment_stats", "champ_stats", "trait_stats", "top_champion_items")
@@ -28,20 +27,23 @@ PARTICIPANT_FACTS_SCHEMA = "match_id string, placement bigint, n_units bigint, l
 def write_fact_tables(ranked: DataFrame, root: str) -> None:
     """Write unit (without rarity), trait and augment facts partitioned by load day, and the rarity table.
 
-    The ranked documents are persisted once and read by all four writes;
-    each fact write replaces only the load days it contains, and the rarity
-    table is rebuilt in full from every document it is given (the whole patch).
+    The ranked documents (only the columns the facts use) are checkpointed
+    once into the session's checkpoint folder, which cuts the lineage: the
+    four writes read those rows instead of deduplicating the documents four
+    times, and a lost executor re-reads them rather than recomputing them.
+    Each fact write replaces only the load days it contains; the rarity table
+    is rebuilt in full from every document it is given (the whole patch).
     """
-    loaded = ranked.select("game_id", "match_id", "ingest_date", "metadata", "info").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        day = {"ingest_date": F.col("ingest_date")}
-        units = facts.unit_facts(loaded, extra=day).drop("unit_rarity")
-        lake.overwrite_partitions(units, f"{root}/unit_facts", ("ingest_date",))
-        lake.overwrite_partitions(facts.trait_facts(loaded, extra=day), f"{root}/trait_facts", ("ingest_date",))
-        lake.overwrite_partitions(facts.augment_facts(loaded, extra=day), f"{root}/augment_facts", ("ingest_date",))
-        lake.overwrite_table(boards.unit_rarity(loaded), f"{root}/unit_rarity")
-    finally:
-        loaded.unpersist()
+    checkpoint_root(ranked.sparkSession)
+    participants_only = ranked.select(
+        "game_id", "ingest_date", F.struct(F.col("info.participants").alias("participants")).alias("info"))
+    loaded = participants_only.checkpoint(eager=True)
+    day = {"ingest_date": F.col("ingest_date")}
+    units = facts.unit_facts(loaded, extra=day).drop("unit_rarity")
+    lake.overwrite_partitions(units, f"{root}/unit_facts", ("ingest_date",))
+    lake.overwrite_partitions(facts.trait_facts(loaded, extra=day), f"{root}/trait_facts", ("ingest_date",))
+    lake.overwrite_partitions(facts.augment_facts(loaded, extra=day), f"{root}/augment_facts", ("ingest_date",))
+    lake.overwrite_table(boards.unit_rarity(loaded), f"{root}/unit_rarity")
 
 
 def flatten_match_facts(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH,
