@@ -70,10 +70,17 @@ def augment_pick_stats(picks: DataFrame) -> DataFrame:
     return placement_metrics(picks.where(F.col("augment").isNotNull()), ["augment", "pick"])
 
 
-def trait_stats(active: DataFrame) -> DataFrame:
-    """Metrics per active trait and style; the grouping key trait_with_style is not output."""
+def trait_stats(active: DataFrame, ordered: bool = False) -> DataFrame:
+    """Metrics per active trait and style; the grouping key trait_with_style is not output.
+
+    With ``ordered`` the rows are sorted by that hidden key (then trait and
+    style), the published order of the trait report.
+    """
     keys = ["trait_with_style", "trait", "style"]
-    return placement_metrics(active, keys, counted="trait_with_style").drop("trait_with_style")
+    stats = placement_metrics(active, keys, counted="trait_with_style")
+    if ordered:
+        stats = stats.orderBy(F.col("trait_with_style").asc_nulls_first(), "trait", "style")
+    return stats.drop("trait_with_style")
 
 
 def champ_stats(costed_loadouts: DataFrame) -> DataFrame:
@@ -155,6 +162,23 @@ def top_champion_items(sums: DataFrame, k: int = TOP_ITEMS_PER_CHAMPION,
     )
 
 
+def order_report(name: str, report: DataFrame) -> DataFrame:
+    """Published order of a report, with the group key added to break ties.
+
+    Augments by times_played (most first), champions by average placement
+    (best first), top items by champion then equip count; the trait report is
+    ordered when it is built (see :func:`trait_stats`).  Reports are small, so
+    the sort is cheap.
+    """
+    if name == "augment_stats":
+        return report.orderBy(F.col("times_played").desc(), F.col("augment").asc_nulls_first())
+    if name == "champ_stats":
+        return report.orderBy(F.col("avg_placement").asc_nulls_last(), "champion", "cost")
+    if name == "top_champion_items":
+        return report.orderBy("champion", F.col("equip_count").desc(), "item")
+    return report
+
+
 def share_within(df: DataFrame, group: str, keys: Sequence[str], count_name: str) -> DataFrame:
     """Row count per ``keys`` and its share of the ``group`` total (a fraction, unrounded)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))

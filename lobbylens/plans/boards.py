@@ -76,9 +76,9 @@ def champ_costs(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH
 def attach_champion_cost(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Loadout keys with each matching champion cost; champions without a cost drop out."""
     ranked, names = _ranked_and_names(spark, tables_dir, patch)
-    units = boards.unit_rows(ranked)
-    keys = boards.loadout_keys(boards.items_of_units(units, names))
-    costs = boards.champ_costs(boards.rarity_of_units(units), names)
+    keys = boards.loadout_keys(boards.unit_item_rows(ranked, names))
+    # The cost table is a set of pairs, so it is taken from all landed copies without deduplication.
+    costs = boards.champ_costs(boards.unit_rarity(ranked_copies(spark, tables_dir, patch)), names)
     return boards.attach_champion_cost(keys, costs).select("match_id", "placement", "champion", "tier", "cost")
 
 

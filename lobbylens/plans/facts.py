@@ -66,15 +66,15 @@ def build_reports(spark: SparkSession, facts_root: str, names: NameLookup) -> di
     return {
         "augment_stats": reports.augment_stats(inputs["augments"]),
         "champ_stats": reports.champ_stats(inputs["costed_loadouts"]),
-        "trait_stats": reports.trait_stats(inputs["active_traits"]),
+        "trait_stats": reports.trait_stats(inputs["active_traits"], ordered=True),
         "top_champion_items": reports.top_champion_items(reports.champion_item_sums(inputs["equipped"])),
     }
 
 
 def write_reports(built: dict[str, DataFrame], reports_root: str) -> None:
-    """Replace each report table in full."""
+    """Replace each report table in full, rows in the report's published order."""
     for name, df in built.items():
-        lake.overwrite_table(df, f"{reports_root}/{name}")
+        lake.overwrite_table(reports.order_report(name, df), f"{reports_root}/{name}")
 
 
 def report_row_counts(spark: SparkSession, reports_root: str, names=REPORTS) -> DataFrame:

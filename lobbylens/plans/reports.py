@@ -39,14 +39,6 @@ def augment_pick_stats(spark: SparkSession, tables_dir: str, patch: str = CURREN
     return reports.augment_pick_stats(picks)
 
 
-def costed_loadouts(ranked: DataFrame, names) -> DataFrame:
-    """Loadout keys with their champion cost."""
-    units = boards.unit_rows(ranked)
-    keys = boards.loadout_keys(boards.items_of_units(units, names))
-    costs = boards.champ_costs(boards.rarity_of_units(units), names)
-    return boards.attach_champion_cost(keys, costs)
-
-
 def champ_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Cost, typical star level and placement metrics of each champion.
 

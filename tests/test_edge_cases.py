@@ -187,3 +187,19 @@ def test_catalog_lookups_keep_duplicate_entries(spark, data_root):
     entries = catalog_plans.parse_asset_catalog(spark, tables)
     per_id = entries.groupBy("kind", "catalog_version", "id").count().where("count > 1").count()
     assert per_id > 0
+
+
+def test_published_reports_are_ordered(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    from lobbylens.operators.catalog import NameLookup
+    from lobbylens.operators.matches import ranked_matches
+    from lobbylens.sources.tables import read_table
+    from lobbylens.sources.workspace import Workspace
+    ws = Workspace(spark, "ordered-reports")
+    fact_plans.write_fact_tables(ranked_matches(read_table(spark, tables, "match_docs")), ws.table("facts"))
+    names = NameLookup(read_table(spark, tables, "asset_catalog"), "31.10.1")
+    fact_plans.write_reports(fact_plans.build_reports(spark, ws.table("facts"), names), ws.table("reports"))
+    augments = [r["times_played"] for r in spark.read.parquet(ws.table("reports/augment_stats")).collect()]
+    assert augments == sorted(augments, reverse=True) and augments
+    champs = [r["avg_placement"] for r in spark.read.parquet(ws.table("reports/champ_stats")).collect()]
+    assert champs == sorted(champs) and champs

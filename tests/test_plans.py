@@ -64,3 +64,26 @@ def test_daily_scan_prunes_partitions(spark, tables):
     day = lake.scan_daily_batch(lake.read_lake(spark, path), "2026-05-10")
     text = plan_text(day)
     assert "PartitionFilters: [isnotnull(ingest_date" in text and "2026-05-10" in text
+
+
+def test_cost_table_is_broadcast_once_measured(spark, tables):
+    df = boards.attach_champion_cost(spark, tables)
+    df.collect()
+    text = plan_text(df)
+    assert "isFinalPlan=true" in text
+    final = text.split("== Initial Plan ==")[0]
+    cost_join = [line for line in final.splitlines() if "_cost_champion" in line and "Join" in line]
+    assert cost_join and all("BroadcastHashJoin" in line for line in cost_join)
+
+
+def test_traits_pair_names_and_styles_without_a_join(spark, tables):
+    text = plan_text(boards.explode_traits(spark, tables))
+    joins = [line for line in text.splitlines() if "Join" in line and "Exchange" not in line]
+    # The only join attaches display names from the catalog.
+    assert len(joins) == 1 and "_lookup_id" in joins[0]
+
+
+def test_board_groupings_reuse_the_game_partitioning(spark, tables):
+    text = plan_text(boards.champion_loadouts(spark, tables))
+    shuffles = re.findall(r"Exchange hashpartitioning\(([a-z_]+)", text)
+    assert [s for s in shuffles if s not in ("kind",)] == ["game_id"]
