@@ -162,6 +162,30 @@ def top_champion_items(sums: DataFrame, k: int = TOP_ITEMS_PER_CHAMPION,
     )
 
 
+def level_placement_stats(players: DataFrame) -> DataFrame:
+    """Metrics per final player level (participant rows with ``level``)."""
+    return placement_metrics(players, ["level"])
+
+
+PROFILE_FIELDS = ("level", "gold_left", "last_round", "players_eliminated", "total_damage_to_players")
+
+
+def placement_profile(players: DataFrame, fields=PROFILE_FIELDS) -> DataFrame:
+    """Per placement: boards and the mean of each end-of-game field (exact half-up, 2 decimals)."""
+    sums = players.groupBy("placement").agg(
+        F.count(F.lit(1)).alias("boards"),
+        *[F.sum(f).alias(f"_s_{f}") for f in fields], *[F.count(f).alias(f"_c_{f}") for f in fields],
+    )
+    return sums.select("placement", "boards", *[half_up(f"_s_{f}", f"_c_{f}").alias(f"avg_{f}") for f in fields])
+
+
+def champion_item_count_stats(loadouts: DataFrame, excluded: tuple[str, ...] = ("Unstable Concoction",)) -> DataFrame:
+    """Metrics per champion and number of real items its loadout holds (pooled copies count together)."""
+    real = F.filter(F.col("items"), lambda x: ~x.isin(list(excluded)))
+    counted = loadouts.select("champion", "placement", F.size(real).cast("int").alias("item_count"))
+    return placement_metrics(counted, ["champion", "item_count"])
+
+
 def order_report(name: str, report: DataFrame) -> DataFrame:
     """Published order of a report, with the group key added to break ties.
 

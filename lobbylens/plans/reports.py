@@ -118,6 +118,23 @@ def champion_daily_trend(spark: SparkSession, tables_dir: str, patch: str = CURR
     return reports.champion_daily_trend(game_day_loadouts(ranked, names))
 
 
+def level_placement_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
+    """Placement metrics per final player level on ranked boards."""
+    return reports.level_placement_stats(boards.participants(ranked_docs(spark, tables_dir, patch), "placement", "level"))
+
+
+def placement_profile(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
+    """Average end-of-game level, gold, round, eliminations and damage of each placement."""
+    players = boards.participants(ranked_docs(spark, tables_dir, patch), "placement", *reports.PROFILE_FIELDS)
+    return reports.placement_profile(players)
+
+
+def champion_item_count_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
+    """Placement metrics per champion and number of real items held, to show how much itemizing matters."""
+    ranked, names = _inputs(spark, tables_dir, patch)
+    return reports.champion_item_count_stats(boards.champion_loadouts(boards.unit_item_rows(ranked, names)))
+
+
 def _base(*ctes: str) -> str:
     return with_ctes(RANKED_CTE, PARTS_CTE, NAMES_CTE, *ctes).replace("{patch}", CURRENT_PATCH)
 
@@ -213,3 +230,22 @@ CHAMPION_DAILY_TREND_SQL = _base(UNIT_ITEMS_CTE, LOADOUTS_CTE) + f"""
 SELECT champion, (game_datetime AT TIME ZONE 'UTC')::DATE AS game_date, {metrics()}
 FROM loadouts GROUP BY champion, (game_datetime AT TIME ZONE 'UTC')::DATE
 """
+
+LEVEL_PLACEMENT_STATS_SQL = _base() + f"""
+SELECT p.level AS level, {metrics()} FROM (SELECT p, p.placement AS placement FROM parts) GROUP BY p.level
+"""
+
+PLACEMENT_PROFILE_SQL = _base() + f"""
+SELECT placement, count(*) AS boards,
+       {half_up('sum(p.level)', 'count(p.level)')} AS avg_level,
+       {half_up('sum(p.gold_left)', 'count(p.gold_left)')} AS avg_gold_left,
+       {half_up('sum(p.last_round)', 'count(p.last_round)')} AS avg_last_round,
+       {half_up('sum(p.players_eliminated)', 'count(p.players_eliminated)')} AS avg_players_eliminated,
+       {half_up('sum(p.total_damage_to_players)', 'count(p.total_damage_to_players)')} AS avg_total_damage_to_players
+FROM (SELECT p, p.placement AS placement FROM parts) GROUP BY placement
+"""
+
+CHAMPION_ITEM_COUNT_STATS_SQL = _base(UNIT_ITEMS_CTE, LOADOUTS_CTE) + f"""
+SELECT champion, len(list_filter(items, lambda x: x <> 'Unstable Concoction'))::INTEGER AS item_count, {metrics()}
+FROM loadouts GROUP BY champion, len(list_filter(items, lambda x: x <> 'Unstable Concoction'))
+"""
