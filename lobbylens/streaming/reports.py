@@ -5,52 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbylens.operators import boards, reports
+from lobbylens.functions.metrics import half_up
+from lobbylens.operators import boards, reports, responses
 from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.matches import doc_match_id, ranked_patch_filter
-from lobbylens.operators import responses
-from lobbylens.functions.metrics import half_up
 from lobbylens.plans import reports as report_plans
 from lobbylens.plans.lake import accepted_cte
 from lobbylens.plans.sql_fragments import AUGMENTS_CTE, NAMES_CTE, metrics, with_ctes
 from lobbylens.rules import CURRENT_PATCH
 from lobbylens.schemas import MATCH_DOCS, MATCH_RESPONSES
-from lobbylens.sources import lake
 from lobbylens.sources.tables import read_table, table_path
 from lobbylens.sources.workspace import Workspace
+from lobbylens.streaming.batches import SEEN_SCHEMA, init_epoch_table, new_games, write_epoch
 from lobbylens.streaming.common import file_stream, run_available
 
 
-def augment_sums_stream(accepted: DataFrame, names: NameLookup) -> DataFrame:
-    """Running per-augment sums over accepted documents, each game counted once.
+AUGMENT_SUMS_SCHEMA = "augment string, _n bigint, _placed bigint, _placement_sum bigint, _top4 bigint, _top1 bigint, epoch bigint"
+SUM_COLUMNS = ("_n", "_placed", "_placement_sum", "_top4", "_top1")
+
 
-    The streaming deduplication on the game id is stateful and has no
-    watermark, so a repeat is dropped however late it arrives.
+def augment_batch(spark: SparkSession, names: NameLookup, root: str):
+    """``foreachBatch`` function: per-augment partial sums of the batch's new games.
+
+    A game is admitted once, from its earliest accepted response; repeats in
+    later batches, and replays of this batch, add nothing.
     """
-    games = accepted.dropDuplicates(["match_id"])
-    picks = boards.explode_augments(games, names)
-    return reports.placement_sums(picks, ["augment"], counted="augment")
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        games = new_games(spark, batch, F.col("match_id"), [F.col("fetched_at").asc_nulls_last()],
+                          f"{root}/seen", epoch_id)
+        picks = boards.explode_augments(games, names)
+        write_epoch(reports.placement_sums(picks, ["augment"], counted="augment"), f"{root}/sums", epoch_id)
+    return write
 
 
-def start_augment_stats(spark: SparkSession, responses_path: str, catalog: DataFrame, report_path: str,
+def start_augment_stats(spark: SparkSession, responses_path: str, catalog: DataFrame, root: str,
                         checkpoint: str, patch: str = CURRENT_PATCH, max_files_per_trigger: int | None = None) -> None:
-    """Run the augment report stream; each batch replaces the report table with the current totals."""
+    """Run the augment report stream over everything available in ``responses_path``."""
     names = NameLookup(catalog, patch)
+    init_epoch_table(spark, f"{root}/seen", SEEN_SCHEMA)
+    init_epoch_table(spark, f"{root}/sums", AUGMENT_SUMS_SCHEMA)
     stream = file_stream(spark, responses_path, MATCH_RESPONSES, max_files_per_trigger)
-    sums = augment_sums_stream(responses.accepted_documents(stream, patch), names)
+    accepted = responses.accepted_documents(stream, patch)
+    run_available(accepted.writeStream.foreachBatch(augment_batch(spark, names, root)), checkpoint)
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        lake.overwrite_table(reports.metrics_from_sums(batch, ["augment"]), report_path)
 
-    run_available(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+def augment_stats_of_sums(spark: SparkSession, root: str) -> DataFrame:
+    """The augment report from the streamed partial sums."""
+    sums = spark.read.schema(AUGMENT_SUMS_SCHEMA).parquet(f"{root}/sums")
+    total = sums.groupBy("augment").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    return reports.metrics_from_sums(total, ["augment"])
 
 
 def streaming_augment_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Stream the fetch log into the augment report and return the final report."""
     ws = Workspace(spark, "stream-augments")
     start_augment_stats(spark, table_path(tables_dir, "match_responses"), read_table(spark, tables_dir, "asset_catalog"),
-                        ws.table("augment_stats"), ws.table("checkpoint"), patch)
-    return spark.read.parquet(ws.table("augment_stats"))
+                        ws.table("state"), ws.table("checkpoint"), patch)
+    return augment_stats_of_sums(spark, ws.table("state"))
 
 
 CHAMPION_SUMS_SCHEMA = ("champion string, _n bigint, _placed bigint, _placement_sum bigint, _top4 bigint, "
@@ -58,18 +69,20 @@ CHAMPION_SUMS_SCHEMA = ("champion string, _n bigint, _placed bigint, _placement_
 RARITY_SCHEMA = "unit_name string, unit_rarity bigint, epoch bigint"
 
 
-def champion_batch(names: NameLookup, root: str):
+def champion_batch(spark: SparkSession, names: NameLookup, root: str):
     """``foreachBatch`` function: per-champion partial sums and rarity pairs of the batch's new games.
 
-    Each batch writes into its own epoch partition, replaced if the batch is
-    replayed, so the totals never count a batch twice.
+    A game is admitted once, from its earliest landing; each batch writes into
+    its own epoch partition, replaced if the batch is replayed, so the totals
+    never count a game or a batch twice.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        keys = boards.loadout_keys(boards.unit_item_rows(batch, names))
+        order = [F.col("ingest_date").asc_nulls_last(), F.col("match_id").asc_nulls_last()]
+        games = new_games(spark, batch, doc_match_id(), order, f"{root}/seen", epoch_id)
+        keys = boards.loadout_keys(boards.unit_item_rows(games, names))
         sums = reports.placement_sums(keys, ["champion"], extra={"_tier_sum": F.sum("tier"), "_tiers": F.count("tier")})
-        lake.overwrite_partitions(sums.withColumn("epoch", F.lit(epoch_id).cast("bigint")), f"{root}/sums", ("epoch",))
-        rarity = boards.unit_rarity(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        lake.overwrite_partitions(rarity, f"{root}/rarity", ("epoch",))
+        write_epoch(sums, f"{root}/sums", epoch_id)
+        write_epoch(boards.unit_rarity(games), f"{root}/rarity", epoch_id)
     return write
 
 
@@ -77,11 +90,11 @@ def start_champ_stats(spark: SparkSession, docs_path: str, catalog: DataFrame, r
                       patch: str = CURRENT_PATCH, max_files_per_trigger: int | None = None) -> None:
     """Run the champion report stream over landed documents."""
     names = NameLookup(catalog, patch)
-    for name, schema in (("sums", CHAMPION_SUMS_SCHEMA), ("rarity", RARITY_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("epoch").parquet(f"{root}/{name}")
+    for name, schema in (("sums", CHAMPION_SUMS_SCHEMA), ("rarity", RARITY_SCHEMA), ("seen", SEEN_SCHEMA)):
+        init_epoch_table(spark, f"{root}/{name}", schema)
     stream = file_stream(spark, docs_path, MATCH_DOCS, max_files_per_trigger)
-    games = ranked_patch_filter(stream, patch).withColumn("_game", doc_match_id()).dropDuplicates(["_game"])
-    run_available(games.drop("_game").writeStream.foreachBatch(champion_batch(names, root)), checkpoint)
+    games = ranked_patch_filter(stream, patch)
+    run_available(games.writeStream.foreachBatch(champion_batch(spark, names, root)), checkpoint)
 
 
 def champ_stats_of_sums(spark: SparkSession, root: str, catalog: DataFrame, patch: str = CURRENT_PATCH) -> DataFrame:

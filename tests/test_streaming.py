@@ -10,6 +10,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from lobbylens.operators import boards as board_ops
+from lobbylens.operators import reports as report_ops
+from lobbylens.operators import responses as response_ops
+from lobbylens.operators.catalog import NameLookup
 from lobbylens.plans import lake as lake_plans
 from lobbylens.plans import reports
 from lobbylens.sources.tables import read_table
@@ -44,18 +48,37 @@ def test_match_ingest_restart_equals_backfill(spark, data_root, tmp_path):
 
 def test_augment_stream_restart_equals_batch(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "odd")
-    source, report, ckpt = str(tmp_path / "src"), str(tmp_path / "report"), str(tmp_path / "ckpt")
+    source, state, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     responses = read_table(spark, tables, "match_responses")
     write_first, write_second = _split_by(responses, "fetched_at", source)
     catalog = read_table(spark, tables, "asset_catalog")
     write_first()
-    stream_reports.start_augment_stats(spark, source, catalog, report, ckpt)
+    stream_reports.start_augment_stats(spark, source, catalog, state, ckpt)
     write_second()
-    stream_reports.start_augment_stats(spark, source, catalog, report, ckpt)
+    stream_reports.start_augment_stats(spark, source, catalog, state, ckpt)
     write_second()  # the same responses arrive again
-    stream_reports.start_augment_stats(spark, source, catalog, report, ckpt)
-    streamed = rows(spark.read.parquet(report))
-    assert streamed == rows(stream_reports.streaming_augment_stats(spark, tables))
+    stream_reports.start_augment_stats(spark, source, catalog, state, ckpt)
+    streamed = rows(stream_reports.augment_stats_of_sums(spark, state))
+    games = response_ops.earliest_per_match(response_ops.accepted_documents(responses))
+    batch = report_ops.augment_stats(board_ops.explode_augments(games, NameLookup(catalog, "31.10.1")))
+    assert streamed and streamed == rows(batch)
+
+
+def test_replayed_batch_counts_once(spark, data_root, tmp_path):
+    """Running a batch's function twice for one epoch, as a restart does, leaves the totals unchanged."""
+    tables = os.path.join(data_root, "odd")
+    from lobbylens.streaming.batches import SEEN_SCHEMA, init_epoch_table
+    root = str(tmp_path / "state")
+    init_epoch_table(spark, f"{root}/seen", SEEN_SCHEMA)
+    init_epoch_table(spark, f"{root}/sums", stream_reports.AUGMENT_SUMS_SCHEMA)
+    names = NameLookup(read_table(spark, tables, "asset_catalog"), "31.10.1")
+    batch = response_ops.accepted_documents(read_table(spark, tables, "match_responses"))
+    write = stream_reports.augment_batch(spark, names, root)
+    write(batch, 0)
+    once = rows(stream_reports.augment_stats_of_sums(spark, root))
+    write(batch, 0)
+    write(batch, 1)
+    assert rows(stream_reports.augment_stats_of_sums(spark, root)) == once and once
 
 
 def test_champion_stream_by_day_equals_batch(spark, data_root, tmp_path):
