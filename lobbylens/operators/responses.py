@@ -57,6 +57,12 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
     )
 
 
+def corrupt_responses(responses: DataFrame) -> DataFrame:
+    """Successful fetches whose body does not parse, set aside with their text for inspection."""
+    ok = responses.where(F.col("status").isin(list(USE_STATUSES)))
+    return parse_documents(ok).where(F.col("corrupt")).select("match_id", "status", "fetched_at", "body")
+
+
 def accepted_documents(responses: DataFrame, patch: str = CURRENT_PATCH, queue_id: int = RANKED_QUEUE_ID,
                        suffix: str = PATCH_SUFFIX) -> DataFrame:
     """Accepted responses as landed-document rows.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions.text import patch_of
 from lobbylens.functions.time import as_date, utc_date
 from lobbylens.operators import audits, discovery, responses, versions
+from lobbylens.operators.catalog import catalog_entries
 from lobbylens.operators.joins import join_dimension
 from lobbylens.operators.matches import ranked_matches
 from lobbylens.plans.sql_fragments import PATCH_EXPR, RANKED_CTE, with_ctes
@@ -59,9 +60,10 @@ def patch_rollover_retention(spark: SparkSession, tables_dir: str, run_date=DEFA
     """Keep only current-patch lake partitions no older than ``max_age_days``.
 
     The raw rows of ``tables_dir`` are landed into this run's lake, together
-    with unit facts and a lookup table; the pass then drops lake and fact
-    partitions of other patches or older days by folder, leaves the lookup
-    table alone, and is repeated to show that a second pass changes nothing.
+    with participant facts and the catalog lookup table; the pass then drops
+    lake and fact partitions of other patches or older days by folder, never
+    touches the lookup table, and is repeated to show that a second pass
+    changes nothing.
     """
     ws = Workspace(spark, "retention")
     run_day = as_date(run_date)
@@ -76,6 +78,8 @@ def patch_rollover_retention(spark: SparkSession, tables_dir: str, run_date=DEFA
         F.coalesce(F.size("info.participants"), F.lit(0)).alias("n_participants"),
     )
     lake.overwrite_partitions(fact_rows, facts_path)
+    catalog = read_table(spark, tables_dir, "asset_catalog").where(F.col("catalog_version") == F.lit(patch))
+    lake.overwrite_table(catalog_entries(catalog), ws.table("lookups"))
     for _ in range(2):
         for table in (ws.table("lake"), facts_path):
             lake.drop_expired_partitions(ws, table, patch, run_day, max_age_days)
@@ -83,10 +87,6 @@ def patch_rollover_retention(spark: SparkSession, tables_dir: str, run_date=DEFA
     return lake.partition_counts(kept, "rows")
 
 
-def _accepted(spark, tables_dir, patch):
-    return responses.accepted_documents(read_table(spark, tables_dir, "match_responses"), patch)
-
-
 def backfill_match_lake(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH,
                         lake_path: str | None = None) -> DataFrame:
     """Load every accepted response of the fetch log into the lake at once.
@@ -94,8 +94,11 @@ def backfill_match_lake(spark: SparkSession, tables_dir: str, patch: str = CURRE
     Each game lands once, from its earliest accepted response, under the UTC
     day of that fetch.  Returns the written lake's games.
     """
-    path = lake_path or Workspace(spark, "backfill").table("lake")
-    first = responses.earliest_per_match(_accepted(spark, tables_dir, patch))
+    ws = Workspace(spark, "backfill")
+    path = lake_path or ws.table("lake")
+    fetched = read_table(spark, tables_dir, "match_responses")
+    lake.overwrite_table(responses.corrupt_responses(fetched), ws.table("corrupt_responses"))
+    first = responses.earliest_per_match(responses.accepted_documents(fetched, patch))
     docs = first.withColumn("ingest_date", utc_date(F.col("fetched_at")))
     lake.overwrite_partitions(docs.select(*lake.DOCUMENT_COLUMNS, "fetched_at", "patch"), path)
     landed = spark.read.option("basePath", path).parquet(path)
@@ -125,6 +128,8 @@ def daily_match_ingest(spark: SparkSession, tables_dir: str, run_date=DEFAULT_IN
     current = versions.patch_on(read_table(spark, tables_dir, "version_feed"), day).first()
     patch = current["patch"] if current else None
     fetched = join_dimension(read_table(spark, tables_dir, "match_responses"), candidates, "match_id", "left_semi")
+    lake.overwrite_table(responses.triage_responses(fetched), ws.table("fetch_outcomes"))
+    lake.overwrite_table(responses.corrupt_responses(fetched), ws.table("corrupt_responses"))
     accepted = responses.earliest_per_match(responses.accepted_documents(fetched, patch))
     docs = accepted.withColumn("ingest_date", F.lit(day))
     lake.land_documents(docs, path)

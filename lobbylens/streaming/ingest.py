@@ -10,13 +10,15 @@ from lobbylens.functions.time import utc_date
 from lobbylens.operators import responses
 from lobbylens.plans.lake import accepted_cte
 from lobbylens.plans.sql_fragments import with_ctes
-from lobbylens.rules import CURRENT_PATCH
+from lobbylens.rules import CURRENT_PATCH, USE_STATUSES
 from lobbylens.schemas import MATCH_RESPONSES
 from lobbylens.sources import lake
 from lobbylens.sources.tables import table_path
 from lobbylens.sources.workspace import Workspace
+from lobbylens.streaming.batches import init_epoch_table, write_epoch
 from lobbylens.streaming.common import file_stream, run_available
 
+CORRUPT_SCHEMA = "match_id string, status int, fetched_at timestamp, body string, epoch bigint"
 STREAM_LAKE_SCHEMA = StructType(list(lake.LAKE_SCHEMA.fields) + [StructField("fetched_at", TimestampType(), True)])
 
 
@@ -25,14 +27,17 @@ def _landed_ids(spark: SparkSession, lake_path: str, patch: str) -> DataFrame:
             .where(F.col("patch") == F.lit(patch)).select("match_id"))
 
 
-def land_batch(spark: SparkSession, lake_path: str, patch: str):
+def land_batch(spark: SparkSession, lake_path: str, patch: str, corrupt_path: str | None = None):
     """``foreachBatch`` function: land the batch's new games, each from its earliest accepted response.
 
-    Games already in the lake's patch partition are skipped, so a replayed
-    batch (after a failure or restart) adds nothing.
+    Malformed successful bodies are set aside under ``corrupt_path`` (this
+    batch's epoch partition).  Games already in the lake's patch partition are
+    skipped, so a replayed batch (after a failure or restart) adds nothing.
     """
     def land(batch: DataFrame, epoch_id: int) -> None:
-        first = responses.earliest_per_match(batch)
+        if corrupt_path:
+            write_epoch(responses.corrupt_responses(batch), corrupt_path, epoch_id)
+        first = responses.earliest_per_match(responses.accepted_documents(batch, patch))
         new = first.join(_landed_ids(spark, lake_path, patch), "match_id", "left_anti")
         docs = new.withColumn("ingest_date", utc_date(F.col("fetched_at")))
         (docs.select(*lake.DOCUMENT_COLUMNS, "fetched_at", "patch").write.mode("append")
@@ -45,9 +50,11 @@ def start_match_ingest(spark: SparkSession, responses_path: str, lake_path: str,
     """Run the ingest stream over everything available in ``responses_path``."""
     spark.createDataFrame([], STREAM_LAKE_SCHEMA).write.mode("append").partitionBy(
         *lake.LAKE_PARTITIONS).parquet(lake_path)
+    corrupt_path = f"{lake_path}_corrupt"
+    init_epoch_table(spark, corrupt_path, CORRUPT_SCHEMA)
     stream = file_stream(spark, responses_path, MATCH_RESPONSES, max_files_per_trigger)
-    accepted = responses.accepted_documents(stream, patch)
-    run_available(accepted.writeStream.foreachBatch(land_batch(spark, lake_path, patch)), checkpoint)
+    fetched = stream.where(F.col("status").isin(list(USE_STATUSES)))
+    run_available(fetched.writeStream.foreachBatch(land_batch(spark, lake_path, patch, corrupt_path)), checkpoint)
 
 
 def landed_matches(spark: SparkSession, lake_path: str) -> DataFrame:

@@ -203,3 +203,35 @@ def test_published_reports_are_ordered(spark, data_root):
     assert augments == sorted(augments, reverse=True) and augments
     champs = [r["avg_placement"] for r in spark.read.parquet(ws.table("reports/champ_stats")).collect()]
     assert champs == sorted(champs) and champs
+
+
+def test_retention_drops_only_expired_partitions_and_repeats_cleanly(spark, data_root):
+    from lobbylens.sources import lake
+    from lobbylens.sources.workspace import Workspace
+    from lobbylens.sources.tables import read_table
+    tables = os.path.join(data_root, "sf0.001")
+    ws = Workspace(spark, "retention-check")
+    lake_plans.land_raw_documents(spark, read_table(spark, tables, "match_docs"), ws.table("lake"))
+    read_table(spark, tables, "asset_catalog").write.parquet(ws.table("lookups"))
+    first = lake.drop_expired_partitions(ws, ws.table("lake"), "31.10.1", dt.date(2026, 5, 28), 30)
+    second = lake.drop_expired_partitions(ws, ws.table("lake"), "31.10.1", dt.date(2026, 5, 28), 30)
+    assert first and not second
+    assert spark.read.parquet(ws.table("lookups")).count() == read_table(spark, tables, "asset_catalog").count()
+    kept = lake.read_lake(spark, ws.table("lake")).select("patch").distinct().collect()
+    assert [r[0] for r in kept] == ["31.10.1"]
+
+
+def test_retention_refuses_folders_it_did_not_create(spark, tmp_path):
+    from lobbylens.sources.workspace import Workspace
+    ws = Workspace(spark, "refuse-check")
+    with pytest.raises(PermissionError):
+        ws.delete(str(tmp_path))
+
+
+def test_corrupt_bodies_are_set_aside(spark):
+    t = dt.datetime(2026, 5, 20, tzinfo=UTC)
+    good = body_of(doc("NA1_1", [participant(1, ["A"])]))
+    # A truncated body, made up for the test.
+    df = spark.createDataFrame([response("NA1_1", 200, good, t), response("NA1_2", 200, good[:50], t),
+                                response("NA1_3", 404, "not json", t)], MATCH_RESPONSES)
+    assert [r[0] for r in responses.corrupt_responses(df).collect()] == ["NA1_2"]
