@@ -25,6 +25,18 @@ def classify_items(entries: DataFrame) -> DataFrame:
     return entries.withColumn("item_type", item_type(F.col("id"), F.col("name")))
 
 
+def first_entry_per_id(data: Column) -> Column:
+    """The entries of one catalog map, one per non-NULL id (the smallest name), as (id, name) structs.
+
+    A catalog holds one row per kind and version, so choosing within the row
+    gives one name per (kind, id) without a shuffle.
+    """
+    entries = F.array_sort(F.filter(
+        F.transform(F.map_values(data), lambda v: F.struct(v["id"].alias("id"), v["name"].alias("name"))),
+        lambda v: v["id"].isNotNull()))
+    return F.filter(entries, lambda v, i: (i == 0) | (entries[i - 1]["id"] != v["id"]))
+
+
 class NameLookup:
     """Display names of one catalog version: one name per ``(kind, id)``.
 
@@ -34,8 +46,8 @@ class NameLookup:
     """
 
     def __init__(self, catalog: DataFrame, version: str, max_rows: int = BROADCAST_MAX_ROWS):
-        entries = catalog_entries(catalog.where(F.col("catalog_version") == F.lit(version)))
-        table = entries.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.min("name").alias("name"))
+        rows = catalog.where(F.col("catalog_version") == F.lit(version))
+        table = rows.select("kind", F.inline(first_entry_per_id(F.col("data"))))
         self.table, self.small = checked_dimension(table, max_rows)
 
     def of_kind(self, kind: str) -> DataFrame:
