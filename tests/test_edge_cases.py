@@ -235,3 +235,13 @@ def test_corrupt_bodies_are_set_aside(spark):
     df = spark.createDataFrame([response("NA1_1", 200, good, t), response("NA1_2", 200, good[:50], t),
                                 response("NA1_3", 404, "not json", t)], MATCH_RESPONSES)
     assert [r[0] for r in responses.corrupt_responses(df).collect()] == ["NA1_2"]
+
+
+def test_daily_refresh_runs_every_step_in_order(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    steps = [(r["step"], r["rows"]) for r in fact_plans.daily_refresh(spark, tables).collect()]
+    names = [s for s, _ in steps]
+    assert names[:5] == ["retention", "ingest", "flatten", "unit_rarity", "catalog_refresh"]
+    assert sorted(names[5:]) == ["report:augment_stats", "report:champ_stats", "report:top_champion_items",
+                                 "report:trait_stats"]
+    assert all(n > 0 for _, n in steps)
