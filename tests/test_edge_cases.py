@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 
 import pytest
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions.game import champion_cost, item_type
 from lobbylens.functions.text import patch_of, split_camel_case, strip_asset_prefix
 from lobbylens.operators import discovery, facts, responses, versions
-from lobbylens.plans import audits, boards, catalog as catalog_plans, discovery as discovery_plans
+from lobbylens.plans import audits, boards, catalog as catalog_plans
 from lobbylens.plans import facts as fact_plans
 from lobbylens.plans import lake as lake_plans
 from lobbylens.plans import reports
