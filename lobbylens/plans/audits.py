@@ -51,7 +51,7 @@ FROM match_docs
 """
 
 RANKED_CURRENT_PATCH_SQL = _RANKED + """
-SELECT r.metadata.match_id AS match_id, r.info.game_datetime AS game_datetime, r.info.game_length AS game_length,
+SELECT r.metadata.match_id AS match_id, r.info.game_datetime AT TIME ZONE 'UTC' AS game_datetime, r.info.game_length AS game_length,
        coalesce(len(r.info.participants), 0) AS n_participants,
        (SELECT min(d.ingest_date) FROM match_docs d
         WHERE d.metadata.match_id = r.metadata.match_id AND d.info.queue_id = 1100

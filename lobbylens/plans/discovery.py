@@ -108,11 +108,11 @@ GROUP BY region, summoner_id
 """)
 
 PREVIOUS_DAY_WINDOW_SQL = _fill("""
-SELECT puuid, match_id, played_at FROM match_history
+SELECT puuid, match_id, played_at AT TIME ZONE 'UTC' AS played_at FROM match_history
 WHERE played_at >= TIMESTAMPTZ '{start} 00:00:00+00' AND played_at < TIMESTAMPTZ '{end} 00:00:00+00'
 """)
 
-PLAYER_MATCH_HISTORY_SQL = _fill(with_ctes(_PLAYERS, _WINDOW) + "\nSELECT puuid, match_id, played_at FROM listed\n")
+PLAYER_MATCH_HISTORY_SQL = _fill(with_ctes(_PLAYERS, _WINDOW) + "\nSELECT puuid, match_id, played_at AT TIME ZONE 'UTC' AS played_at FROM listed\n")
 
 UNIQUE_MATCH_IDS_SQL = _fill(with_ctes(_PLAYERS, _WINDOW) + """
 SELECT match_id, count(DISTINCT puuid) AS tracked_players FROM listed GROUP BY match_id

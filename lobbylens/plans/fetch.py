@@ -24,14 +24,14 @@ def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TRIAGE_RESPONSES_SQL = """
-SELECT match_id, status, fetched_at,
+SELECT match_id, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
        CASE WHEN status = 200 THEN 'use' WHEN status = 403 THEN 'skip'
             WHEN status IN (429, 500) THEN 'retry' ELSE 'fatal' END AS outcome
 FROM match_responses
 """
 
 RETRY_QUEUE_SQL = """
-SELECT match_id, count(*) AS attempts, max(fetched_at) AS last_fetched_at
+SELECT match_id, count(*) AS attempts, max(fetched_at) AT TIME ZONE 'UTC' AS last_fetched_at
 FROM match_responses GROUP BY match_id
 HAVING count(*) FILTER (WHERE status NOT IN (429, 500)) = 0
 """

@@ -182,7 +182,7 @@ def accepted_cte(patch_sql: str) -> str:
     return ACCEPTED_CTE.replace("{patch_sql}", patch_sql)
 
 BACKFILL_MATCH_LAKE_SQL = with_ctes(accepted_cte(f"'{CURRENT_PATCH}'")) + f"""
-SELECT match_id, '{CURRENT_PATCH}' AS patch, min(fetched_at) AS first_fetched_at, min(queue_id) AS queue_id,
+SELECT match_id, '{CURRENT_PATCH}' AS patch, min(fetched_at) AT TIME ZONE 'UTC' AS first_fetched_at, min(queue_id) AS queue_id,
        coalesce(arg_min(n_participants, fetched_at), 0) AS n_participants,
        (min(fetched_at) AT TIME ZONE 'UTC')::DATE AS ingest_date
 FROM accepted GROUP BY match_id
@@ -209,7 +209,7 @@ listed AS (
         AND puuid IN (SELECT puuid FROM puuids))
     QUALIFY row_number() OVER (PARTITION BY puuid ORDER BY played_at DESC, match_id) <= 20)
 )
-SELECT a.match_id, {_FEED_PATCH} AS patch, arg_min(to_timestamp(a.game_ms / 1000.0), a.fetched_at)
+SELECT a.match_id, {_FEED_PATCH} AS patch, arg_min(to_timestamp(a.game_ms / 1000.0), a.fetched_at) AT TIME ZONE 'UTC'
          AS game_datetime, min(a.queue_id) AS queue_id, coalesce(arg_min(a.n_participants, a.fetched_at), 0)
          AS n_participants, DATE '{_D.isoformat()}' AS ingest_date
 FROM accepted a WHERE a.match_id IN (SELECT match_id FROM listed)

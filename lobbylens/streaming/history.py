@@ -45,5 +45,5 @@ def streaming_history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STREAMING_HISTORY_DEDUP_SQL = """
-SELECT puuid, match_id, min(played_at) AS played_at FROM match_history GROUP BY puuid, match_id
+SELECT puuid, match_id, min(played_at) AT TIME ZONE 'UTC' AS played_at FROM match_history GROUP BY puuid, match_id
 """

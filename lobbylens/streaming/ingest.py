@@ -72,7 +72,7 @@ def streaming_match_ingest(spark: SparkSession, tables_dir: str, patch: str = CU
 
 
 STREAMING_MATCH_INGEST_SQL = with_ctes(accepted_cte(f"'{CURRENT_PATCH}'")) + f"""
-SELECT match_id, '{CURRENT_PATCH}' AS patch, min(fetched_at) AS first_fetched_at, min(queue_id) AS queue_id,
+SELECT match_id, '{CURRENT_PATCH}' AS patch, min(fetched_at) AT TIME ZONE 'UTC' AS first_fetched_at, min(queue_id) AS queue_id,
        coalesce(arg_min(n_participants, fetched_at), 0) AS n_participants
 FROM accepted GROUP BY match_id
 """
