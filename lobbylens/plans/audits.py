@@ -87,7 +87,7 @@ FROM match_docs GROUP BY ALL
 
 PATCH_QUEUE_VOLUME_SQL = f"""
 SELECT {PATCH_EXPR.format(v='info.game_version')} AS patch, info.queue_id AS queue_id, count(*) AS matches,
-       sum(coalesce(len(info.participants), 0)) AS participants
+       CAST(sum(coalesce(len(info.participants), 0)) AS BIGINT) AS participants
 FROM (SELECT * FROM match_docs QUALIFY row_number() OVER (
         PARTITION BY metadata.match_id ORDER BY ingest_date NULLS LAST, match_id NULLS LAST) = 1)
 GROUP BY ALL

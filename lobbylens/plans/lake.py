@@ -167,7 +167,7 @@ ACCEPTED_CTE = """
 accepted AS (
   SELECT match_id, fetched_at, body, json_extract(body, '$.info.game_version') ->> '$' AS game_version,
          CAST(json_extract(body, '$.info.queue_id') AS BIGINT) AS queue_id,
-         json_array_length(body, '$.info.participants') AS n_participants,
+         CAST(json_array_length(body, '$.info.participants') AS BIGINT) AS n_participants,
          CAST(json_extract(body, '$.info.game_datetime') AS BIGINT) AS game_ms
   FROM match_responses
   WHERE status = 200 AND json_valid(body)

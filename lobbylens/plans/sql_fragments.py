@@ -134,7 +134,7 @@ def half_up(num: str, den: str, scale: int = 2, multiplier: int = 1) -> str:
     """Exact half-up rounding of ``multiplier * num / den`` in integers (NULL when den is 0)."""
     f = 10**scale
     core = f"((({2 * f * multiplier} * ({num}) + ({den})) // nullif(2 * ({den}), 0)))"
-    return core if scale == 0 else f"({core} / {f}.0)"
+    return f"CAST({core} AS BIGINT)" if scale == 0 else f"({core} / {f}.0)"
 
 
 def metrics(n: str = "count(*)") -> str:
