@@ -152,26 +152,29 @@ def incremental_match_load(spark: SparkSession, tables_dir: str, patch: str = CU
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date=DEFAULT_INGEST_DATE,
-                  patch: str = CURRENT_PATCH) -> DataFrame:
+                  patch: str = CURRENT_PATCH, output_root: str | None = None) -> DataFrame:
     """One run date end to end: retention, ingest, flatten, rarity rebuild, catalog refresh, reports.
 
+    Tables are written under ``output_root`` (``lake``, ``facts``, ``lookups``,
+    ``reports``), or under a fresh run folder when it is not given; every
+    write replaces only what this run produces, so rerunning a date is safe.
     Returns one row per step with the rows it produced.
     """
-    ws = Workspace(spark, "daily-refresh")
+    root = (output_root or Workspace(spark, "daily-refresh").path).rstrip("/")
     steps = []
     retained = patch_rollover_retention(spark, tables_dir, run_date)
     steps.append(("retention", retained.agg(F.sum("rows")).first()[0] or 0))
-    ingested = daily_match_ingest(spark, tables_dir, run_date, lake_path=ws.table("lake"))
+    ingested = daily_match_ingest(spark, tables_dir, run_date, lake_path=f"{root}/lake")
     steps.append(("ingest", ingested.count()))
     ranked = ranked_matches(read_table(spark, tables_dir, "match_docs"), patch)
-    write_fact_tables(ranked, ws.table("facts"))
-    steps.append(("flatten", spark.read.parquet(ws.table("facts/unit_facts")).count()))
-    steps.append(("unit_rarity", spark.read.parquet(ws.table("facts/unit_rarity")).count()))
-    lookups = refresh_catalog_lookups(spark, tables_dir, patch, lookups_root=ws.table("lookups"))
+    write_fact_tables(ranked, f"{root}/facts")
+    steps.append(("flatten", spark.read.parquet(f"{root}/facts/unit_facts").count()))
+    steps.append(("unit_rarity", spark.read.parquet(f"{root}/facts/unit_rarity").count()))
+    lookups = refresh_catalog_lookups(spark, tables_dir, patch, lookups_root=f"{root}/lookups")
     steps.append(("catalog_refresh", lookups.count()))
     names = NameLookup(read_table(spark, tables_dir, "asset_catalog"), patch)
-    write_reports(build_reports(spark, ws.table("facts"), names), ws.table("reports"))
-    for row in report_row_counts(spark, ws.table("reports")).collect():
+    write_reports(build_reports(spark, f"{root}/facts", names), f"{root}/reports")
+    for row in report_row_counts(spark, f"{root}/reports").collect():
         steps.append((f"report:{row['report']}", row["rows"]))
     return spark.createDataFrame(steps, "step string, rows bigint")
 
