@@ -244,3 +244,17 @@ def test_daily_refresh_runs_every_step_in_order(spark, data_root):
     assert sorted(names[5:]) == ["report:augment_stats", "report:champ_stats", "report:top_champion_items",
                                  "report:trait_stats"]
     assert all(n > 0 for _, n in steps)
+
+
+def test_incremental_load_resumes_after_the_recorded_day(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    root = str(tmp_path / "facts")
+    first = rows(fact_plans.incremental_match_load(spark, tables, facts_root=root))
+    progress = open(os.path.join(root, "_progress")).read().strip()
+    started = dt.datetime.now()
+    again = rows(fact_plans.incremental_match_load(spark, tables, facts_root=root))
+    assert first == again and first
+    assert progress == open(os.path.join(root, "_progress")).read().strip()
+    written = [os.path.getmtime(os.path.join(root, "participants", d)) for d in os.listdir(os.path.join(root, "participants"))
+               if d.startswith("load_date=")]
+    assert written and max(written) < started.timestamp()
