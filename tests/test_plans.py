@@ -87,3 +87,14 @@ def test_board_groupings_reuse_the_game_partitioning(spark, tables):
     text = plan_text(boards.champion_loadouts(spark, tables))
     shuffles = re.findall(r"Exchange hashpartitioning\(([a-z_]+)", text)
     assert [s for s in shuffles if s not in ("kind",)] == ["game_id"]
+
+
+def test_history_window_and_status_filters_reach_the_scan(spark, tables):
+    from lobbylens.plans import discovery
+    window = plan_text(discovery.previous_day_window(spark, tables))
+    assert "PushedFilters: [IsNotNull(played_at), GreaterThanOrEqual(played_at," in window
+    assert "LessThan(played_at," in window
+    from lobbylens.operators import responses
+    from lobbylens.sources.tables import read_table
+    accepted = plan_text(responses.accepted_documents(read_table(spark, tables, "match_responses")))
+    assert "EqualTo(status,200)" in accepted or "In(status, [200])" in accepted
