@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions.game import champion_cost, champion_report_name, style_label, trait_with_style
 from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.matches import game_id
-from lobbylens.rules import EMPTY_BAG, INACTIVE_STYLE, UNSTABLE_CONCOCTION
+from lobbylens.rules import EMPTY_BAG, INACTIVE_STYLE, TOP_PLACEMENT, UNSTABLE_CONCOCTION, WIN_PLACEMENT
 
 
 def participants(docs: DataFrame, *fields: str, extra: Mapping[str, Column] | None = None) -> DataFrame:
@@ -195,16 +195,16 @@ def champion_sums_with_costs(unit_items: DataFrame, empty_bag: str = EMPTY_BAG)
         F.count_if(kept).alias("_n"),
         F.count(F.when(kept, place)).alias("_placed"),
         F.sum(F.when(kept, place)).alias("_placement_sum"),
-        F.count_if(kept & (place <= F.lit(4))).alias("_top4"),
-        F.count_if(kept & (place == F.lit(1))).alias("_top1"),
+        F.count_if(kept & (place <= F.lit(TOP_PLACEMENT))).alias("_top4"),
+        F.count_if(kept & (place == F.lit(WIN_PLACEMENT))).alias("_top1"),
         F.sum(F.when(kept, tier)).alias("_tier_sum"),
         F.count(F.when(kept, tier)).alias("_tiers"),
         F.array_distinct(F.flatten(F.collect_set("costs"))).alias("costs"),
     )
+    sums = ["_n", "_placed", "_placement_sum", "_top4", "_top1", "_tier_sum", "_tiers"]
     return per_champion.where(F.col("_n") > 0).select(
-        F.col("champ_name").alias("champion"), "*", F.explode("costs").alias("c")
-    ).select("champion", F.col("c.cost").alias("cost"), "_n", "_placed", "_placement_sum", "_top4", "_top1",
-             "_tier_sum", "_tiers")
+        F.col("champ_name").alias("champion"), F.explode("costs").alias("c"), *sums
+    ).select("champion", F.col("c.cost").alias("cost"), *sums)
 
 
 def equipped_items(unit_items: DataFrame, excluded: tuple[str, ...] = (EMPTY_BAG, UNSTABLE_CONCOCTION)) -> DataFrame:
