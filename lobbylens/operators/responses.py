@@ -85,7 +85,12 @@ def accepted_documents(responses: DataFrame, patch: str = CURRENT_PATCH, queue_i
 
 
 def earliest_per_match(docs: DataFrame, time_col: str = "fetched_at") -> DataFrame:
-    """The earliest row of each requested id (then the smallest body order is irrelevant: copies agree)."""
+    """The earliest row of each requested id.
+
+    Copies of a game are cut inside each task before the shuffle.  Two
+    accepted responses of one id with the very same fetch time are exact
+    repeats in practice; between such rows the choice is arbitrary.
+    """
     order = Window.partitionBy("match_id").orderBy(F.col(time_col).asc_nulls_last())
     return docs.withColumn("_first", F.row_number().over(order)).where(F.col("_first") == 1).drop("_first")
 
