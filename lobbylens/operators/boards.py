@@ -65,7 +65,7 @@ def explode_augments(ranked: DataFrame, names: NameLookup) -> DataFrame:
 
 
 def trait_rows(ranked: DataFrame) -> DataFrame:
-    """One row per trait on a board: match_id, placement, position (0-based), trait_id, style_code.
+    """One row per trait on a board: match_id, placement, position (0-based), trait_id, style_code, num_units.
 
     Name and style are read from the same trait element, which is what pairing
     the two lists by position means.
@@ -77,6 +77,7 @@ def trait_rows(ranked: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         F.col("t.name").alias("trait_id"),
         F.col("t.style").alias("style_code"),
+        F.col("t.num_units").alias("num_units"),
     )
 
 

@@ -186,6 +186,11 @@ def champion_item_count_stats(loadouts: DataFrame, excluded: tuple[str, ...] = (
     return placement_metrics(counted, ["champion", "item_count"])
 
 
+def trait_breakpoint_stats(traits: DataFrame) -> DataFrame:
+    """Metrics per trait and number of its units fielded (trait rows carrying ``num_units``)."""
+    return placement_metrics(traits, ["trait", "num_units"])
+
+
 def order_report(name: str, report: DataFrame) -> DataFrame:
     """Published order of a report, with the group key added to break ties.
 

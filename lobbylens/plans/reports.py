@@ -135,6 +135,13 @@ def champion_item_count_stats(spark: SparkSession, tables_dir: str, patch: str =
     return reports.champion_item_count_stats(boards.champion_loadouts(boards.unit_item_rows(ranked, names)))
 
 
+def trait_breakpoint_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
+    """Placement metrics per trait and number of its units fielded, to find the breakpoints that pay off."""
+    ranked, names = _inputs(spark, tables_dir, patch)
+    traits = names.attach(boards.trait_rows(ranked), "trait", "trait_id", "trait")
+    return reports.trait_breakpoint_stats(traits)
+
+
 def _base(*ctes: str) -> str:
     return with_ctes(RANKED_CTE, PARTS_CTE, NAMES_CTE, *ctes).replace("{patch}", CURRENT_PATCH)
 
@@ -249,3 +256,10 @@ CHAMPION_ITEM_COUNT_STATS_SQL = _base(UNIT_ITEMS_CTE, LOADOUTS_CTE) + f"""
 SELECT champion, len(list_filter(items, lambda x: x <> 'Unstable Concoction'))::INTEGER AS item_count, {metrics()}
 FROM loadouts GROUP BY champion, len(list_filter(items, lambda x: x <> 'Unstable Concoction'))
 """
+
+TRAIT_BREAKPOINT_STATS_SQL = _base() + f"""
+SELECT coalesce(n.name, t.name) AS trait, t.num_units AS num_units, {metrics()}
+FROM (SELECT p.placement AS placement, unnest(p.traits) AS t FROM parts) x
+LEFT JOIN names n ON n.kind = 'trait' AND n.id = t.name
+GROUP BY coalesce(n.name, t.name), t.num_units
+"""
