@@ -76,6 +76,16 @@ def item_type(
     return expr.otherwise(F.lit(OTHER_ITEM_TYPE))
 
 
+# An augment's tier: the run of "I" closing its name or id ("Cosmic Harvest II", "..._HastyBeaconIII").
+AUGMENT_TIER_PATTERN = "[a-z ](I{1,3})$"
+
+
+def augment_tier(name: Column, pattern: str = AUGMENT_TIER_PATTERN) -> Column:
+    """Tier 1 to 3 of an augment from the numeral closing its name; NULL when it has none."""
+    numeral = F.regexp_extract(name, pattern, 1)
+    return F.when(numeral != F.lit(""), F.length(numeral)).cast("int")
+
+
 def response_outcome(status: Column, use=(200,), skip=(403,), retry=(429, 500)) -> Column:
     """Outcome of a fetch by HTTP status: use, skip, retry, or fatal for anything else."""
     return (

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lobbylens.functions.game import augment_tier
 from lobbylens.functions.metrics import half_up
 from lobbylens.rules import MIN_EQUIP_COUNT_EXCLUSIVE, TOP_ITEMS_PER_CHAMPION, TOP_PLACEMENT, WIN_PLACEMENT
 
@@ -191,6 +192,12 @@ def trait_breakpoint_stats(traits: DataFrame) -> DataFrame:
     return placement_metrics(traits, ["trait", "num_units"])
 
 
+def augment_tier_stats(picks: DataFrame) -> DataFrame:
+    """Metrics per augment tier (1 to 3; NULL for names without a tier numeral), NULL augments dropped."""
+    tiered = picks.where(F.col("augment").isNotNull()).withColumn("tier", augment_tier(F.col("augment")))
+    return placement_metrics(tiered, ["tier"])
+
+
 def order_report(name: str, report: DataFrame) -> DataFrame:
     """Published order of a report, with the group key added to break ties.
 

@@ -142,6 +142,12 @@ def trait_breakpoint_stats(spark: SparkSession, tables_dir: str, patch: str = CU
     return reports.trait_breakpoint_stats(traits)
 
 
+def augment_tier_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
+    """Placement metrics per augment tier, comparing the three tiers across augment families."""
+    ranked, names = _inputs(spark, tables_dir, patch)
+    return reports.augment_tier_stats(boards.explode_augments(ranked, names))
+
+
 def _base(*ctes: str) -> str:
     return with_ctes(RANKED_CTE, PARTS_CTE, NAMES_CTE, *ctes).replace("{patch}", CURRENT_PATCH)
 
@@ -263,3 +269,11 @@ FROM (SELECT p.placement AS placement, unnest(p.traits) AS t FROM parts) x
 LEFT JOIN names n ON n.kind = 'trait' AND n.id = t.name
 GROUP BY coalesce(n.name, t.name), t.num_units
 """
+
+AUGMENT_TIER_STATS_SQL = _base(AUGMENTS_CTE) + f"""
+SELECT CASE WHEN regexp_extract(augment, '[a-z ](I{{1,3}})$', 1) <> ''
+            THEN length(regexp_extract(augment, '[a-z ](I{{1,3}})$', 1)) END::INTEGER AS tier,
+       {metrics()}
+FROM augments WHERE augment IS NOT NULL
+GROUP BY 1
+"""

@@ -258,3 +258,10 @@ def test_incremental_load_resumes_after_the_recorded_day(spark, data_root, tmp_p
     written = [os.path.getmtime(os.path.join(root, "participants", d)) for d in os.listdir(os.path.join(root, "participants"))
                if d.startswith("load_date=")]
     assert written and max(written) < started.timestamp()
+
+
+def test_augment_tiers(spark):
+    from lobbylens.functions.game import augment_tier
+    names = ["Golden Orchard II", "Set31_Augment_HastyBeaconIII", "Cosmic Harvest I", "Item IV", "X", None, "ALPHA I"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    assert [r[0] for r in df.select(augment_tier(F.col("n"))).collect()] == [2, 3, 1, None, None, None, 1]
