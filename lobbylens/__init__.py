@@ -12,6 +12,7 @@ Layout:
 * ``sources``   - table readers and Parquet sinks (lake, facts, reports).
 * ``plans``     - runnable jobs of ``(spark, tables_dir)``.
 * ``streaming`` - Structured Streaming versions of the ingest and reports.
+* ``cli``       - ``python -m lobbylens <job>`` for scheduled runs.
 """
 
 __version__ = "0.1.0"

@@ -35,8 +35,10 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                    small: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``fact`` to ``dim``; ``dim`` is broadcast only when its row count is within bounds.
 
-    Beyond the bound the join falls back to whatever Spark plans (a shuffle
-    join, re-planned by adaptive execution).
+    Beyond the bound the join falls back to whatever Spark plans: a shuffle
+    join that adaptive execution re-plans at runtime, splitting a partition
+    that a hot key (such as one very active player) makes much larger than
+    the others.
     """
     if small is None:
         dim, small = checked_dimension(dim, max_rows)
