@@ -135,7 +135,7 @@ def drop_repeated_bytes(docs: DataFrame, space: Workspace, length: int = LENGTH)
                   space, "phrases")
     alike = (parse.groupBy("inner").agg(F.count("*").alias("n"), F.min("outer").alias("least"), F.max("outer").alias("most"))
              .where("n > 1").select("inner", F.expr("least = most").alias("same")))
-    alike = saved(parse.join(alike, "inner"), space, "alike")
+    alike = saved(parse.join(saved(alike, space, "repeated-inner"), "inner"), space, "alike")
     entries = (alike.where("NOT same").groupBy("inner", "outer")
                .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("one")))
     entries = saved(entries, space, "entries")
@@ -147,6 +147,7 @@ def drop_repeated_bytes(docs: DataFrame, space: Workspace, length: int = LENGTH)
     strings = saved(docs.join(asked, "doc_id").mapInPandas(
         _string_rows(length), "doc_id long, inner long, string long, start int, single boolean"), space, "strings")
     twice = strings.groupBy("inner", "string").agg(F.count("*").alias("n")).where("n > 1").select("inner", "string")
+    twice = saved(twice, space, "repeated-strings")
     edges = (strings.where("single").join(twice, ["inner", "string"])
              .select("doc_id", F.expr("shiftleft(cast(start AS long), 32) + start AS repeated")))
     repeated = whole.unionByName(edges).groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"))

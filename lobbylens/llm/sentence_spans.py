@@ -81,7 +81,7 @@ def drop_repeated_spans(docs: DataFrame, space: Workspace, sentences: int = SENT
     rows = saved(docs.mapInPandas(_span_rows(sentences), "doc_id long, first int, last int, hash long"), space, "spans")
     firsts = (rows.groupBy("hash").agg(F.min(F.struct("doc_id", "first")).alias("keeper"), F.count("*").alias("n"))
               .where("n > 1").select("hash", "keeper"))
-    repeated = (rows.join(firsts, "hash").where("struct(doc_id, first) != keeper")
+    repeated = (rows.join(saved(firsts, space, "repeated"), "hash").where("struct(doc_id, first) != keeper")
                 .groupBy("doc_id").agg(F.collect_set(F.expr("shiftleft(cast(first AS long), 32) + last")).alias("repeated")))
     return docs.join(repeated, "doc_id", "left").mapInPandas(
         _without, "doc_id long, n_sentences long, n_removed long, text string")
