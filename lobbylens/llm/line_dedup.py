@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lobbylens.llm.storage import saved
+from lobbylens.sources.workspace import Workspace
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -14,7 +17,7 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(SPACES)), UPPER, UPPER.lower())
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, space: Workspace, min_documents: int = 5, min_length: int = 40) -> DataFrame:
     """(doc_id, n_lines, n_dropped, kept) with the text that is left of every document.
 
     Lines are exploded with their positions and hashed.  A key of at least
@@ -37,7 +40,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
     shared = (keyed.select("doc_id", "hash").distinct().groupBy("hash")
               .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
               .where(F.col("documents") >= min_documents))
-    dropped = (keyed.join(shared, "hash").where("doc_id != keeper")
+    dropped = (keyed.join(saved(shared, space, "shared-lines"), "hash").where("doc_id != keeper")
                .groupBy("doc_id").agg(F.collect_set("position").alias("dropped")))
     kept = F.filter("lines", lambda line, i: ~F.array_contains("dropped", i))
     return (docs.join(dropped, "doc_id", "left")

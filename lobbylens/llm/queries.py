@@ -46,7 +46,7 @@ def repeated_sentence_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines of each document are shared with many others, and the digest of what is left."""
-    return (line_dedup.drop_shared_lines(read_table(spark, tables_dir, "documents"))
+    return (line_dedup.drop_shared_lines(read_table(spark, tables_dir, "documents"), Workspace(spark, "shared-lines"))
             .select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256")))
 
 

@@ -9,7 +9,7 @@ def key(line):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(SPACES))
 
 
-def test_shared_lines_equal_brute_force(docs, rows):
+def test_shared_lines_equal_brute_force(docs, rows, space):
     holders = defaultdict(set)
     for doc_id, text, *_ in rows:
         for line in (text or "").split("\n"):
@@ -19,13 +19,13 @@ def test_shared_lines_equal_brute_force(docs, rows):
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 40 or len(holders[key(x)]) < 5 or max(holders[key(x)]) == doc_id]
         want[doc_id] = (len(lines), len(lines) - len(kept), "\n".join(kept))
-    got = {r[0]: tuple(r[1:]) for r in line_dedup.drop_shared_lines(docs).collect()}
+    got = {r[0]: tuple(r[1:]) for r in line_dedup.drop_shared_lines(docs, space).collect()}
     assert got == want
     assert sum(x[1] for x in want.values()) > 5
 
 
-def test_shared_lines_without_rows(none):
-    assert line_dedup.drop_shared_lines(none).collect() == []
+def test_shared_lines_without_rows(none, space):
+    assert line_dedup.drop_shared_lines(none, space).collect() == []
 
 
 def test_repeated_passages_go_but_the_first(docs, texts, space):
