@@ -9,6 +9,13 @@ from lobbylens.llm.storage import saved
 from lobbylens.sources.workspace import Workspace
 
 
+def _is_resolved(links: DataFrame) -> bool:
+    """Whether every node points at one root, and no root points anywhere."""
+    ends = links.selectExpr("node AS id", "1 AS up", "0 AS down").unionByName(links.selectExpr("root AS id", "0 AS up", "1 AS down"))
+    ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame, space: Workspace, name: str) -> DataFrame:
     """(id, component) of every node of ``edges`` (a, b): component is the smallest id reachable.
 
@@ -19,10 +26,10 @@ def connected_components(edges: DataFrame, space: Workspace, name: str) -> DataF
     no rows.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    links, before, step = saved(links, space, f"{name}-0"), None, 0
-    while True:
+    links, step = saved(links, space, f"{name}-0"), 0
+    while not _is_resolved(links):
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
+        least = saved(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least")), space, f"{name}-least-{step}")
         large = (both.join(least, "node").where("root > node")
                  .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
         least = large.groupBy("node").agg(F.min("root").alias("least"))
@@ -31,9 +38,5 @@ def connected_components(edges: DataFrame, space: Workspace, name: str) -> DataF
                  .unionByName(least.select("node", F.col("least").alias("root"))).distinct())
         step += 1
         links = saved(small, space, f"{name}-{step}")
-        now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, root))")).first()
-        if now == before:
-            break
-        before = now
     return links.select(F.col("node").alias("id"), F.col("root").alias("component")).unionByName(
         links.select(F.col("root").alias("id"), F.col("root").alias("component")).distinct())

@@ -149,36 +149,48 @@ def _parts(rows: str, tokens: str | None = None):
     return (F.greatest(parts, F.ceil(F.col(tokens) / F.lit(BLOCK_TOKENS))) if tokens else parts).cast("int")
 
 
-def _links_between_blocks(tokens: DataFrame, within: DataFrame, percent: int, space: Workspace) -> DataFrame:
-    """Links of families that fill several blocks, beyond those ``within`` a block.
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """``rows`` with ``column`` replaced by its label, where ``labels`` (id, label) has one."""
+    return (rows.join(labels.withColumnRenamed("id", column), column, "left")
+            .withColumn(column, F.coalesce("label", column)).select(rows.columns))
+
+
+def _across_blocks(tokens: DataFrame, within: DataFrame, percent: int, space: Workspace) -> DataFrame:
+    """(doc_id, component) of families that fill several blocks, given the links ``within`` each block.
 
     One document of each component is compared with those of the other blocks
     first, which joins most of a family.  What is then outside a family's largest
     component is compared with every block of the family.
+
+    A document is in one block, and the links found there lead straight to the
+    smallest of its component; so labels are looked up, and only links between
+    components are left to resolve at the end.
     """
     spread = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    whole = lambda parts: connected_components(within if parts is None else within.unionByName(parts), space,
-                                               "blocks" if parts is None else "leaders")
-
-    def labelled(parts: DataFrame | None) -> DataFrame:
-        return (tokens.join(whole(parts).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
+    labels = lambda links: links.toDF("id", "label")
 
-    leaders = labelled(None).where("component = doc_id").drop("component", "block")
+    leaders = tokens.join(within.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").drop("block")
     size = leaders.groupBy("family").agg(F.count("*").alias("n")).select("family", _parts("n").alias("parts"))
     leaders = leaders.join(size, "family").withColumn("task", F.struct("family", spread("parts").alias("i"), F.lit(0).alias("j")))
     joined = saved(_links(leaders, percent), space, "leader-links")
-    now = saved(labelled(joined).drop("tokens"), space, "labelled")
+    now = _relabelled(tokens.select("doc_id", "family", F.col("doc_id").alias("component")), "component", labels(within))
+    now = saved(_relabelled(now, "component", labels(joined)), space, "labelled")
     main = (now.groupBy("family", "component").agg(F.count("*").alias("n"))
             .groupBy("family").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")))
-    plan = main.select("family", F.col("most.component").alias("main"), _parts("n").alias("blocks"),
-                       F.expr("n - most.n").alias("outside")).where("outside > 0").withColumn("parts", _parts("outside"))
-    rows = tokens.drop("block").join(now.select("doc_id", "component"), "doc_id").join(plan, "family")
+    plan = saved(main.select("family", F.col("most.component").alias("main"), _parts("n").alias("blocks"),
+                             F.expr("n - most.n").alias("outside")).where("outside > 0").withColumn("parts", _parts("outside")),
+                 space, "outside")
+    now = now.select("doc_id", "component")
+    if plan.isEmpty():
+        return now
+    rows = tokens.drop("block").join(now, "doc_id").join(plan, "family")
     residents = rows.withColumn("i", spread("blocks")).withColumn("j", every("parts"))
     visitors = rows.where("component != main").withColumn("j", spread("parts")).withColumn("i", every("blocks"))
     both = residents.unionByName(visitors).select("doc_id", "family", "tokens", F.struct("family", "i", "j").alias("task"))
-    return joined.unionByName(saved(_links(both, percent), space, "visitor-links"))
+    links, names = saved(_links(both, percent), space, "visitor-links"), now.toDF("id", "label")
+    between = _relabelled(_relabelled(links, "a", names), "b", names)
+    return _relabelled(now, "component", labels(connected_components(between, space, "between")))
 
 
 def similar_documents(docs: DataFrame, space: Workspace, size: int = 5, percent: int = 80) -> DataFrame:
@@ -205,10 +217,11 @@ def similar_documents(docs: DataFrame, space: Workspace, size: int = 5, percent:
     firsts = (sketches.where("n_shingles > 0").groupBy("set_id")
               .agg(F.min("doc_id").alias("first"), F.min("n_shingles").alias("n_shingles")))
     firsts = saved(firsts, space, "firsts")
-    banded = sketches.where("n_shingles > 0").select("doc_id", F.explode("bands").alias("band"))
+    banded = (sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+              .select("doc_id", F.explode("bands").alias("band")))
     buckets = (banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
                .where("least != most").select("band", "least"))
-    alike = banded.join(buckets, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
+    alike = banded.join(saved(buckets, space, "buckets"), "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
     families = connected_components(alike, space, "families")
     members = saved(families.join(firsts, families["id"] == firsts["first"])
                     .select(F.col("id").alias("doc_id"), F.col("component").alias("family"), "n_shingles"), space, "members")
@@ -224,10 +237,10 @@ def similar_documents(docs: DataFrame, space: Workspace, size: int = 5, percent:
     shared = F.pmod(F.xxhash64("family"), F.lit(1 + (total[0] or 0) * 4 // BLOCK_TOKENS))
     task = F.struct(F.when(F.col("block").isNull(), shared).otherwise(F.col("family")).alias("i"), F.col("block").alias("j"))
     links = saved(_links(tokens.withColumn("task", task), percent), space, "links")
+    classes = links.toDF("id", "component")
     if (total[1] or 0) > 1:
-        large = tokens.where("block IS NOT NULL")
-        links = links.unionByName(_links_between_blocks(large, links, percent, space))
-    classes = connected_components(links, space, "classes")
+        large = _across_blocks(tokens.where("block IS NOT NULL"), links, percent, space).toDF("id", "component")
+        classes = classes.join(large, "id", "left_anti").unionByName(large)
     roots = (firsts.join(classes, firsts["first"] == classes["id"], "left")
              .select("set_id", F.coalesce("component", "first").alias("component_id")))
     return (sketches.drop("bands").join(roots, "set_id", "left")
