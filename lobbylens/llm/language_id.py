@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.llm.fingerprints import mix, utf8
+from lobbylens.operators.joins import join_dimension
 
 ORDERS = (2, 3, 4)
 BUCKETS = 1 << 14
@@ -96,8 +97,13 @@ def train(docs: DataFrame, may_learn: Column, per_language: int = 500) -> Langua
     to their n-gram buckets in tasks, and those reach the driver.
     """
     labelled = docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = labelled.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52))
+    # Of a large language, only about four times the rows wanted are sorted.
+    likely = (join_dimension(labelled.select("doc_id", "lang", place.alias("place")), sizes, "lang", "inner")
+              .where(F.col("place") / F.lit(float(1 << 52)) * F.col("size") <= 4 * per_language))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    drawn = likely.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
