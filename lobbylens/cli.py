@@ -31,7 +31,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     parser.add_argument("--output", help="folder to write results to (reports: a Parquet table)")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today(),
                         help="the run's date; the ingest covers the day before it (default: today)")
-    parser.add_argument("--patch", default=CURRENT_PATCH)
+    parser.add_argument("--patch", help=f"default: the feed's patch of the run date (daily-refresh), else {CURRENT_PATCH}")
     return parser.parse_args(argv)
 
 
@@ -41,9 +41,9 @@ def main(argv=None) -> None:
     if args.job == "daily-refresh":
         facts.daily_refresh(spark, args.tables, args.run_date, args.patch, output_root=args.output).show(truncate=False)
     elif args.job == "backfill":
-        lake.backfill_match_lake(spark, args.tables, args.patch, lake_path=args.output).groupBy("ingest_date").count().show()
+        lake.backfill_match_lake(spark, args.tables, args.patch or CURRENT_PATCH, lake_path=args.output).groupBy("ingest_date").count().show()
     else:
-        result = REPORT_JOBS[args.job](spark, args.tables, args.patch)
+        result = REPORT_JOBS[args.job](spark, args.tables, args.patch or CURRENT_PATCH)
         if args.output:
             order_report(args.job.replace("-", "_"), result).write.mode("overwrite").parquet(args.output)
         else:

@@ -13,21 +13,19 @@ from lobbylens.functions.text import patch_of
 from lobbylens.functions.time import utc_date
 from lobbylens.operators.boards import name_champions
 from lobbylens.operators.catalog import NameLookup
-from lobbylens.operators.matches import doc_match_id, one_doc_per_match
+from lobbylens.operators.matches import one_doc_per_match
 
 # Relative standard error of the distinct-player sketch; the reported bound is 5 %.
 PLAYERS_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / accuracy; the reported bound is n / 100.
 QUANTILE_ACCURACY = 10_000
-# Relative standard error of the unit-count sketch.
-UNITS_RSD = 0.005
 
 
 def approx_distinct_players(ranked: DataFrame, rsd: float = PLAYERS_RSD) -> DataFrame:
-    """Estimated distinct non-NULL player ids per UTC game day."""
+    """Estimated distinct non-NULL player ids per UTC game day; 0 for a day of empty lobbies only."""
     players = ranked.select(
         utc_date(F.col("info.game_datetime")).alias("game_date"),
-        F.explode("info.participants.puuid").alias("puuid"),
+        F.explode_outer("info.participants.puuid").alias("puuid"),
     )
     return players.groupBy("game_date").agg(
         F.approx_count_distinct("puuid", rsd).cast("double").alias("players_estimate")
@@ -46,20 +44,13 @@ def approx_game_length_quantiles(docs: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-def approx_champion_play_counts(ranked_copies: DataFrame, names: NameLookup, rsd: float = UNITS_RSD) -> DataFrame:
-    """Estimated units per champion report name, counted as distinct unit occurrences.
+def approx_champion_play_counts(ranked: DataFrame, names: NameLookup) -> DataFrame:
+    """Units per champion report name.
 
-    Each unit is keyed by its game, participant position and unit position, so
-    landed copies of one game give the same keys and the sketch counts them
-    once: no shuffle of whole documents is needed to remove copies first.
+    Units are counted per champion id inside each task, so only a row per id is
+    shuffled.  That is cheaper than any sketch of unit keys, and exact.
     """
-    ps = F.col("info.participants")
-    rows = ranked_copies.select(doc_match_id().alias("match_id"), F.posexplode(ps.units).alias("p", "units"))
-    units = rows.select("match_id", "p", F.posexplode("units").alias("u", "unit")).select(
-        F.concat_ws("/", "match_id", F.col("p").cast("string"), F.col("u").cast("string")).alias("unit_key"),
-        F.col("unit.character_id").alias("character_id"),
-    )
-    named = name_champions(units, names, name_col="champion")
-    return named.groupBy("champion").agg(
-        F.approx_count_distinct("unit_key", rsd).cast("double").alias("units_estimate")
-    )
+    units = ranked.select(F.explode("info.participants.units").alias("units")).select(
+        F.explode("units.character_id").alias("character_id"))
+    named = name_champions(units.groupBy("character_id").agg(F.count("*").alias("n")), names, name_col="champion")
+    return named.groupBy("champion").agg(F.sum("n").cast("double").alias("units_estimate"))

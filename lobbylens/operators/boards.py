@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions.game import champion_cost, champion_report_name, style_label, trait_with_style
 from lobbylens.operators.catalog import NameLookup
+from lobbylens.operators.joins import join_dimension
 from lobbylens.operators.matches import game_id
 from lobbylens.rules import EMPTY_BAG, INACTIVE_STYLE, TOP_PLACEMENT, UNSTABLE_CONCOCTION, WIN_PLACEMENT
+from lobbylens.sources.workspace import checkpoint_root
 
 
 def participants(docs: DataFrame, *fields: str, extra: Mapping[str, Column] | None = None) -> DataFrame:
@@ -232,13 +234,14 @@ def champ_costs(rarities: DataFrame, names: NameLookup) -> DataFrame:
 def attach_champion_cost(loadouts: DataFrame, costs: DataFrame) -> DataFrame:
     """Inner join of loadouts and costs on the champion name.
 
-    The cost table has one row per champion and cost, but it is computed from
-    the boards, so it carries no hint: adaptive execution measures it after
-    it is computed and broadcasts it when it is below the broadcast threshold
-    (a sort-merge join otherwise), without computing it twice.
+    The cost table has one row per champion and cost.  It is checkpointed, as it
+    is computed from all boards, then counted, and broadcast within the bound of
+    a dimension: loadouts aren't shuffled by champion, where a popular one would
+    fill a task.
     """
-    renamed = costs.select(F.col("champion").alias("_cost_champion"), F.col("champ_cost").alias("cost"))
-    joined = loadouts.join(renamed, F.col("champion") == F.col("_cost_champion"), "inner")
+    checkpoint_root(loadouts.sparkSession)
+    renamed = costs.select(F.col("champion").alias("_cost_champion"), F.col("champ_cost").alias("cost")).checkpoint()
+    joined = join_dimension(loadouts, renamed, F.col("champion") == F.col("_cost_champion"), "inner")
     return joined.drop("_cost_champion")
 
 

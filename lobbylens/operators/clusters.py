@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.matches import game_id
 from lobbylens.operators.reports import metrics_from_sums, placement_sums
+from lobbylens.sources.workspace import checkpoint_root
 
 DEFAULT_ARCHETYPES = 8
+# Most distinct traits that board vectors tell apart; beyond it the rarest would be ignored.
+MAX_TRAITS = 1 << 18
 LABEL_TRAITS = 3
 
 
@@ -41,7 +44,7 @@ def board_traits(ranked: DataFrame, names: NameLookup) -> DataFrame:
 
 def assign_archetypes(boards: DataFrame, k: int = DEFAULT_ARCHETYPES, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Add ``cluster`` to each board by k-means on its trait vector."""
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=1.0)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=1.0, vocabSize=MAX_TRAITS)
     vectors = vectorizer.fit(boards).transform(boards)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).drop("features")
@@ -59,8 +62,12 @@ def archetype_labels(clustered: DataFrame, top: int = LABEL_TRAITS) -> DataFrame
 
 def composition_clusters(ranked: DataFrame, names: NameLookup, k: int = DEFAULT_ARCHETYPES,
                          seed: int = 7) -> DataFrame:
-    """Placement metrics per archetype: cluster, archetype, boards and the four metrics."""
-    clustered = assign_archetypes(board_traits(ranked, names), k, seed)
+    """Placement metrics per archetype: cluster, archetype, boards and the four metrics.
+
+    The boards are checkpointed, as every step of the fit reads them again.
+    """
+    checkpoint_root(ranked.sparkSession)
+    clustered = assign_archetypes(board_traits(ranked, names).checkpoint(), k, seed)
     metrics = metrics_from_sums(placement_sums(clustered, ["cluster"]), ["cluster"])
     labels = archetype_labels(clustered)
     out = metrics.join(labels, "cluster", "left").withColumn("archetype", F.coalesce("archetype", F.lit("(no active trait)")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,16 +35,19 @@ def retry_queue(responses: DataFrame) -> DataFrame:
     return per_id.where(F.col("_final") == 0).select("match_id", "attempts", "last_fetched_at")
 
 
-def parse_documents(responses: DataFrame) -> DataFrame:
-    """Parse each body with the fixed document schema; malformed bodies keep their text in ``corrupt``."""
-    parsed = F.from_json(F.col("body"), DOCUMENT_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return responses.withColumn("doc", parsed).withColumn("corrupt", F.col(f"doc.{CORRUPT}").isNotNull())
+def is_malformed(body: Column) -> Column:
+    """Whether a body is no valid JSON: cut off, empty, or followed by other text.  False for a null body.
+
+    Valid JSON that is no match document isn't malformed.  The parser stops after
+    the first value, so the body is read as the first of two list elements.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))).cast("array<variant>")
+    return body.isNotNull() & F.coalesce(F.size(pair) != 2, F.lit(True))
 
 
 def malformed_flag(responses: DataFrame) -> DataFrame:
-    """Add ``malformed``: a status-200 body that does not parse as JSON."""
-    parsed = parse_documents(responses)
-    return parsed.withColumn("malformed", (F.col("status") == 200) & F.col("corrupt"))
+    """Add ``malformed``: a status-200 body that is no valid JSON."""
+    return responses.withColumn("malformed", F.col("status").isin(list(USE_STATUSES)) & is_malformed(F.col("body")))
 
 
 def response_status_summary(responses: DataFrame) -> DataFrame:
@@ -58,21 +61,21 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
 
 
 def corrupt_responses(responses: DataFrame) -> DataFrame:
-    """Successful fetches whose body does not parse, set aside with their text for inspection."""
-    ok = responses.where(F.col("status").isin(list(USE_STATUSES)))
-    return parse_documents(ok).where(F.col("corrupt")).select("match_id", "status", "fetched_at", "body")
+    """Successful fetches with a malformed body, set aside with their text for inspection."""
+    return malformed_flag(responses).where("malformed").select("match_id", "status", "fetched_at", "body")
 
 
 def accepted_documents(responses: DataFrame, patch: str = CURRENT_PATCH, queue_id: int = RANKED_QUEUE_ID,
                        suffix: str = PATCH_SUFFIX) -> DataFrame:
     """Accepted responses as landed-document rows.
 
-    Accepted: status 200, a body that parses, a document about the requested
-    id, the ranked queue and the patch.  Columns: match_id, fetched_at,
+    Accepted: status 200, a body that is valid JSON and fits the document
+    schema, a document about the requested id, the ranked queue and the patch.  Columns: match_id, fetched_at,
     patch, metadata, info (game time converted from epoch milliseconds).
     """
     ok = responses.where(F.col("status").isin(list(USE_STATUSES)))
-    parsed = parse_documents(ok).where(~F.col("corrupt"))
+    document = F.from_json("body", DOCUMENT_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = ok.where(~is_malformed(F.col("body"))).withColumn("doc", document).where(F.col(f"doc.{CORRUPT}").isNull())
     doc_info = F.col("doc.info").withField("game_datetime", F.timestamp_millis(F.col("doc.info.game_datetime")))
     docs = parsed.select(
         "match_id", "fetched_at", F.col("doc.metadata").alias("metadata"), doc_info.alias("info")
@@ -95,9 +98,10 @@ def earliest_per_match(docs: DataFrame, time_col: str = "fetched_at") -> DataFra
     return docs.withColumn("_first", F.row_number().over(order)).where(F.col("_first") == 1).drop("_first")
 
 
-def landed_summary(docs: DataFrame, time_col: str = "fetched_at", time_alias: str = "first_fetched_at") -> DataFrame:
-    """match_id, patch, the fetch time, queue_id and participants present of document rows."""
+def landed_summary(docs: DataFrame, time_col: str = "fetched_at", time_alias: str = "first_fetched_at",
+                   extra=()) -> DataFrame:
+    """match_id, patch, the fetch time, queue_id, participants present and ``extra`` columns of document rows."""
     return docs.select(
         "match_id", "patch", F.col(time_col).alias(time_alias), F.col("info.queue_id").alias("queue_id"),
-        F.coalesce(F.size("info.participants"), F.lit(0)).cast("bigint").alias("n_participants"),
+        F.coalesce(F.size("info.participants"), F.lit(0)).cast("bigint").alias("n_participants"), *extra,
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbylens.operators import approx
-from lobbylens.operators.matches import ranked_patch_filter
 from lobbylens.plans.common import name_lookup, ranked_docs
 from lobbylens.rules import CURRENT_PATCH
 from lobbylens.sources.tables import read_table
@@ -23,5 +22,4 @@ def approx_game_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_champion_play_counts(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Estimated units fielded per champion on ranked boards of ``patch``."""
-    copies = ranked_patch_filter(read_table(spark, tables_dir, "match_docs"), patch)
-    return approx.approx_champion_play_counts(copies, name_lookup(spark, tables_dir, patch))
+    return approx.approx_champion_play_counts(ranked_docs(spark, tables_dir, patch), name_lookup(spark, tables_dir, patch))

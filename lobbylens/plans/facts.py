@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.functions.game import item_type
+from lobbylens.functions.text import patch_of
 from lobbylens.operators import boards, catalog, facts, reports
 from lobbylens.operators.catalog import NameLookup
-from lobbylens.operators.matches import one_doc_per_match, ranked_matches, ranked_patch_filter
+from lobbylens.operators.matches import first_landings, one_doc_per_match, ranked_matches, ranked_patch_filter
 from lobbylens.plans import reports as report_plans
-from lobbylens.plans.lake import DEFAULT_INGEST_DATE, daily_match_ingest, patch_rollover_retention
+from lobbylens.plans.lake import DEFAULT_INGEST_DATE, daily_match_ingest, feed_patch
 from lobbylens.plans.sql_fragments import PARTS_CTE, PATCH_EXPR, RANKED_CTE, with_ctes
-from lobbylens.rules import ASSET_KINDS, CURRENT_PATCH
+from lobbylens.rules import ASSET_KINDS, CURRENT_PATCH, RETENTION_DAYS
 from lobbylens.sources import lake
 from lobbylens.sources.tables import read_table
-from lobbylens.sources.workspace import Workspace, checkpoint_root
-
-FACT_TABLES = ("unit_facts", "trait_facts", "augment_facts")
+from lobbylens.sources.workspace import Workspace, checkpoint_root, path_exists
+
+FACT_TABLES = {
+    "unit_facts": "match_id string, placement bigint, unit_name string, unit_tier bigint, unit_items array<string>, ingest_date date",
+    "trait_facts": "match_id string, placement bigint, trait_names array<string>, trait_styles array<bigint>, ingest_date date",
+    "augment_facts": "match_id string, placement bigint, augments array<string>, ingest_date date",
+}
+RARITY_SCHEMA = "unit_name string, unit_rarity bigint"
 REPORTS = ("augment_stats", "champ_stats", "trait_stats", "top_champion_items")
 PARTICIPANT_FACTS_SCHEMA = "match_id string, placement bigint, n_units bigint, load_date date"
 
 
-def write_fact_tables(ranked: DataFrame, root: str) -> None:
-    """Write unit (without rarity), trait and augment facts partitioned by load day, and the rarity table.
+def write_fact_tables(ranked: DataFrame, root: str, patch: str) -> DataFrame:
+    """Write unit (without rarity), trait and augment facts and the rarity table of one patch.
 
-    The ranked documents (only the columns the facts use) are checkpointed
-    once into the session's checkpoint folder, which cuts the lineage: the
-    four writes read those rows instead of deduplicating the documents four
-    times, and a lost executor re-reads them rather than recomputing them.
-    Each fact write replaces only the load days it contains; the rarity table
-    is rebuilt in full from every document it is given (the whole patch).
+    ``ranked`` holds the whole patch, one document per game.  Facts are
+    partitioned by patch and ingest day, and the patch is replaced whole, so
+    a game whose first landing changed leaves no rows behind under another day.
+    Other patches stay as they are.  Returns the documents, checkpointed: the
+    four writes read those rows instead of deduplicating four times, and a lost
+    executor re-reads them rather than recomputing them.
     """
     checkpoint_root(ranked.sparkSession)
     participants_only = ranked.select(
@@ -40,29 +44,29 @@ def write_fact_tables(ranked: DataFrame, root: str) -> None:
     loaded = participants_only.checkpoint(eager=True)
     day = {"ingest_date": F.col("ingest_date")}
     units = facts.unit_facts(loaded, extra=day).drop("unit_rarity")
-    lake.overwrite_partitions(units, f"{root}/unit_facts", ("ingest_date",))
-    lake.overwrite_partitions(facts.trait_facts(loaded, extra=day), f"{root}/trait_facts", ("ingest_date",))
-    lake.overwrite_partitions(facts.augment_facts(loaded, extra=day), f"{root}/augment_facts", ("ingest_date",))
-    lake.overwrite_table(boards.unit_rarity(loaded), f"{root}/unit_rarity")
+    for name, rows in zip(FACT_TABLES, (units, facts.trait_facts(loaded, extra=day), facts.augment_facts(loaded, extra=day))):
+        lake.overwrite_partition(rows, f"{root}/{name}", "patch", patch, by="ingest_date")
+    lake.overwrite_table(boards.unit_rarity(loaded), f"{root}/unit_rarity/patch={patch}")
+    return loaded
 
 
 def flatten_match_facts(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH,
                         facts_root: str | None = None) -> DataFrame:
     """Flatten the ranked documents of ``patch`` into fact tables; returns the unit facts with rarity."""
     root = facts_root or Workspace(spark, "facts").path
-    ranked = ranked_matches(read_table(spark, tables_dir, "match_docs"), patch)
-    write_fact_tables(ranked, root)
-    return facts.unit_facts(ranked).select(
+    loaded = write_fact_tables(ranked_matches(read_table(spark, tables_dir, "match_docs"), patch), root, patch)
+    return facts.unit_facts(loaded).select(
         "match_id", "placement", "unit_name", "unit_tier", "unit_rarity", "unit_items")
 
 
-def build_reports(spark: SparkSession, facts_root: str, names: NameLookup) -> dict[str, DataFrame]:
-    """The four published reports computed from the fact tables under ``facts_root``."""
-    read = spark.read.parquet
-    inputs = facts.report_inputs(
-        read(f"{facts_root}/unit_facts"), read(f"{facts_root}/trait_facts"),
-        read(f"{facts_root}/augment_facts"), read(f"{facts_root}/unit_rarity"), names,
-    )
+def read_facts(spark: SparkSession, facts_root: str, name: str, patch: str) -> DataFrame:
+    """One patch's rows of a fact table or of ``unit_rarity``."""
+    return spark.read.schema(FACT_TABLES.get(name, RARITY_SCHEMA)).parquet(f"{facts_root}/{name}/patch={patch}")
+
+
+def build_reports(spark: SparkSession, facts_root: str, names: NameLookup, patch: str) -> dict[str, DataFrame]:
+    """The four published reports of ``patch``, computed from its partitions of the fact tables under ``facts_root``."""
+    inputs = facts.report_inputs(*[read_facts(spark, facts_root, name, patch) for name in (*FACT_TABLES, "unit_rarity")], names)
     return {
         "augment_stats": reports.augment_stats(inputs["augments"]),
         "champ_stats": reports.champ_stats(inputs["costed_loadouts"]),
@@ -90,9 +94,9 @@ def publish_reports(spark: SparkSession, tables_dir: str, patch: str = CURRENT_P
     """Flatten, then rebuild the four report tables from the fact tables once all facts are written."""
     ws = Workspace(spark, "publish")
     ranked = ranked_matches(read_table(spark, tables_dir, "match_docs"), patch)
-    write_fact_tables(ranked, ws.table("facts"))
+    write_fact_tables(ranked, ws.table("facts"), patch)
     names = NameLookup(read_table(spark, tables_dir, "asset_catalog"), patch)
-    write_reports(build_reports(spark, ws.table("facts"), names), ws.table("reports"))
+    write_reports(build_reports(spark, ws.table("facts"), names, patch), ws.table("reports"))
     return report_row_counts(spark, ws.table("reports"))
 
 
@@ -119,61 +123,62 @@ def refresh_catalog_lookups(spark: SparkSession, tables_dir: str, catalog_versio
 
 def incremental_match_load(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH,
                            facts_root: str | None = None) -> DataFrame:
-    """Load ranked games day by day, each game once, into participant facts partitioned by load day.
+    """Add the ranked games not loaded yet to the participant facts, each once, partitioned by first ingest day.
 
-    Each run takes one ingest day, keeps its ranked documents one per game,
-    drops games loaded by earlier runs (an anti join on the loaded ids), and
-    replaces its own load-day partition, so a retried day converges.  After a
-    day is written its date is recorded; a restart resumes after that day.
+    The table itself records progress: a run looks up which landed games it
+    lacks, and rewrites the days on which those first landed, all in one pass.
+    Loading day by day, several days at once, a finished day again with late
+    games, or restarting after a failure gives the same rows.
     """
-    ws = Workspace(spark, "incremental")
-    root = facts_root or ws.path
-    table, progress = f"{root}/participants", f"{root}/_progress"
-    docs = read_table(spark, tables_dir, "match_docs")
-    # Only days that hold ranked games of the patch can add rows; the list has one entry per day.
-    landed_days = ranked_patch_filter(docs, patch).select("ingest_date").distinct().orderBy("ingest_date")
-    days = [r["ingest_date"] for r in landed_days.collect()]
-    done = ws.read_text(progress)
-    last = dt.date.fromisoformat(done) if done else None
-    for day in days:
-        if day is None or (last is not None and day <= last):
-            continue
-        todays = one_doc_per_match(ranked_patch_filter(docs.where(F.col("ingest_date") == F.lit(day)), patch))
-        rows = boards.participants(todays, "placement", "units").select(
-            "match_id", "placement", F.coalesce(F.size("units"), F.lit(0)).cast("bigint").alias("n_units"))
-        if last is not None:
-            loaded = spark.read.schema(PARTICIPANT_FACTS_SCHEMA).parquet(table).where(F.col("load_date") < F.lit(day)).select("match_id").distinct()
-            rows = rows.join(loaded, "match_id", "left_anti")
-        lake.overwrite_partitions(rows.withColumn("load_date", F.lit(day)), table, ("load_date",))
-        ws.write_text(progress, day.isoformat())
-        last = day
+    table = f"{facts_root or Workspace(spark, 'incremental').path}/participants"
+    ranked = ranked_patch_filter(read_table(spark, tables_dir, "match_docs"), patch).where("ingest_date IS NOT NULL")
+    landed = first_landings(ranked)
+    if path_exists(spark, table):
+        loaded = spark.read.schema(PARTICIPANT_FACTS_SCHEMA).parquet(table).select("match_id").distinct()
+        landed = landed.join(loaded, "match_id", "left_anti")
+    # One entry per ingest day.
+    days = [r[0] for r in landed.select("first_ingest_date").distinct().collect()]
+    games = one_doc_per_match(ranked).where(F.col("ingest_date").isin(days))
+    rows = boards.participants(games, "placement", "units", extra={"load_date": F.col("ingest_date")}).select(
+        "match_id", "placement", F.coalesce(F.size("units"), F.lit(0)).cast("bigint").alias("n_units"), "load_date")
+    if days:
+        lake.overwrite_games(rows, table, F.col("match_id"), ("load_date",))
+    elif not path_exists(spark, table):
+        return rows.select("match_id", "placement", F.col("load_date").alias("first_ingest_date"), "n_units")
     facts_table = spark.read.schema(PARTICIPANT_FACTS_SCHEMA).parquet(table)
     return facts_table.select("match_id", "placement", F.col("load_date").alias("first_ingest_date"), "n_units")
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date=DEFAULT_INGEST_DATE,
-                  patch: str = CURRENT_PATCH, output_root: str | None = None) -> DataFrame:
+                  patch: str | None = None, output_root: str | None = None) -> DataFrame:
     """One run date end to end: retention, ingest, flatten, rarity rebuild, catalog refresh, reports.
 
     Tables are written under ``output_root`` (``lake``, ``facts``, ``lookups``,
-    ``reports``), or under a fresh run folder when it is not given; every
-    write replaces only what this run produces, so rerunning a date is safe.
-    Returns one row per step with the rows it produced.
+    ``reports``), or under a fresh run folder when it is not given.  The games
+    that this and earlier runs fetched into ``lake`` are flattened together with
+    the landed documents of ``tables_dir``.  Of both, only what retention keeps is
+    read: the current patch, landed in the last RETENTION_DAYS days.  The patch is
+    the one that the version feed names for ``run_date``, unless one is given.
+
+    Each run rebuilds its patch's facts and all reports, so rerunning a date is
+    safe, and a folder may be used across patches.  Returns one row per step with
+    the rows it produced.
     """
     root = (output_root or Workspace(spark, "daily-refresh").path).rstrip("/")
-    steps = []
-    retained = patch_rollover_retention(spark, tables_dir, run_date)
-    steps.append(("retention", retained.agg(F.sum("rows")).first()[0] or 0))
-    ingested = daily_match_ingest(spark, tables_dir, run_date, lake_path=f"{root}/lake")
+    patch = patch or feed_patch(spark, tables_dir, run_date) or CURRENT_PATCH
+    keep = lambda docs: lake.retained(docs, patch, run_date, RETENTION_DAYS)
+    landed = keep(read_table(spark, tables_dir, "match_docs").withColumn("patch", patch_of(F.col("info.game_version"))))
+    steps = [("retention", landed.count())]
+    ingested = daily_match_ingest(spark, tables_dir, run_date, lake_path=f"{root}/lake", patch=patch)
     steps.append(("ingest", ingested.count()))
-    ranked = ranked_matches(read_table(spark, tables_dir, "match_docs"), patch)
-    write_fact_tables(ranked, f"{root}/facts")
-    steps.append(("flatten", spark.read.parquet(f"{root}/facts/unit_facts").count()))
-    steps.append(("unit_rarity", spark.read.parquet(f"{root}/facts/unit_rarity").count()))
+    docs = landed.unionByName(keep(lake.read_lake(spark, f"{root}/lake")))
+    write_fact_tables(ranked_matches(docs, patch), f"{root}/facts", patch)
+    for step, table in (("flatten", "unit_facts"), ("unit_rarity", "unit_rarity")):
+        steps.append((step, read_facts(spark, f"{root}/facts", table, patch).count()))
     lookups = refresh_catalog_lookups(spark, tables_dir, patch, lookups_root=f"{root}/lookups")
     steps.append(("catalog_refresh", lookups.count()))
     names = NameLookup(read_table(spark, tables_dir, "asset_catalog"), patch)
-    write_reports(build_reports(spark, f"{root}/facts", names), f"{root}/reports")
+    write_reports(build_reports(spark, f"{root}/facts", names, patch), f"{root}/reports")
     for row in report_row_counts(spark, f"{root}/reports").collect():
         steps.append((f"report:{row['report']}", row["rows"]))
     return spark.createDataFrame(steps, "step string, rows bigint")

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from lobbylens.functions.text import patch_of
 from lobbylens.functions.time import as_date, utc_date
 from lobbylens.operators import audits, discovery, responses, versions
-from lobbylens.operators.catalog import catalog_entries
 from lobbylens.operators.joins import join_dimension
 from lobbylens.operators.matches import ranked_matches
 from lobbylens.plans.sql_fragments import PATCH_EXPR, RANKED_CTE, with_ctes
 from lobbylens.rules import CURRENT_PATCH, HISTORY_LIMIT, LADDER_REGION, LADDER_TIERS, RETENTION_DAYS
 from lobbylens.sources import lake
 from lobbylens.sources.tables import read_table
-from lobbylens.sources.workspace import Workspace
+from lobbylens.sources.workspace import Workspace, checkpoint_root
 
 DEFAULT_SCAN_DATE = dt.date(2026, 5, 10)
 DEFAULT_INGEST_DATE = dt.date(2026, 5, 26)
@@ -28,7 +27,8 @@ def write_match_lake(spark: SparkSession, tables_dir: str, patch: str = CURRENT_
                      lake_path: str | None = None) -> DataFrame:
     """Land the ranked documents of ``patch``, one per game under its first landing day.
 
-    Returns the partitions of the written lake with their document counts.
+    Into a lake that exists, days are replaced, and a game that an untouched
+    day holds stays there.  Returns the lake's partitions with their document counts.
     """
     path = lake_path or Workspace(spark, "match-lake").table("lake")
     docs = ranked_matches(read_table(spark, tables_dir, "match_docs"), patch)
@@ -36,55 +36,28 @@ def write_match_lake(spark: SparkSession, tables_dir: str, patch: str = CURRENT_
     return lake.partition_counts(lake.read_lake(spark, path), "matches")
 
 
-def land_raw_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
-    """Land raw document rows (every queue and version) partitioned by patch and ingest day."""
-    lake.land_documents(docs.withColumn("patch", patch_of(F.col("info.game_version"))), path)
+def scan_daily_batch(spark: SparkSession, tables_dir: str, ingest_date=DEFAULT_SCAN_DATE) -> DataFrame:
+    """The documents landed on one day; the scan reads no other day's rows."""
+    return audits.daily_batch_rows(lake.scan_daily_batch(read_table(spark, tables_dir, "match_docs"), ingest_date))
 
 
-def scan_daily_batch(spark: SparkSession, tables_dir: str, ingest_date=DEFAULT_SCAN_DATE,
-                     lake_path: str | None = None) -> DataFrame:
-    """Read one ingest day of the raw lake by its partition.
-
-    Without ``lake_path``, the raw rows of ``tables_dir`` are first landed into
-    a partitioned lake of this run, as the daily ingest does.
-    """
-    if lake_path is None:
-        lake_path = Workspace(spark, "raw-lake").table("lake")
-        land_raw_documents(spark, read_table(spark, tables_dir, "match_docs"), lake_path)
-    day = lake.scan_daily_batch(lake.read_lake(spark, lake_path), ingest_date)
-    return audits.daily_batch_rows(day)
+def feed_patch(spark: SparkSession, tables_dir: str, day) -> str | None:
+    """The patch that the version feed names for ``day``; None if the feed has no such day."""
+    current = versions.patch_on(read_table(spark, tables_dir, "version_feed"), as_date(day)).first()
+    return current["patch"] if current else None
 
 
 def patch_rollover_retention(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RETENTION_DATE,
                              max_age_days: int = RETENTION_DAYS) -> DataFrame:
-    """Keep only current-patch lake partitions no older than ``max_age_days``.
+    """Partitions of the landed documents that retention keeps on ``run_date``, with their rows.
 
-    The raw rows of ``tables_dir`` are landed into this run's lake, together
-    with participant facts and the catalog lookup table; the pass then drops
-    lake and fact partitions of other patches or older days by folder, never
-    touches the lookup table, and is repeated to show that a second pass
-    changes nothing.
+    Kept are those of the patch live on that day, no older than ``max_age_days``;
+    all of them, if the feed names no patch.  Nothing is copied or deleted: the
+    jobs read the lake through the same filter (``lake.retained``).
     """
-    ws = Workspace(spark, "retention")
-    run_day = as_date(run_date)
-    feed = read_table(spark, tables_dir, "version_feed")
-    current = versions.patch_on(feed, run_day).first()
-    patch = current["patch"] if current else None
-    docs = read_table(spark, tables_dir, "match_docs")
-    land_raw_documents(spark, docs, ws.table("lake"))
-    facts_path = ws.table("unit_facts")
-    fact_rows = docs.select(
-        "match_id", "ingest_date", patch_of(F.col("info.game_version")).alias("patch"),
-        F.coalesce(F.size("info.participants"), F.lit(0)).alias("n_participants"),
-    )
-    lake.overwrite_partitions(fact_rows, facts_path)
-    catalog = read_table(spark, tables_dir, "asset_catalog").where(F.col("catalog_version") == F.lit(patch))
-    lake.overwrite_table(catalog_entries(catalog), ws.table("lookups"))
-    for _ in range(2):
-        for table in (ws.table("lake"), facts_path):
-            lake.drop_expired_partitions(ws, table, patch, run_day, max_age_days)
-    kept = lake.read_lake(spark, ws.table("lake"))
-    return lake.partition_counts(kept, "rows")
+    docs = read_table(spark, tables_dir, "match_docs").withColumn("patch", patch_of(F.col("info.game_version")))
+    return lake.partition_counts(
+        lake.retained(docs, feed_patch(spark, tables_dir, run_date), run_date, max_age_days), "rows")
 
 
 def backfill_match_lake(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH,
@@ -92,47 +65,47 @@ def backfill_match_lake(spark: SparkSession, tables_dir: str, patch: str = CURRE
     """Load every accepted response of the fetch log into the lake at once.
 
     Each game lands once, from its earliest accepted response, under the UTC
-    day of that fetch.  Returns the written lake's games.
+    day of that fetch; a game that the lake holds under another day stays
+    there.  Malformed bodies go to ``<lake_path>_corrupt``.  Returns the
+    accepted games, landed before or now.
     """
-    ws = Workspace(spark, "backfill")
-    path = lake_path or ws.table("lake")
+    path = lake_path or Workspace(spark, "backfill").table("lake")
     fetched = read_table(spark, tables_dir, "match_responses")
-    lake.overwrite_table(responses.corrupt_responses(fetched), ws.table("corrupt_responses"))
+    lake.overwrite_table(responses.corrupt_responses(fetched), f"{path}_corrupt")
     first = responses.earliest_per_match(responses.accepted_documents(fetched, patch))
-    docs = first.withColumn("ingest_date", utc_date(F.col("fetched_at")))
-    lake.overwrite_partitions(docs.select(*lake.DOCUMENT_COLUMNS, "fetched_at", "patch"), path)
-    landed = spark.read.option("basePath", path).parquet(path)
-    summary = responses.landed_summary(landed.withColumn("patch", F.col("patch").cast("string")))
-    return summary.join(landed.select("match_id", F.col("ingest_date").cast("date").alias("ingest_date")), "match_id")
+    first = first.withColumn("ingest_date", utc_date(F.col("fetched_at")))
+    lake.land_documents(first, path)
+    return responses.landed_summary(first, extra=["ingest_date"])
 
 
 def daily_match_ingest(spark: SparkSession, tables_dir: str, run_date=DEFAULT_INGEST_DATE, tz: str = "UTC",
                        region: str = LADDER_REGION, tiers=LADDER_TIERS, limit: int = HISTORY_LIMIT,
-                       lake_path: str | None = None) -> DataFrame:
+                       lake_path: str | None = None, patch: str | None = None) -> DataFrame:
     """One daily run: players, their previous-day matches, fetch results, landed documents.
 
-    The ladder summoners without an account are written beside the lake as
-    ``missing_summoners`` rather than failing the run.  The candidate list is
-    a ladder's worth of players times ``limit`` matches, so it is joined to
-    the growing fetch log behind a size check.
+    Beside the lake, under ``<lake_path>_missing_summoners``, ``_fetch_outcomes``
+    and ``_corrupt``, the run writes ladder summoners without an account, the
+    outcome of every fetch, and malformed bodies.  The candidate list is a
+    ladder's worth of players times ``limit`` matches, so it is joined to the
+    growing fetch log behind a size check; the responses found are checkpointed
+    and read three times.  ``patch`` defaults to the one the feed names for the day.
     """
     day = as_date(run_date)
-    ws = Workspace(spark, "daily-ingest")
-    path = lake_path or ws.table("lake")
+    path = lake_path or Workspace(spark, "daily-ingest").table("lake")
     players = discovery.top_ladder_players(read_table(spark, tables_dir, "ladder_snapshots"), day, region, tiers)
     accounts = read_table(spark, tables_dir, "summoner_accounts")
-    lake.overwrite_table(discovery.missing_summoners(players, accounts), ws.table("missing_summoners"))
+    lake.overwrite_table(discovery.missing_summoners(players, accounts), f"{path}_missing_summoners")
     puuids = discovery.resolve_player_ids(players, accounts)
     listings = discovery.player_match_history(read_table(spark, tables_dir, "match_history"), puuids, day, tz, limit)
     candidates = discovery.unique_match_ids(listings).select("match_id")
-    current = versions.patch_on(read_table(spark, tables_dir, "version_feed"), day).first()
-    patch = current["patch"] if current else None
-    fetched = join_dimension(read_table(spark, tables_dir, "match_responses"), candidates, "match_id", "left_semi")
-    lake.overwrite_table(responses.triage_responses(fetched), ws.table("fetch_outcomes"))
-    lake.overwrite_table(responses.corrupt_responses(fetched), ws.table("corrupt_responses"))
+    checkpoint_root(spark)
+    candidates = candidates.checkpoint()
+    fetched = join_dimension(read_table(spark, tables_dir, "match_responses"), candidates, "match_id", "left_semi").checkpoint()
+    lake.overwrite_table(responses.triage_responses(fetched), f"{path}_fetch_outcomes")
+    lake.overwrite_table(responses.corrupt_responses(fetched), f"{path}_corrupt")
+    patch = patch or feed_patch(spark, tables_dir, day)
     accepted = responses.earliest_per_match(responses.accepted_documents(fetched, patch))
-    docs = accepted.withColumn("ingest_date", F.lit(day))
-    lake.land_documents(docs, path)
+    lake.land_documents(accepted.withColumn("ingest_date", F.lit(day)), path)
     landed = lake.scan_daily_batch(lake.read_lake(spark, path), day)
     return landed.select(
         "match_id", "patch", F.col("info.game_datetime").alias("game_datetime"),

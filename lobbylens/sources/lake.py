@@ -9,32 +9,65 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.functions.time import as_date
 from lobbylens.schemas import MATCH_DOCS
 from pyspark.sql.types import StringType, StructField, StructType
-from lobbylens.sources.workspace import Workspace
+from lobbylens.sources.workspace import Workspace, path_exists
 
 LAKE_PARTITIONS = ("patch", "ingest_date")
 DOCUMENT_COLUMNS = [f.name for f in MATCH_DOCS.fields]
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols=LAKE_PARTITIONS) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` under ``path``, replacing only the partitions it contains.
+
+    Rows are first dealt out by partition, so that a day gets a few full files
+    rather than one from every task; adaptive execution splits large days.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
+def overwrite_partition(df: DataFrame, path: str, partition: str, value: str, by: str) -> None:
+    """Replace one partition of a table whole, with all that lies under it, by ``df`` partitioned by ``by``."""
+    df.drop(partition).hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        by).parquet(f"{path}/{partition}={value}")
+
+
+def overwrite_games(df: DataFrame, path: str, game: Column, partition_cols=LAKE_PARTITIONS) -> None:
+    """Like :func:`overwrite_partitions`, but every game is stored in one partition only.
+
+    A game that lies in a partition which this write doesn't replace stays
+    there and is left out of ``df``.  Leaving games out can leave a partition
+    without rows, which is then not replaced either, so the choice is repeated
+    until it holds.  Only names of partitions reach the driver.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        place = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in partition_cols])
+        stored = spark.read.schema(df.schema).parquet(path).select(game.alias("_game"), place.alias("_place"))
+        offered, written = df.withColumn("_game", game), None
+        while True:
+            now = sorted(r[0] for r in df.select(place).distinct().collect())
+            if now == written:
+                break
+            written = now
+            elsewhere = stored.where(~F.col("_place").isin(written)).select("_game").distinct()
+            df = offered.join(elsewhere, "_game", "left_anti").drop("_game")
+    overwrite_partitions(df, path, partition_cols)
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)
 
 
 def land_documents(docs: DataFrame, path: str) -> None:
-    """Land document rows (match_docs columns plus ``patch``) partitioned by patch and ingest day."""
-    overwrite_partitions(docs.select(*DOCUMENT_COLUMNS, "patch"), path)
+    """Land documents (match_docs columns plus ``patch``), each game once, partitioned by patch and ingest day."""
+    overwrite_games(docs.select(*DOCUMENT_COLUMNS, "patch"), path, F.col("metadata.match_id"))
 
 
 LAKE_SCHEMA = StructType(list(MATCH_DOCS.fields) + [StructField("patch", StringType(), True)])
@@ -55,19 +88,27 @@ def partition_counts(lake: DataFrame, count_name: str = "matches") -> DataFrame:
     return lake.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def retained(lake: DataFrame, patch: str, run_date, max_age_days: int) -> DataFrame:
-    """The partitions a retention pass keeps: the current patch, no older than ``max_age_days``."""
+def retained(lake: DataFrame, patch: str | None, run_date, max_age_days: int) -> DataFrame:
+    """The partitions a retention pass keeps: the current patch, no older than ``max_age_days``.
+
+    Where the current patch is not known, everything is kept.
+    """
+    if patch is None:
+        return lake
     oldest = as_date(run_date) - dt.timedelta(days=max_age_days)
     return lake.where((F.col("patch") == F.lit(patch)) & (F.col("ingest_date") >= F.lit(oldest)))
 
 
-def drop_expired_partitions(workspace: Workspace, path: str, patch: str, run_date, max_age_days: int,
+def drop_expired_partitions(workspace: Workspace, path: str, patch: str | None, run_date, max_age_days: int,
                             partition_cols=LAKE_PARTITIONS) -> list[str]:
     """Delete partition folders of other patches or older than the limit; returns what was dropped.
 
     Works on folder names only, so it is cheap and safe to repeat: a second
     pass finds nothing more to drop.  Only tables of ``workspace`` are touched.
+    Where the current patch is not known, nothing is dropped.
     """
+    if patch is None:
+        return []
     oldest = as_date(run_date) - dt.timedelta(days=max_age_days)
     dropped = []
     patch_col = partition_cols[0]

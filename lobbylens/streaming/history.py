@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.schemas import MATCH_HISTORY
-from lobbylens.sources import lake
 from lobbylens.sources.tables import table_path
 from lobbylens.sources.workspace import Workspace
+from lobbylens.streaming.batches import write_epoch
 from lobbylens.streaming.common import file_stream, run_available
 
 CHANGES_SCHEMA = "puuid string, match_id string, played_at timestamp, epoch bigint"
@@ -16,19 +16,19 @@ CHANGES_SCHEMA = "puuid string, match_id string, played_at timestamp, epoch bigi
 
 def start_history_dedup(spark: SparkSession, history_path: str, root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
-    """Run the dedup stream: the earliest play time per (player, match), updates kept per batch.
+    """Run the dedup stream: each batch adds its earliest play time per (player, match).
 
-    The stateful aggregation is keyed by both columns, so a player listed in a
-    large share of all rows is spread over many state partitions.
+    No state is kept between batches; :func:`deduplicated_history` takes the
+    earliest over all of them.
     """
     spark.createDataFrame([], CHANGES_SCHEMA).write.mode("append").partitionBy("epoch").parquet(root)
     stream = file_stream(spark, history_path, MATCH_HISTORY, max_files_per_trigger)
-    earliest = stream.groupBy("puuid", "match_id").agg(F.min("played_at").alias("played_at"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        lake.overwrite_partitions(batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")), root, ("epoch",))
+        earliest = batch.groupBy("puuid", "match_id").agg(F.min("played_at").alias("played_at"))
+        write_epoch(earliest, root, epoch_id)
 
-    run_available(earliest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def deduplicated_history(spark: SparkSession, root: str) -> DataFrame:

@@ -195,9 +195,9 @@ def test_published_reports_are_ordered(spark, data_root):
     from lobbylens.sources.tables import read_table
     from lobbylens.sources.workspace import Workspace
     ws = Workspace(spark, "ordered-reports")
-    fact_plans.write_fact_tables(ranked_matches(read_table(spark, tables, "match_docs")), ws.table("facts"))
+    fact_plans.write_fact_tables(ranked_matches(read_table(spark, tables, "match_docs")), ws.table("facts"), "31.10.1")
     names = NameLookup(read_table(spark, tables, "asset_catalog"), "31.10.1")
-    fact_plans.write_reports(fact_plans.build_reports(spark, ws.table("facts"), names), ws.table("reports"))
+    fact_plans.write_reports(fact_plans.build_reports(spark, ws.table("facts"), names, "31.10.1"), ws.table("reports"))
     augments = [r["times_played"] for r in spark.read.parquet(ws.table("reports/augment_stats")).collect()]
     assert augments == sorted(augments, reverse=True) and augments
     champs = [r["avg_placement"] for r in spark.read.parquet(ws.table("reports/champ_stats")).collect()]
@@ -210,7 +210,9 @@ def test_retention_drops_only_expired_partitions_and_repeats_cleanly(spark, data
     from lobbylens.sources.tables import read_table
     tables = os.path.join(data_root, "sf0.001")
     ws = Workspace(spark, "retention-check")
-    lake_plans.land_raw_documents(spark, read_table(spark, tables, "match_docs"), ws.table("lake"))
+    docs = read_table(spark, tables, "match_docs").withColumn("patch", patch_of(F.col("info.game_version")))
+    lake.overwrite_partitions(docs, ws.table("lake"))
+    assert lake.drop_expired_partitions(ws, ws.table("lake"), None, dt.date(2026, 5, 28), 30) == []
     read_table(spark, tables, "asset_catalog").write.parquet(ws.table("lookups"))
     first = lake.drop_expired_partitions(ws, ws.table("lake"), "31.10.1", dt.date(2026, 5, 28), 30)
     second = lake.drop_expired_partitions(ws, ws.table("lake"), "31.10.1", dt.date(2026, 5, 28), 30)
@@ -246,15 +248,13 @@ def test_daily_refresh_runs_every_step_in_order(spark, data_root):
     assert all(n > 0 for _, n in steps)
 
 
-def test_incremental_load_resumes_after_the_recorded_day(spark, data_root, tmp_path):
+def test_incremental_load_leaves_finished_days_alone(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "sf0.001")
     root = str(tmp_path / "facts")
     first = rows(fact_plans.incremental_match_load(spark, tables, facts_root=root))
-    progress = open(os.path.join(root, "_progress")).read().strip()
     started = dt.datetime.now()
     again = rows(fact_plans.incremental_match_load(spark, tables, facts_root=root))
     assert first == again and first
-    assert progress == open(os.path.join(root, "_progress")).read().strip()
     written = [os.path.getmtime(os.path.join(root, "participants", d)) for d in os.listdir(os.path.join(root, "participants"))
                if d.startswith("load_date=")]
     assert written and max(written) < started.timestamp()

@@ -60,12 +60,17 @@ def test_no_python_evaluation(spark, tables):
 
 def test_daily_scan_prunes_partitions(spark, tables):
     path = Workspace(spark, "plan-check").table("lake")
-    lake_plans.land_raw_documents(spark, spark.read.parquet(os.path.join(tables, "match_docs.parquet")), path)
+    lake_plans.write_match_lake(spark, tables, lake_path=path)
     day = lake.scan_daily_batch(lake.read_lake(spark, path), "2026-05-10")
     text = plan_text(day)
     assert "PartitionFilters: [isnotnull(ingest_date" in text and "2026-05-10" in text
 
 
+def test_scan_of_a_day_reads_no_other_day(spark, tables):
+    text = plan_text(lake_plans.scan_daily_batch(spark, tables, "2026-05-10"))
+    assert "EqualTo(ingest_date,2026-05-10)" in text and "Exchange" not in text
+
+
 def test_cost_table_is_broadcast_once_measured(spark, tables):
     df = boards.attach_champion_cost(spark, tables)
     df.collect()
@@ -74,6 +79,7 @@ def test_cost_table_is_broadcast_once_measured(spark, tables):
     final = text.split("== Initial Plan ==")[0]
     cost_join = [line for line in final.splitlines() if "_cost_champion" in line and "Join" in line]
     assert cost_join and all("BroadcastHashJoin" in line for line in cost_join)
+    assert "hashpartitioning(champion" not in final
 
 
 def test_traits_pair_names_and_styles_without_a_join(spark, tables):
