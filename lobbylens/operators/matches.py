@@ -39,8 +39,8 @@ def ranked_patch_filter(docs: DataFrame, patch: str = CURRENT_PATCH, queue_id: i
     )
 
 
-def one_doc_per_match(docs: DataFrame) -> DataFrame:
-    """Keep one landed copy per game: the earliest landing, then the smallest requested id.
+def one_doc_per_match(docs: DataFrame, *within: str) -> DataFrame:
+    """Keep one landed copy per game (and value of ``within``): the earliest landing, then the smallest requested id.
 
     Copies of a game share ``metadata.match_id``.  The ``row_number() = 1``
     filter lets Spark drop copies inside each input partition before the
@@ -50,7 +50,7 @@ def one_doc_per_match(docs: DataFrame) -> DataFrame:
     the game id) see that rows are already clustered and add no shuffle.
     """
     keyed = docs.withColumn(GAME_ID, doc_match_id())
-    order = Window.partitionBy(GAME_ID).orderBy(
+    order = Window.partitionBy(GAME_ID, *within).orderBy(
         F.col("ingest_date").asc_nulls_last(), F.col("match_id").asc_nulls_last()
     )
     return keyed.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy")

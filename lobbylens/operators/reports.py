@@ -187,6 +187,19 @@ def champion_item_count_stats(loadouts: DataFrame, excluded: tuple[str, ...] = (
     return placement_metrics(counted, ["champion", "item_count"])
 
 
+def champion_star_upgrade_rate(loadouts: DataFrame, costs: DataFrame) -> DataFrame:
+    """Share of each champion's loadouts that reach star levels 2 and 3, per cost (champion, champ_cost).
+
+    Loadouts are summed per champion before costs are attached.
+    """
+    sums = loadouts.groupBy("champion").agg(
+        F.count(F.lit(1)).alias("loadouts"), F.count_if(F.col("tier") >= 2).alias("_two"), F.count_if(F.col("tier") >= 3).alias("_three"))
+    return sums.join(costs, "champion").select(
+        "champion", F.col("champ_cost").alias("cost"), "loadouts",
+        half_up("_two", "loadouts", multiplier=100).alias("star_2_pct"),
+        half_up("_three", "loadouts", multiplier=100).alias("star_3_pct"))
+
+
 def trait_breakpoint_stats(traits: DataFrame) -> DataFrame:
     """Metrics per trait and number of its units fielded (trait rows carrying ``num_units``)."""
     return placement_metrics(traits, ["trait", "num_units"])

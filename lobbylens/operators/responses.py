@@ -98,6 +98,47 @@ def earliest_per_match(docs: DataFrame, time_col: str = "fetched_at") -> DataFra
     return docs.withColumn("_first", F.row_number().over(order)).where(F.col("_first") == 1).drop("_first")
 
 
+# What became of a listed game, in the order in which an outcome counts.
+TRACES = ("reported", "other patch", "other queue", "bad body", "skip", "fatal", "retry", "never fetched")
+
+
+def trace_listed_matches(history: DataFrame, responses: DataFrame, docs: DataFrame, patch: str = CURRENT_PATCH,
+                         queue_id: int = RANKED_QUEUE_ID) -> DataFrame:
+    """match_id, played_on and outcome (one of TRACES) of every listed game.
+
+    A game's documents are those landed that describe it, whatever id they were
+    filed under, and the valid fetched bodies that describe the game asked for.
+    Every document, response and listing votes with the place of its outcome in
+    TRACES and the least wins: one aggregation, combined before the shuffle,
+    instead of joins on ids that may repeat very often.
+    """
+    place = {name: F.lit(i) for i, name in enumerate(TRACES)}
+
+    def document(queue: Column, version: Column) -> Column:
+        ranked = queue == F.lit(queue_id)
+        return (F.when(ranked & (patch_of(version) == F.lit(patch)), place["reported"])
+                .when(ranked, place["other patch"]).otherwise(place["other queue"]))
+
+    json = F.try_parse_json("body")
+    field = lambda name, kind: F.try_variant_get(F.col("json"), f"$.{name}", kind)
+    outcome = response_outcome(F.col("status"), USE_STATUSES, SKIP_STATUSES, RETRY_STATUSES)
+    valid = F.col("status").isin(list(USE_STATUSES)) & ~is_malformed(F.col("body"))
+    asked = responses.select("match_id", outcome.alias("outcome"), F.when(valid, json).alias("json"))
+    describes = field("metadata.match_id", "string") == F.col("match_id")
+    found = F.when(describes, document(field("info.queue_id", "bigint"), field("info.game_version", "string")))
+    for name in ("skip", "fatal", "retry"):
+        found = found.when(F.col("outcome") == name, place[name])
+    never = F.lit(None).cast("timestamp").alias("played_at"), F.lit(False).alias("listed")
+    votes = (history.select("match_id", place["never fetched"].alias("place"), "played_at", F.lit(True).alias("listed"))
+             .unionByName(asked.select("match_id", found.otherwise(place["bad body"]).alias("place"), *never).where("match_id IS NOT NULL"))
+             .unionByName(docs.select(F.col("metadata.match_id").alias("match_id"),
+                                      document(F.col("info.queue_id"), F.col("info.game_version")).alias("place"), *never)
+                          .where("match_id IS NOT NULL")))
+    return (votes.groupBy("match_id").agg(F.min("place").alias("place"), F.min("played_at").alias("played_at"), F.max("listed").alias("listed"))
+            .where("listed").select("match_id", utc_date(F.col("played_at")).alias("played_on"),
+                                    F.get(F.array(*[F.lit(x) for x in TRACES]), F.col("place")).alias("outcome")))
+
+
 def landed_summary(docs: DataFrame, time_col: str = "fetched_at", time_alias: str = "first_fetched_at",
                    extra=()) -> DataFrame:
     """match_id, patch, the fetch time, queue_id, participants present and ``extra`` columns of document rows."""

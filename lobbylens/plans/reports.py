@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions.game import item_type
 from lobbylens.operators import boards, reports
 from lobbylens.plans.boards import game_day_loadouts
-from lobbylens.plans.common import name_lookup, ranked_docs
+from lobbylens.plans.common import name_lookup, ranked_copies, ranked_docs
 from lobbylens.plans.sql_fragments import (
     AUGMENTS_CTE, COSTS_CTE, EQUIPPED_CTE, LOADOUTS_CTE, NAMES_CTE, PARTS_CTE, RANKED_CTE, TRAITS_CTE,
     UNIT_ITEMS_CTE, half_up, metrics, with_ctes,
@@ -135,6 +135,13 @@ def champion_item_count_stats(spark: SparkSession, tables_dir: str, patch: str =
     return reports.champion_item_count_stats(boards.champion_loadouts(boards.unit_item_rows(ranked, names)))
 
 
+def champion_star_upgrade_rate(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
+    """Share of each champion's loadouts that reach star levels 2 and 3, per cost, to show how attainable upgrades are."""
+    ranked, names = _inputs(spark, tables_dir, patch)
+    costs = boards.champ_costs(boards.unit_rarity(ranked_copies(spark, tables_dir, patch)), names)
+    return reports.champion_star_upgrade_rate(boards.loadout_keys(boards.unit_item_rows(ranked, names)), costs)
+
+
 def trait_breakpoint_stats(spark: SparkSession, tables_dir: str, patch: str = CURRENT_PATCH) -> DataFrame:
     """Placement metrics per trait and number of its units fielded, to find the breakpoints that pay off."""
     ranked, names = _inputs(spark, tables_dir, patch)
@@ -263,6 +270,14 @@ SELECT champion, len(list_filter(items, lambda x: x <> 'Unstable Concoction'))::
 FROM loadouts GROUP BY champion, len(list_filter(items, lambda x: x <> 'Unstable Concoction'))
 """
 
+CHAMPION_STAR_UPGRADE_RATE_SQL = _base(UNIT_ITEMS_CTE, LOADOUTS_CTE, COSTS_CTE) + f"""
+SELECT l.champion, c.champ_cost AS cost, count(*) AS loadouts,
+       {half_up('count(*) FILTER (WHERE tier >= 2)', 'count(*)', multiplier=100)} AS star_2_pct,
+       {half_up('count(*) FILTER (WHERE tier >= 3)', 'count(*)', multiplier=100)} AS star_3_pct
+FROM loadouts l JOIN costs c ON c.champion = l.champion
+GROUP BY l.champion, c.champ_cost
+"""
+
 TRAIT_BREAKPOINT_STATS_SQL = _base() + f"""
 SELECT coalesce(n.name, t.name) AS trait, t.num_units AS num_units, {metrics()}
 FROM (SELECT p.placement AS placement, unnest(p.traits) AS t FROM parts) x

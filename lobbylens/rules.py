@@ -13,6 +13,7 @@ RANKED_QUEUE_ID = 1100
 # Patch the reports describe by default, and the suffix appended to the
 # "major.minor" part of a game version to name its patch.
 CURRENT_PATCH = "31.10.1"
+PREVIOUS_PATCH = "31.9.1"
 PATCH_SUFFIX = ".1"
 PATCH_PATTERN = r"\d+\.\d+"
 

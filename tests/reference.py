@@ -13,6 +13,7 @@ MODULES = (
     "lobbylens.plans.catalog",
     "lobbylens.plans.lake",
     "lobbylens.plans.facts",
+    "lobbylens.plans.meta",
     "lobbylens.streaming.ingest",
     "lobbylens.streaming.reports",
     "lobbylens.streaming.history",
