@@ -2,7 +2,8 @@
 
 ``run`` applies the stages in order, each on all that the one before kept.  Every
 stage takes (spark, docs, tables_dir); all but the last return the columns of
-``documents``.
+``documents``.  A row without a doc_id passes until the last stage, which leaves it
+out; rows that repeat a doc_id are one document, and stay or go together.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ def identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     ``lang`` stays as given where it is, and is filled in where it is null.
     """
-    found = language_id.identify(docs, language_id.train(docs, F.lit(True))).where(F.col("lang_pred") != language_id.UNKNOWN)
-    found = found.select("doc_id", F.col("lang_pred").alias("_found")).distinct()
-    return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    predict = language_id.predictor(spark, language_id.train(docs, F.lit(True)))
+    found = docs.select(*docs.columns, predict("text").alias("_found")).where(F.col("_found.lang_pred") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbylens.llm.fingerprints import mix, utf8
@@ -116,17 +116,25 @@ def train(docs: DataFrame, may_learn: Column, per_language: int = 500) -> Langua
     return fit([np.frombuffer(x, np.int32) for x in rows["found"]], list(rows["lang"]))
 
 
+def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]:
+    """A function that gives, for a text column, a struct of lang_pred and score.
+
+    Used as a column it keeps the other columns of a row without a join.  It is
+    marked as not deterministic only so that Spark never computes it twice.
+    """
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(shared.value.predict(list(texts)), columns=["lang_pred", "score"])
+
+    return F.pandas_udf(score, "lang_pred string, score double").asNondeterministic()
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) of every document, from its whole text alone.
 
     UNKNOWN with score 0 where the text is null, has no letter, or the model knows
     no language.  Ties go to the language that sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = shared.value.predict(list(batch["text"]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, lang_pred string, score double")
+    found = predictor(docs.sparkSession, model)("text").alias("found")
+    return docs.select(F.col("doc_id").cast("long"), found).select("doc_id", "found.lang_pred", "found.score")
