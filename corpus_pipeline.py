@@ -43,7 +43,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which large sources and languages weigh less."""
-    return mixing.mix_to_targets(docs, queries.MIX_POWERS).select(docs.columns)
+    return mixing.mix_to_targets(docs, queries.MIX_POWERS, share=queries.MIX_SHARE).select(docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -54,15 +54,45 @@ def rake(cells: pd.DataFrame, tokens: str, targets: Mapping[str, pd.Series], rou
     return weights
 
 
+def sampling_rates(cells: pd.DataFrame, tokens: str, targets: Mapping[str, pd.Series], share: float | None = None) -> np.ndarray:
+    """The part of each cell to keep, so that ``share`` of all tokens stay and come as near to ``targets`` as they can.
+
+    A cell that holds no more than its weight asks for stays whole.  The others are
+    raked again for what is then left of each target, until all can supply their
+    weight.  Without ``share``, as much stays as meets the targets exactly, so the
+    scarcest cell decides how much that is.  Cells without tokens stay.
+    """
+    held = cells[tokens].to_numpy(float)
+    rates, free = np.ones(len(cells)), np.flatnonzero(held > 0)
+    if share is None:
+        kept = rake(cells.iloc[free], tokens, targets) / held[free]
+        rates[free] = kept / max(kept.max(initial=0), 1e-300)
+        return rates
+    left = share * held.sum()
+    while len(free):
+        part = cells.iloc[free]
+        wanted = left * rake(part, tokens, targets)
+        whole = wanted >= held[free] * (1 - 1e-9)
+        if not whole.any():
+            rates[free] = wanted / held[free]
+            break
+        supplied = np.where(whole, held[free], 0)
+        rest = pd.Series(np.maximum(wanted - supplied, 0))
+        targets = {column: rest.groupby(part[column].to_numpy()).sum() for column in targets}
+        left, free = max(left - supplied.sum(), 0), free[~whole]
+    return rates
+
+
 def mix_to_targets(docs: DataFrame, powers: Mapping[str, float], tokens: Column | None = None, seed: int = 7,
-                   targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+                   targets: Mapping[str, Mapping[str, float]] | None = None, share: float | None = None) -> DataFrame:
     """The sampled rows of ``docs`` with ``n_tokens``, ``topic`` and ``probability`` added.
 
     The target shares of ``source``, ``lang`` and ``topic`` are those given in
     ``targets``, or else the corpus's own shares raised to ``powers``.  Tokens are
     summed over all documents by cell (source, language and topic); raking gives
-    each cell a token weight, and a document of the cell stays with probability
-    weight / tokens, scaled so that the largest is 1.  Whether a document stays
+    each cell a token weight, and from that the probability with which its documents
+    stay.  ``share`` is the part of all tokens to keep; cells too small to supply
+    their weight then stay whole (see ``sampling_rates``).  Whether a document stays
     depends on its doc_id and ``seed`` only, so reruns agree.
 
     Only the sums by cell reach the driver, MAX_CELLS at most; more raise an error.
@@ -86,10 +116,7 @@ def mix_to_targets(docs: DataFrame, powers: Mapping[str, float], tokens: Column
         own = own / max(own.sum(), 1)
         shares[column] = (pd.Series({NULL if k is None else k: v for k, v in given.items()}, dtype=float) if given
                           else tempered(own, powers.get(column, 1.0)))
-    weights = rake(cells, "tokens", shares)
-    held = cells["tokens"].to_numpy(float)
-    rate = np.divide(weights, held, out=np.zeros_like(weights), where=held > 0)
-    rate = np.where(held > 0, rate / max(rate.max(initial=0), 1e-300), 1.0)
+    rate = sampling_rates(cells, "tokens", shares, share)
     rows = [(*(None if v == NULL else v for v in key), float(p))
             for key, p in zip(cells[by].itertuples(index=False, name=None), rate)]
     table = docs.sparkSession.createDataFrame(rows, "_source string, _lang string, _topic string, probability double")

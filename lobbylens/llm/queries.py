@@ -19,6 +19,7 @@ from lobbylens.sources.workspace import Workspace
 TOKENIZER = "word_bpe_49k.json"  # drops white space, so it can encode word by word
 END_ID = 1
 MIX_POWERS = {"source": 0.7, "lang": 0.9, "topic": 1.0}
+MIX_SHARE = 0.85  # of all tokens
 
 
 def tokenizer_path() -> str:
@@ -71,7 +72,7 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents sampled so that large sources weigh less, with their probability of staying."""
-    return (mixing.mix_to_targets(read_table(spark, tables_dir, "documents"), MIX_POWERS)
+    return (mixing.mix_to_targets(read_table(spark, tables_dir, "documents"), MIX_POWERS, share=MIX_SHARE)
             .select("doc_id", "source", "lang", "topic", "n_tokens", "probability"))
 
 

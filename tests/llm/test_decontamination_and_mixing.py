@@ -62,6 +62,21 @@ def test_sample_follows_the_targets(spark):
     assert set(docs.columns) <= set(got.columns)
 
 
+def test_a_rare_source_stays_whole_and_takes_nothing_from_the_others(spark):
+    """Made-up documents: two large sources, and one document of a third."""
+    rows = [(i, "word " * 10, "en", "big" if i % 4 else "small", 0) for i in range(8_000)] + [(9_000, "word " * 10, "en", "rare", 0)]
+    got = mixing.mix_to_targets(spark.createDataFrame(rows, SCHEMA), {"source": 0.7}, share=0.8).toPandas()
+    assert abs(len(got) / len(rows) - 0.8) < 0.02
+    rates = got.groupby("source")["probability"].first()
+    assert rates["rare"] == 1 and rates["big"] < rates["small"] <= 1
+
+
+def test_all_stays_when_all_is_asked_for():
+    cells = pd.DataFrame({"a": list("xxyy"), "b": list("klkl"), "tokens": [1, 50, 3000, 0]})
+    targets = {"a": pd.Series({"x": 0.5, "y": 0.5}), "b": pd.Series({"k": 0.5, "l": 0.5})}
+    np.testing.assert_allclose(mixing.sampling_rates(cells, "tokens", targets, 1.0), 1)
+
+
 def test_texts_without_tokens_stay(spark, docs, none):
     got = {r["doc_id"] for r in mixing.mix_to_targets(docs, {"source": 0.5}).collect()}
     assert {r["doc_id"] for r in docs.where("coalesce(trim(text), '') = ''").collect()} <= got
