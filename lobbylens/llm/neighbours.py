@@ -107,6 +107,19 @@ def scan(index: Index, candidates: np.ndarray, queries: np.ndarray, bounds: np.n
     raise AssertionError("vectors have at least one dimension")
 
 
+def sample_neighbours(index: Index, ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(vec_ids, scores) of the k nearest sample vectors of each query, nearest first; ties go to the smaller id."""
+    rough = queries @ index.sample.T
+    rough[ids[:, None] == index.sample_ids] = -np.inf
+    for query, row in zip(queries, rough):
+        last = np.partition(row, -index.k)[-index.k] if len(row) > index.k else -np.inf
+        # Products of equal vectors may differ in their last digits here.
+        near = np.flatnonzero((row >= last - 1e-9 * (1 + abs(last)) if np.isfinite(last) else True) & (row > -np.inf))
+        scores = (query * index.sample[near]).sum(1)
+        order = np.lexsort((index.sample_ids[near], -scores))[:index.k]
+        yield index.sample_ids[near][order], scores[order]
+
+
 def _best(index: Index, found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     """The k best candidates of a block for each query of a block."""
     columns = {"query_id": "int64", "vec_id": "int64", "score": "float64"}
@@ -138,7 +151,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, space: Workspace, k
 
     ``vectors`` has vec_id and embedding.  The index (rotation, lists, number of
     lists to probe) is fitted on about SAMPLE vectors chosen by a hash of their id;
-    every vector is indexed.  Queries and lists meet in blocks of about BLOCK rows,
+    every query is compared with all of them, so it has ``k`` neighbours whichever
+    lists it probes, and the last of these is the bound for all other vectors, which
+    are looked up in the lists.  Queries and lists meet in blocks of about BLOCK rows,
     so a list that holds a large share of all vectors is spread over many tasks.
     Within a block candidates are scanned adaptively (see ``scan``); scores are then
     exact, in double precision, on the original vectors.
@@ -160,7 +175,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, space: Workspace, k
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == size["dim"]).select("vec_id", "vector", "asks")
     one_in = max(1, round(size["n"] / SAMPLE))
-    sample = usable.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(one_in)) == 0).select("vec_id", "vector").toPandas()
+    sampled = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(one_in)) == 0
+    sample = usable.where(sampled).select("vec_id", "vector").toPandas()
     sample = sample.sort_values("vec_id")
     index = fit(sample["vec_id"].to_numpy(), np.array(sample["vector"].tolist(), float).reshape(len(sample), size["dim"]),
                 size["n"], size["norm"], k, recall)
@@ -174,23 +190,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, space: Workspace, k
                 rows = np.array(part["vector"].tolist(), float)
                 own = index.lists(index.rotated(rows), 1)[:, 0]
                 probed, bounds = [None] * len(part), np.full(len(part), -np.inf)
+                near, scores = [None] * len(part), [None] * len(part)
                 asks = np.flatnonzero(part["asks"].fillna(False).to_numpy(bool))
                 if len(asks):
                     for i, lists in zip(asks, index.lists(index.rotated(rows[asks], query=True), index.probes)):
                         probed[i] = lists
-                    if len(index.sample) > index.k:
-                        scores = rows[asks] @ index.sample.T
-                        scores[part["vec_id"].to_numpy()[asks][:, None] == index.sample_ids] = -np.inf
-                        bounds[asks] = np.partition(scores, -index.k, axis=1)[:, -index.k]
+                    if len(index.sample):
+                        for i, found in zip(asks, sample_neighbours(index, part["vec_id"].to_numpy()[asks], rows[asks])):
+                            near[i], scores[i] = found
+                            if len(scores[i]) == index.k:
+                                bounds[i] = scores[i][-1]
                 yield pd.DataFrame({"vec_id": part["vec_id"], "vector": [x.tobytes() for x in rows], "own": own,
-                                    "probed": probed, "bound": bounds})
+                                    "probed": probed, "bound": bounds, "near": near, "scores": scores})
 
-    placed = saved(usable.mapInPandas(place, "vec_id long, vector binary, own int, probed array<int>, bound double"),
-                   space, "placed")
+    placed = saved(usable.mapInPandas(place, "vec_id long, vector binary, own int, probed array<int>, bound double, "
+                                             "near array<long>, scores array<double>"), space, "placed")
     asked = placed.where("probed IS NOT NULL").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "bound",
                                                       F.explode("probed").alias("list"))
     blocks = lambda n: F.ceil(F.col(n) / F.lit(BLOCK)).cast("int")
-    found = placed.select("vec_id", "vector", F.col("own").alias("list"))
+    found = placed.where(~sampled).select("vec_id", "vector", F.col("own").alias("list"))
     # One row per list, MAX_LISTS at most.
     split = F.broadcast(found.groupBy("list").agg(F.count("*").alias("held"))
                         .join(asked.groupBy("list").agg(F.count("*").alias("asking")), "list")
@@ -203,6 +221,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, space: Workspace, k
              .select("list", "c", "q", "query_id", "query", "bound"))
     best = found.groupBy("list", "c", "q").cogroup(asked.groupBy("list", "c", "q")).applyInPandas(
         lambda a, b: _best(shared.value, a, b), "query_id long, vec_id long, score double")
+    known = placed.where("near IS NOT NULL").select(F.col("vec_id").alias("query_id"), F.inline(F.arrays_zip("near", "scores")))
+    best = best.union(known)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), "vec_id", "score"))

@@ -32,6 +32,17 @@ def test_recall_ties_and_unusable_vectors(spark, space, monkeypatch):
     assert hits / (20 * len(asked)) >= 0.9
 
 
+def test_every_query_gets_all_its_neighbours_from_a_small_table(spark, space):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((2000, 32)).astype(np.float32)
+    got = neighbours.nearest_neighbours(table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]),
+                                        F.col("vec_id") % 20 == 0, space).toPandas()
+    exact = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    found = got.sort_values("rank").groupby("query_id")["vec_id"].apply(list).to_dict()
+    assert found == {q: np.argsort(-exact[q])[:20].tolist() for q in range(0, 2000, 20)}
+
+
 def test_few_vectors_and_none(spark, space):
     got = neighbours.nearest_neighbours(table(spark, [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 5.0])]),
                                         F.col("vec_id") == 0, space).collect()
