@@ -19,30 +19,44 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\n\s]*|[.!?\n\s]+")
 SENTENCES = 3
 MIN_BYTES = 100
 LONG_BYTES = 250
+LONG_WORDS = 50
 
 
-def spans(text: str | None, sentences: int = SENTENCES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spans(text: str | None, sentences: int = SENTENCES, closing: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first, last, hash) of the run of sentences that begins at each sentence of ``text``.
 
     A run has ``sentences`` sentences, more while it has under MIN_BYTES bytes
-    without blanks, and fewer once it has LONG_BYTES.  Its hash ignores case and
-    white space.  Runs that the text ends too early for are left out.
+    without blanks, and fewer once it has LONG_WORDS words or LONG_BYTES bytes.  Its
+    hash ignores case and white space.  Runs that the text ends too early for are
+    left out.
+
+    With ``closing``, sentences at which no run ends get one that does: the shortest
+    with LONG_WORDS words or LONG_BYTES bytes.  So short sentences that close a
+    long passage belong to a run inside it.
     """
     pieces = SENTENCE.findall(text or "")
-    folded = ["".join(x.lower().split()) for x in pieces]
+    split = [x.lower().split() for x in pieces]
+    folded = ["".join(x) for x in split]
     ends = np.cumsum([0] + [len(utf8(x)) for x in folded])
+    words = np.cumsum([0] + [len(x) for x in split])
     first = np.arange(len(pieces))
     enough = np.searchsorted(ends, ends[:-1] + MIN_BYTES)
-    last = np.minimum(np.maximum(first + sentences, enough), np.searchsorted(ends, ends[:-1] + LONG_BYTES))
+    long = np.minimum(np.searchsorted(ends, ends[:-1] + LONG_BYTES), np.searchsorted(words, words[:-1] + LONG_WORDS))
+    last = np.minimum(np.maximum(first + sentences, enough), long)
     whole = (last <= len(pieces)) & (np.diff(ends) > 0)
     first, last = first[whole], last[whole]
+    if closing:
+        open_ends = np.setdiff1d(np.flatnonzero(np.diff(ends) > 0) + 1, last)
+        begin = np.maximum(np.searchsorted(ends, ends[open_ends] - LONG_BYTES, side="right"),
+                           np.searchsorted(words, words[open_ends] - LONG_WORDS, side="right")) - 1
+        first, last = np.append(first, begin[begin >= 0]), np.append(last, open_ends[begin >= 0])
     hashes = Fingerprints(np.frombuffer(utf8("".join(folded)), np.uint8)).of(ends[first], ends[last])
     return first, last, hashes.view(np.int64)
 
 
 def _span_rows(sentences: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = ((doc_id, dict(zip(("first", "last", "hash"), spans(text, sentences))))
+        found = ((doc_id, dict(zip(("first", "last", "hash"), spans(text, sentences, closing=True))))
                  for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"]))
         return gathered(found, "doc_id")
     return rows

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 from lobbylens.llm import line_dedup, sentence_spans
+from lobbylens.sources.workspace import Workspace
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -51,5 +52,17 @@ def test_spans_of_long_and_short_sentences():
     assert len(sentence_spans.spans(None)[0]) == len(sentence_spans.spans("...")[0]) == 0
 
 
+def test_long_passages_of_few_short_words_go(spark, space):
+    """Made-up passages of 51 words in two sentences, between texts that differ."""
+    words = [f"{a}{b}" for a in "abcdefg" for b in "aeioumnt"][:51]
+    for i, cut in enumerate((26, 50, 1)):
+        passage = " ".join(words[:cut]) + ". " + " ".join(words[cut:]) + ". "
+        assert len("".join(passage.split())) < sentence_spans.LONG_BYTES
+        around = [(f"Opening {x} of this text. ", f"Closing {x} of this text.") for x in ("one", "two", "three")]
+        docs = spark.createDataFrame([(n, a + passage + b) for n, (a, b) in enumerate(around)], "doc_id long, text string")
+        got = {r["doc_id"]: r["text"] for r in sentence_spans.drop_repeated_spans(docs, Workspace(spark, f"passage-{i}")).collect()}
+        assert got == {n: a + passage * (n == 0) + b for n, (a, b) in enumerate(around)}
+
+
 def test_spans_without_rows(none, space):
     assert sentence_spans.drop_repeated_spans(none, space).collect() == []
