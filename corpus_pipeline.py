@@ -20,9 +20,14 @@ from lobbylens.sources.workspace import Workspace
 def identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language the model knows; null texts and texts without a letter go.
 
-    ``lang`` stays as given where it is, and is filled in where it is null.
+    ``lang`` stays as given where it is, and is filled in where it is null.  If no
+    document has a language to learn from, every text with a letter stays.
     """
-    predict = language_id.predictor(spark, language_id.train(docs, F.lit(True)))
+    model = language_id.train(docs, F.lit(True))
+    if not model.languages:
+        lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+        return lettered.withColumn("lang", F.coalesce("lang", F.lit(language_id.UNKNOWN))).select(docs.columns)
+    predict = language_id.predictor(spark, model)
     found = docs.select(*docs.columns, predict("text").alias("_found")).where(F.col("_found.lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
 

@@ -42,6 +42,13 @@ def test_each_stage_takes_out_its_own(spark, folder):
     assert languages.where("lang IS NULL").isEmpty() and languages.count() == docs.count() - 3
 
 
+def test_texts_stay_where_no_language_is_given(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identified_languages(spark, docs, folder)
+    assert kept.columns == docs.columns and ids(docs) - ids(kept) == {400, 401, 402}
+    assert {r["lang"] for r in kept.collect()} == {"und"}
+
+
 def test_run_ends_in_readable_tokens(spark, folder):
     got = corpus_pipeline.run(spark, folder).collect()
     kept = {r["doc_id"] for r in got}
