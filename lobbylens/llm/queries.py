@@ -11,20 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbylens.llm import (decontamination, jaccard_join, language_id, line_dedup, mixing, neighbours, repeated_bytes,
-                           resampling, sentence_spans, token_files)
+from lobbylens.llm import (decontamination, jaccard_join, language_id, line_dedup, mixing, neighbours, packing, repeated_bytes,
+                           resampling, sentence_spans, token_files, vector_clusters)
 from lobbylens.sources.tables import read_table
 from lobbylens.sources.workspace import Workspace
 
-TOKENIZER = "word_bpe_49k.json"  # drops white space, so it can encode word by word
+TOKENIZER = "word_bpe_49k.json"  # drops white space
 END_ID = 1
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_END_ID = 0
 MIX_POWERS = {"source": 0.7, "lang": 0.9, "topic": 1.0}
 MIX_SHARE = 0.85  # of all tokens
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +90,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     found = language_id.identify(docs, language_id.train(docs, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies when all are packed into sequences of 1024 tokens."""
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance to the centroid, and the inertia of the clusters."""
+    return vector_clusters.with_cluster_facts(*vector_clusters.cluster_vectors(
+        read_table(spark, tables_dir, "embeddings"), Workspace(spark, "embedding-clusters")))

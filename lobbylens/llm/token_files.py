@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lobbylens.llm.encoding import Encoder, without_spaces
 from lobbylens.llm.storage import saved
 from lobbylens.sources.workspace import Workspace
 
@@ -29,7 +30,6 @@ IDS_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
-WORD_CACHE = 1_000_000
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -98,45 +98,6 @@ class TokenFile:
         return np.frombuffer(self.tokens(position), "<u4")
 
 
-class Encoder:
-    """Token ids of texts as bytes.
-
-    With ``by_word``, for tokenizers that drop white space and never join what it
-    parts, each distinct word is encoded once and then looked up; up to WORD_CACHE
-    words are kept between batches.
-    """
-
-    _kept: dict[str, "Encoder"] = {}
-
-    def __init__(self, path: str, by_word: bool):
-        from tokenizers import Tokenizer
-
-        self._tokenizer, self._by_word, self._words = Tokenizer.from_file(path), by_word, {"": b""}
-
-    @classmethod
-    def of(cls, path: str, by_word: bool) -> "Encoder":
-        """The encoder of this Python worker, so that its words outlast a task."""
-        key = f"{by_word}{path}"
-        if key not in cls._kept:
-            cls._kept[key] = cls(path, by_word)
-        return cls._kept[key]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(texts)
-        if len(self._words) > WORD_CACHE:
-            self._words = {"": b""}
-        split = [x.replace("\n", " ").split(" ") for x in texts]
-        new = list({w for words in split for w in words if w not in self._words})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self._words.update(zip(part, self._encode(part)))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, space: Workspace, end_id: int, by_word: bool = False) -> DataFrame:
     """Tokenise ``docs`` into files in ascending doc_id order; returns (shard, path, documents, tokens) per file.
 
@@ -144,12 +105,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, space: Workspace, end_id:
     by one task.  A task that is repeated replaces its file with the same one.
     ``end_id`` closes every document; a null or empty text has that id alone.  Rows
     without a doc_id are left out; rows that repeat a doc_id follow each other.
-    ``tokenizer`` is a file path that every executor can read.
+    ``tokenizer`` is a file path that every executor can read.  Set ``by_word`` for one that
+    drops white space and never joins what it parts: each distinct word is then encoded once.
     """
     folder = space.table("tokens")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = Encoder.of(tokenizer, by_word), np.array([end_id], "<u4").tobytes()
+        encode, end = Encoder.of(tokenizer, without_spaces if by_word else None), np.array([end_id], "<u4").tobytes()
         context, out, documents, tokens = TaskContext.get(), None, 0, 0
         shard = context.partitionId()
         path = f"{folder}/{shard:06d}.zst"
