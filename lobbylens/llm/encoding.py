@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 
 import numpy as np
 
 KEPT_WORDS = 1_000_000
 LONGEST_KEPT = 48  # characters; with KEPT_WORDS this bounds the memory of a worker
-BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+WORD = re.compile(f" ?[{LETTERS}]+")
+# A word before a blank or a common mark, marks before a word, the end of a line, or all up to a single blank.
+SPACED_PARTS = re.compile(
+    f" ?[{LETTERS}]+(?=[ ,.;:!?\n])|[,.;:!?]+(?= \\S)|[,.;:!?]*\n(?=\\S)|.+?(?:(?<=\\S)(?= \\S)|\\Z)", re.DOTALL)
+
+# Byte-level vocabularies write a byte as the character of its number where that is visible, and number the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
 
 
 def without_spaces(text: str) -> list[str]:
@@ -18,8 +28,8 @@ def without_spaces(text: str) -> list[str]:
 
 
 def with_spaces(text: str) -> list[str]:
-    """Parts of a text for byte-level tokenizers, where a single space between two words always opens a token."""
-    return BEFORE_WORD.split(text)
+    """Parts of a text for byte-level tokenizers, in which a single blank belongs to the word that follows."""
+    return SPACED_PARTS.findall(text)
 
 
 class Encoder:
@@ -45,6 +55,22 @@ class Encoder:
             cls._kept[key] = cls(path, parts)
         return cls._kept[key]
 
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """A byte-level tokenizer never splits a run of letters, so its model can take them as they are: thrice as fast."""
+        if self._parts is not with_spaces:
+            return self._encode(words)
+        tokenize, found, others = self._tokenizer.model.tokenize, [], []
+        for i, word in enumerate(words):
+            if WORD.fullmatch(word):
+                ids = [x.id for x in tokenize(word.encode().decode("latin-1").translate(BYTE_NAMES))]
+                found.append(struct.pack(f"<{len(ids)}I", *ids))
+            else:
+                found.append(b"")
+                others.append(i)
+        for i, ids in zip(others, self._encode([words[i] for i in others])):
+            found[i] = ids
+        return found
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -53,11 +79,11 @@ class Encoder:
             return self._encode(texts)
         split = [self._parts(x) for x in texts]
         known = self._words
-        new = list({w for words in split for w in words if w not in known})
+        new = list(set().union(*split).difference(known))
         long = {}
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            for word, ids in zip(part, self._encode(part)):
+            for word, ids in zip(part, self._encode_new(part)):
                 (known if len(word) <= LONGEST_KEPT else long)[word] = ids
         if long:
             known = {**{w: known[w] for words in split for w in words if w in known}, **long}

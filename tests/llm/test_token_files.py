@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
