@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from lobbylens.operators.reports import order_report
-from lobbylens.plans import facts, lake, reports
+from lobbylens.plans import lake, refresh, reports
 from lobbylens.rules import CURRENT_PATCH
 
 REPORT_JOBS = {
@@ -39,7 +39,7 @@ def main(argv=None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName(f"lobbylens-{args.job}").getOrCreate()
     if args.job == "daily-refresh":
-        facts.daily_refresh(spark, args.tables, args.run_date, args.patch, output_root=args.output).show(truncate=False)
+        refresh.daily_refresh(spark, args.tables, args.run_date, args.patch, output_root=args.output).show(truncate=False)
     elif args.job == "backfill":
         lake.backfill_match_lake(spark, args.tables, args.patch or CURRENT_PATCH, lake_path=args.output).groupBy("ingest_date").count().show()
     else:

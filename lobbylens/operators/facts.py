@@ -41,9 +41,10 @@ def augment_facts(ranked: DataFrame, extra=None) -> DataFrame:
 
 
 def units_of_facts(units: DataFrame) -> DataFrame:
-    """Unit facts in the shape of :func:`boards.unit_rows`."""
+    """Unit facts in the shape of :func:`boards.unit_rows`, with the rarity where the facts hold it."""
+    rarity = [F.col("unit_rarity").alias("rarity")] if "unit_rarity" in units.columns else []
     return units.select(
-        "match_id", "placement", F.col("unit_name").alias("character_id"),
+        "match_id", "placement", F.col("unit_name").alias("character_id"), *rarity,
         F.col("unit_tier").alias("tier"), F.col("unit_items").alias("item_ids"),
     )
 

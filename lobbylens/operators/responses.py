@@ -65,7 +65,7 @@ def corrupt_responses(responses: DataFrame) -> DataFrame:
     return malformed_flag(responses).where("malformed").select("match_id", "status", "fetched_at", "body")
 
 
-def accepted_documents(responses: DataFrame, patch: str = CURRENT_PATCH, queue_id: int = RANKED_QUEUE_ID,
+def accepted_documents(responses: DataFrame, patch: str | None = CURRENT_PATCH, queue_id: int = RANKED_QUEUE_ID,
                        suffix: str = PATCH_SUFFIX) -> DataFrame:
     """Accepted responses as landed-document rows.
 

@@ -8,13 +8,15 @@ failure therefore converges to the same lake.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lobbylens.functions.time import as_date
+from lobbylens.operators.matches import one_doc_per_match
 from lobbylens.schemas import MATCH_DOCS
-from pyspark.sql.types import StringType, StructField, StructType
 from lobbylens.sources.workspace import Workspace, path_exists
 
 LAKE_PARTITIONS = ("patch", "ingest_date")
@@ -99,6 +101,44 @@ def retained(lake: DataFrame, patch: str | None, run_date, max_age_days: int) ->
     return lake.where((F.col("patch") == F.lit(patch)) & (F.col("ingest_date") >= F.lit(oldest)))
 
 
+def catalog_lake(spark: SparkSession, path: str) -> str:
+    """Name of the session catalog's table over the lake at ``path``, registered if it is new there.
+
+    The catalog lists the lake's partitions, so one can be given up without touching files.
+    """
+    table = f"match_lake_{zlib.crc32(path.encode()):08x}"
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({LAKE_SCHEMA.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                  f"PARTITIONED BY ({', '.join(LAKE_PARTITIONS)}) LOCATION '{path}'")
+        if path_exists(spark, path):
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
+
+
+def land_days(docs: DataFrame, table: str) -> None:
+    """Land documents in a table of :func:`catalog_lake`, each game once a day; the days of ``docs`` are replaced."""
+    rows = one_doc_per_match(docs, *LAKE_PARTITIONS).hint("rebalance", *LAKE_PARTITIONS)
+    rows.select(*docs.sparkSession.table(table).columns).write.mode("overwrite").insertInto(table)
+
+
+def expire(spark: SparkSession, table: str, patch: str | None, oldest: dt.date) -> list[str]:
+    """Take partitions of other patches, or older than ``oldest``, out of a table of :func:`catalog_lake`; returns them.
+
+    The catalog forgets them and readers no longer see them.  Their files stay for the storage's own
+    expiry rule.  Where the current patch is not known, nothing is dropped.
+    """
+    if patch is None:
+        return []
+    dropped = []
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        values = dict(x.split("=", 1) for x in row["partition"].split("/"))
+        if values["patch"] != patch or as_date(values["ingest_date"]) < oldest:
+            spec = ", ".join(f"{name} = '{value}'" for name, value in values.items())
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+            dropped.append(row["partition"])
+    return dropped
+
+
 def drop_expired_partitions(workspace: Workspace, path: str, patch: str | None, run_date, max_age_days: int,
                             partition_cols=LAKE_PARTITIONS) -> list[str]:
     """Delete partition folders of other patches or older than the limit; returns what was dropped.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lobbylens.operators import responses
 from lobbylens.plans import catalog as catalog_plans
-from lobbylens.plans import discovery, facts, fetch, lake as lake_plans, reports
+from lobbylens.plans import discovery, facts, fetch, lake as lake_plans, refresh, reports
 from lobbylens.schemas import MATCH_RESPONSES
 from lobbylens.sources import lake
+from lobbylens.sources.releases import Releases
 from tests.builders import UTC, body_of, catalog, doc, participant, response, trait, unit, write_tables
 
 OLD = "Version 31.9.700.1"
@@ -59,17 +60,17 @@ def test_one_folder_serves_patches_reruns_and_fetched_games(spark, tables, tmp_p
     folder, out = tables(**given), str(tmp_path / "out")
 
     def published():
-        return {name: rows(spark.read.parquet(f"{out}/reports/{name}")) for name in facts.REPORTS}
+        return {name: rows(Releases(spark, out, refresh.FACTS).report(name)) for name in facts.REPORTS}
 
-    facts.daily_refresh(spark, folder, day(13), output_root=out)
+    refresh.daily_refresh(spark, folder, day(13), output_root=out)
     assert [r[0] for r in published()["augment_stats"]] == ["Old"]
-    facts.daily_refresh(spark, folder, day(20), output_root=out)
+    refresh.daily_refresh(spark, folder, day(20), output_root=out)
     after = published()
     assert {r[0] for r in after["augment_stats"]} == {"New", "Fetched"}
     direct = tables(match_docs=[*landed, fetched])
     for name in facts.REPORTS:
         assert after[name] == rows(getattr(reports, name)(spark, direct)), name
-    facts.daily_refresh(spark, folder, day(20), output_root=out)
+    refresh.daily_refresh(spark, folder, day(20), output_root=out)
     assert published() == after
 
 

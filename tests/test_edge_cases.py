@@ -14,6 +14,7 @@ from lobbylens.operators import discovery, facts, responses, versions
 from lobbylens.plans import audits, boards, catalog as catalog_plans
 from lobbylens.plans import facts as fact_plans
 from lobbylens.plans import lake as lake_plans
+from lobbylens.plans import refresh as refresh_plans
 from lobbylens.plans import reports
 from lobbylens.schemas import MATCH_HISTORY, MATCH_RESPONSES, VERSION_FEED
 from tests.builders import (UTC, body_of, catalog, doc, participant, response, trait, unit, write_tables)
@@ -240,7 +241,7 @@ def test_corrupt_bodies_are_set_aside(spark):
 
 def test_daily_refresh_runs_every_step_in_order(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
-    steps = [(r["step"], r["rows"]) for r in fact_plans.daily_refresh(spark, tables).collect()]
+    steps = [(r["step"], r["rows"]) for r in refresh_plans.daily_refresh(spark, tables).collect()]
     names = [s for s, _ in steps]
     assert names[:5] == ["retention", "ingest", "flatten", "unit_rarity", "catalog_refresh"]
     assert sorted(names[5:]) == ["report:augment_stats", "report:champ_stats", "report:top_champion_items",
