@@ -11,10 +11,10 @@ import numpy as np
 KEPT_WORDS = 1_000_000
 LONGEST_KEPT = 48  # characters; with KEPT_WORDS this bounds the memory of a worker
 
-LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD = re.compile(f" ?[{LETTERS}]+")
 # A word before a blank or a common mark, marks before a word, the end of a line, or all up to a single blank.
-SPACED_PARTS = re.compile(
+PARTS = re.compile(
     f" ?[{LETTERS}]+(?=[ ,.;:!?\n])|[,.;:!?]+(?= \\S)|[,.;:!?]*\n(?=\\S)|.+?(?:(?<=\\S)(?= \\S)|\\Z)", re.DOTALL)
 
 # Byte-level vocabularies write a byte as the character of its number where that is visible, and number the others from 256 on.
@@ -22,68 +22,63 @@ _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
 
 
-def without_spaces(text: str) -> list[str]:
-    """Parts of a text for tokenizers that drop white space and never join what it parts."""
-    return text.replace("\n", " ").split(" ")
+def _as_bytes(word: str) -> str:
+    return word.encode().decode("latin-1").translate(BYTE_NAMES)
 
 
-def with_spaces(text: str) -> list[str]:
-    """Parts of a text for byte-level tokenizers, in which a single blank belongs to the word that follows."""
-    return SPACED_PARTS.findall(text)
+# What a tokenizer may do to a run of letters before its model sees it.
+FORMS = (_as_bytes, lambda word: _as_bytes(word.strip().lower()))
 
 
 class Encoder:
     """Token ids of texts as bytes, unsigned 32-bit little-endian.
 
-    With ``parts``, a function that cuts a text where tokens can't cross, short
-    parts are looked up once they are known.  Up to KEPT_WORDS of them, none longer
-    than LONGEST_KEPT, are kept between calls.
+    With ``by_word``, for tokenizers that never join letters with marks, nor anything across a blank but that
+    blank with the word after it, texts are cut into PARTS, and those known are looked up.
+    Up to KEPT_WORDS parts, none longer than LONGEST_KEPT, are kept between calls.
     """
 
     _kept: dict[tuple, "Encoder"] = {}
 
-    def __init__(self, path: str, parts: Callable[[str], list[str]] | None = None):
+    def __init__(self, path: str, by_word: bool = False):
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._parts, self._words = Tokenizer.from_file(path), parts, {}
+        self._tokenizer, self._by_word, self._words = Tokenizer.from_file(path), by_word, {}
+        probes = [" Probe", "Übung", " naïve"]
+        self._form = next((f for f in FORMS if self._from_model(probes, f) == self._encode(probes)), None)
 
     @classmethod
-    def of(cls, path: str, parts: Callable[[str], list[str]] | None = None) -> "Encoder":
+    def of(cls, path: str, by_word: bool = False) -> "Encoder":
         """The encoder of this Python worker, so that its words outlast a task."""
-        key = (path, parts and parts.__name__)
-        if key not in cls._kept:
-            cls._kept[key] = cls(path, parts)
-        return cls._kept[key]
-
-    def _encode_new(self, words: list[str]) -> list[bytes]:
-        """A byte-level tokenizer never splits a run of letters, so its model can take them as they are: thrice as fast."""
-        if self._parts is not with_spaces:
-            return self._encode(words)
-        tokenize, found, others = self._tokenizer.model.tokenize, [], []
-        for i, word in enumerate(words):
-            if WORD.fullmatch(word):
-                ids = [x.id for x in tokenize(word.encode().decode("latin-1").translate(BYTE_NAMES))]
-                found.append(struct.pack(f"<{len(ids)}I", *ids))
-            else:
-                found.append(b"")
-                others.append(i)
-        for i, ids in zip(others, self._encode([words[i] for i in others])):
-            found[i] = ids
+        if (path, by_word) not in cls._kept:
+            cls._kept[path, by_word] = cls(path, by_word)
+        return cls._kept[path, by_word]
+
+    def _from_model(self, words: list[str], form: Callable[[str], str]) -> list[bytes]:
+        tokenize, found = self._tokenizer.model.tokenize, []
+        for word in words:
+            ids = [x.id for x in tokenize(form(word))]
+            found.append(struct.pack(f"<{len(ids)}I", *ids))
         return found
 
+    def _encode_new(self, parts: list[str]) -> dict[str, bytes]:
+        """Runs of letters go straight to the tokenizer's model, which is three times as fast."""
+        words = [x for x in parts if WORD.fullmatch(x)] if self._form else []
+        others = list(set(parts).difference(words))
+        return dict(zip(words + others, self._from_model(words, self._form) + self._encode(others)))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self._parts:
+        if not self._by_word:
             return self._encode(texts)
-        split = [self._parts(x) for x in texts]
+        split = [PARTS.findall(x) for x in texts]
         known = self._words
         new = list(set().union(*split).difference(known))
         long = {}
         for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, ids in zip(part, self._encode_new(part)):
+            for word, ids in self._encode_new(new[start:start + 10_000]).items():
                 (known if len(word) <= LONGEST_KEPT else long)[word] = ids
         if long:
             known = {**{w: known[w] for words in split for w in words if w in known}, **long}

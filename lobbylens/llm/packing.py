@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbylens.llm.encoding import Encoder, with_spaces
+from lobbylens.llm.encoding import Encoder
 
 WINDOWS = 512  # sequences that are packed together: what a task holds at a time
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -107,7 +107,7 @@ def pack(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
     return full + [window for window, _ in windows]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, parts=with_spaces) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, by_word: bool = True) -> DataFrame:
     """Pieces (doc_id, start, length, ids, doc_tokens, sequence_id, offset) of ``docs``, packed into sequences.
 
     ``start`` counts the ids of the document before the piece, ``offset`` those of its
@@ -116,12 +116,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     document of its own, also where a doc_id repeats or is null.  Other columns are
     left out.  Nothing is shuffled: a task packs the documents it reads, and its number is the upper
     part of its sequence ids.  ``tokenizer`` is a file path that every executor can
-    read, ``parts`` says where its tokens can't cross (see :mod:`encoding`).
+    read; ``by_word`` encodes each distinct word once (see :class:`Encoder`).
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence = Encoder.of(tokenizer, parts), TaskContext.get().partitionId() << 40
+        encode, sequence = Encoder.of(tokenizer, by_word), TaskContext.get().partitionId() << 40
         held: list[tuple[int | None, bytes]] = []
         tokens = 0
 

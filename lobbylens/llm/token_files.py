@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbylens.llm.encoding import Encoder, without_spaces
+from lobbylens.llm.encoding import Encoder
 from lobbylens.llm.storage import saved
 from lobbylens.sources.workspace import Workspace
 
@@ -105,13 +105,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, space: Workspace, end_id:
     by one task.  A task that is repeated replaces its file with the same one.
     ``end_id`` closes every document; a null or empty text has that id alone.  Rows
     without a doc_id are left out; rows that repeat a doc_id follow each other.
-    ``tokenizer`` is a file path that every executor can read.  Set ``by_word`` for one that
-    drops white space and never joins what it parts: each distinct word is then encoded once.
+    ``tokenizer`` is a file path that every executor can read.  ``by_word`` encodes
+    each distinct word once (see :class:`Encoder` for the tokenizers that allow it).
     """
     folder = space.table("tokens")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = Encoder.of(tokenizer, without_spaces if by_word else None), np.array([end_id], "<u4").tobytes()
+        encode, end = Encoder.of(tokenizer, by_word), np.array([end_id], "<u4").tobytes()
         context, out, documents, tokens = TaskContext.get(), None, 0, 0
         shard = context.partitionId()
         path = f"{folder}/{shard:06d}.zst"

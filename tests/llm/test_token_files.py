@@ -34,17 +34,17 @@ def test_round_trip(docs, rows, space, name, by_word):
 
 def test_word_cache_agrees_on_odd_text(monkeypatch):
     texts = ["Don't  STOP now\tI’m <|endoftext|> x<|endoftext|>y", "é ́e ΣΣ a\x1cb", "12,5 km!!\r\n\n...", ""]
-    for name, parts in (("word_bpe_49k.json", encoding.without_spaces), ("byte_bpe_50k.json", encoding.with_spaces)):
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         whole = encoding.Encoder(queries.tokenizer_path(name))(texts)
         for words, longest in ((3, 48), (1000, 48), (1000, 2)):
             monkeypatch.setattr(encoding, "KEPT_WORDS", words)
             monkeypatch.setattr(encoding, "LONGEST_KEPT", longest)
-            by_word = encoding.Encoder(queries.tokenizer_path(name), parts)
+            by_word = encoding.Encoder(queries.tokenizer_path(name), by_word=True)
             assert by_word(texts) == whole == by_word(texts)
 
 
 def test_text_without_blanks_is_not_kept():
-    encode = encoding.Encoder(queries.tokenizer_path(), encoding.without_spaces)
+    encode = encoding.Encoder(queries.tokenizer_path(), by_word=True)
     encode(["word " + "longline" * 50_000 + str(i) for i in range(3)])
     assert set(encode._words) == {"word"}
 
