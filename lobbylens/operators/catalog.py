@@ -71,8 +71,3 @@ class NameLookup:
     def listed(self, kind: str) -> DataFrame:
         """Ids of one kind that the catalog lists."""
         return self.of_kind(kind).select("id")
-
-
-def name_or_id(name: Column, asset_id: Column) -> Column:
-    """Catalog name, or the id when the catalog does not list it."""
-    return F.coalesce(name, asset_id)

@@ -117,9 +117,8 @@ def champion_item_stats(equipped: DataFrame) -> DataFrame:
 
 
 def item_stats(equipped: DataFrame) -> DataFrame:
-    """Metrics per item, with the item type of its id."""
-    sums = placement_sums(equipped, ["item"], extra={"item_type": F.min("item_type")})
-    return metrics_from_sums(sums, ["item", "item_type"])
+    """Metrics per item and item type; a display name that stands for ids of two types has a row for each."""
+    return placement_metrics(equipped, ["item", "item_type"])
 
 
 def item_type_stats(equipped: DataFrame) -> DataFrame:

@@ -65,12 +65,11 @@ def corrupt_responses(responses: DataFrame) -> DataFrame:
     return malformed_flag(responses).where("malformed").select("match_id", "status", "fetched_at", "body")
 
 
-def accepted_documents(responses: DataFrame, patch: str | None = CURRENT_PATCH, queue_id: int = RANKED_QUEUE_ID,
-                       suffix: str = PATCH_SUFFIX) -> DataFrame:
-    """Accepted responses as landed-document rows.
+def ranked_documents(responses: DataFrame, queue_id: int = RANKED_QUEUE_ID, suffix: str = PATCH_SUFFIX) -> DataFrame:
+    """Successful responses of the ranked queue as landed-document rows, whatever their patch.
 
-    Accepted: status 200, a body that is valid JSON and fits the document
-    schema, a document about the requested id, the ranked queue and the patch.  Columns: match_id, fetched_at,
+    Taken are those with status 200, a body that is valid JSON and fits the document
+    schema, and a document about the requested id.  Columns: match_id, fetched_at,
     patch, metadata, info (game time converted from epoch milliseconds).
     """
     ok = responses.where(F.col("status").isin(list(USE_STATUSES)))
@@ -80,11 +79,13 @@ def accepted_documents(responses: DataFrame, patch: str | None = CURRENT_PATCH,
     docs = parsed.select(
         "match_id", "fetched_at", F.col("doc.metadata").alias("metadata"), doc_info.alias("info")
     ).withColumn("patch", patch_of(F.col("info.game_version"), suffix))
-    return docs.where(
-        (F.col("metadata.match_id") == F.col("match_id"))
-        & (F.col("info.queue_id") == F.lit(queue_id))
-        & (F.col("patch") == F.lit(patch))
-    )
+    return docs.where((F.col("metadata.match_id") == F.col("match_id")) & (F.col("info.queue_id") == F.lit(queue_id)))
+
+
+def accepted_documents(responses: DataFrame, patch: str = CURRENT_PATCH, queue_id: int = RANKED_QUEUE_ID,
+                       suffix: str = PATCH_SUFFIX) -> DataFrame:
+    """The :func:`ranked_documents` of one patch."""
+    return ranked_documents(responses, queue_id, suffix).where(F.col("patch") == F.lit(patch))
 
 
 def earliest_per_match(docs: DataFrame, time_col: str = "fetched_at") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.operators import assets, catalog, versions
 from lobbylens.plans.common import name_lookup, ranked_docs
-from lobbylens.plans.sql_fragments import NAMES_CTE, PARTS_CTE, RANKED_CTE, with_ctes
+from lobbylens.plans.sql_fragments import NAMES_CTE, PARTS_CTE, RANKED_CTE, item_type_expr, with_ctes
 from lobbylens.rules import CURRENT_PATCH
 from lobbylens.sources.tables import read_table
 
@@ -60,17 +60,7 @@ SELECT kind, catalog_version, e.id AS id, e.name AS name FROM ({_ENTRIES})
 """
 
 CLASSIFY_ITEMS_SQL = f"""
-SELECT e.id AS id, e.name AS name, CASE
-    WHEN e.name IN ('Aegis of the Legion', 'Zephyr', 'Zeke''s Herald', 'Locket of the Iron Solari',
-                    'Shroud of Stillness', 'Obsidian cleaver', 'Chalice of Power', 'Bashee''s Veil',
-                    'Virtue of the Martyr', 'Randuin''s Omen', 'Zz''Rot Portal', 'Needlessly Big Gem')
-      THEN 'Support Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT_Item' THEN 'Normal Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT5_Item' THEN 'Radiant Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT7_Item' THEN 'Shimmerscale Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') IN ('TFT4_Item', 'TFT9_Item') THEN 'Ornn Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT10_Item' THEN 'Emblem'
-    ELSE 'Other' END AS item_type
+SELECT e.id AS id, e.name AS name, {item_type_expr('e.id', 'e.name')} AS item_type
 FROM ({_ENTRIES}) WHERE kind = 'item' AND catalog_version = '{CURRENT_PATCH}'
 """
 

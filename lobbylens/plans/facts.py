@@ -10,7 +10,7 @@ from lobbylens.operators import boards, catalog, facts, reports
 from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.matches import first_landings, one_doc_per_match, ranked_matches, ranked_patch_filter
 from lobbylens.plans import reports as report_plans
-from lobbylens.plans.sql_fragments import PARTS_CTE, PATCH_EXPR, RANKED_CTE, with_ctes
+from lobbylens.plans.sql_fragments import PARTS_CTE, PATCH_EXPR, RANKED_CTE, item_type_expr, with_ctes
 from lobbylens.rules import ASSET_KINDS, CURRENT_PATCH
 from lobbylens.sources import lake
 from lobbylens.sources.tables import read_table
@@ -162,17 +162,7 @@ PUBLISH_REPORTS_SQL = " UNION ALL ".join(
 
 REFRESH_CATALOG_LOOKUPS_SQL = f"""
 SELECT kind, e.id AS id, e.name AS name,
-       CASE WHEN kind = 'item' THEN (CASE
-    WHEN e.name IN ('Aegis of the Legion', 'Zephyr', 'Zeke''s Herald', 'Locket of the Iron Solari',
-                    'Shroud of Stillness', 'Obsidian cleaver', 'Chalice of Power', 'Bashee''s Veil',
-                    'Virtue of the Martyr', 'Randuin''s Omen', 'Zz''Rot Portal', 'Needlessly Big Gem')
-      THEN 'Support Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT_Item' THEN 'Normal Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT5_Item' THEN 'Radiant Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT7_Item' THEN 'Shimmerscale Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') IN ('TFT4_Item', 'TFT9_Item') THEN 'Ornn Item'
-    WHEN array_to_string(string_split(e.id, '_')[1:2], '_') = 'TFT10_Item' THEN 'Emblem'
-    ELSE 'Other' END) END AS item_type
+       CASE WHEN kind = 'item' THEN {item_type_expr('e.id', 'e.name')} END AS item_type
 FROM (SELECT kind, unnest(map_values(data)) AS e FROM asset_catalog WHERE catalog_version = '{CURRENT_PATCH}')
 """
 

@@ -7,6 +7,7 @@ document has expired.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,14 @@ def build_reports(tables: dict[str, DataFrame], names: NameLookup) -> dict[str,
     return {name: reports.order_report(name, rows) for name, rows in built.items()}
 
 
+def unknown_games(releases: Releases, docs: DataFrame) -> DataFrame:
+    """One document, with ``game_id``, of every game that the facts lack."""
+    known = releases.facts("games", releases.latest()).select(F.col("match_id").alias("_known"))
+    return one_doc_per_match(docs).join(known, F.col(GAME_ID).eqNullSafe(F.col("_known")), "left_anti")
+
+
 def add_games(releases: Releases, docs: DataFrame, patch: str | None, names: NameLookup, run_date: dt.date | None = None,
-              ended: Column | None = None) -> Release:
+              ended: Column | None = None, more: Mapping[str, DataFrame] | None = None) -> Release:
     """Add the games of ``docs`` that the facts lack, and publish the reports of ``patch`` over all its games.
 
     ``docs`` are landed documents of ranked games with their ``patch``.  When the patch differs from that of
@@ -77,7 +84,7 @@ def add_games(releases: Releases, docs: DataFrame, patch: str | None, names: Nam
     if run_date is not None:
         covered &= F.col("ingest_date") <= F.lit(run_date)
     return releases.publish(
-        fact_rows(new.checkpoint()), lambda tables: build_reports({k: v.where(covered) for k, v in tables.items()}, names),
+        {**fact_rows(new.checkpoint()), **(more or {})}, lambda tables: build_reports({k: v.where(covered) for k, v in tables.items()}, names),
         patch, run_date, ended if last and last.patch != patch else None)
 
 

@@ -11,7 +11,7 @@ from lobbylens.plans.boards import game_day_loadouts
 from lobbylens.plans.common import name_lookup, ranked_copies, ranked_docs
 from lobbylens.plans.sql_fragments import (
     AUGMENTS_CTE, COSTS_CTE, EQUIPPED_CTE, LOADOUTS_CTE, NAMES_CTE, PARTS_CTE, RANKED_CTE, TRAITS_CTE,
-    UNIT_ITEMS_CTE, half_up, metrics, with_ctes,
+    UNIT_ITEMS_CTE, half_up, item_type_expr, metrics, with_ctes,
 )
 from lobbylens.rules import CURRENT_PATCH
 
@@ -212,24 +212,14 @@ CHAMPION_ITEM_STATS_SQL = _base(UNIT_ITEMS_CTE, EQUIPPED_CTE) + f"""
 SELECT champ_name AS champion, item, {metrics()} FROM equipped GROUP BY champ_name, item
 """
 
-_TYPED = """
+_TYPED = f"""
 typed AS (
-  SELECT *, CASE
-    WHEN item IN ('Aegis of the Legion', 'Zephyr', 'Zeke''s Herald', 'Locket of the Iron Solari',
-                  'Shroud of Stillness', 'Obsidian cleaver', 'Chalice of Power', 'Bashee''s Veil',
-                  'Virtue of the Martyr', 'Randuin''s Omen', 'Zz''Rot Portal', 'Needlessly Big Gem')
-      THEN 'Support Item'
-    WHEN array_to_string(string_split(item_id, '_')[1:2], '_') = 'TFT_Item' THEN 'Normal Item'
-    WHEN array_to_string(string_split(item_id, '_')[1:2], '_') = 'TFT5_Item' THEN 'Radiant Item'
-    WHEN array_to_string(string_split(item_id, '_')[1:2], '_') = 'TFT7_Item' THEN 'Shimmerscale Item'
-    WHEN array_to_string(string_split(item_id, '_')[1:2], '_') IN ('TFT4_Item', 'TFT9_Item') THEN 'Ornn Item'
-    WHEN array_to_string(string_split(item_id, '_')[1:2], '_') = 'TFT10_Item' THEN 'Emblem'
-    ELSE 'Other' END AS item_type
+  SELECT *, {item_type_expr('item_id', 'item')} AS item_type
   FROM equipped
 )"""
 
 ITEM_STATS_SQL = _base(UNIT_ITEMS_CTE, EQUIPPED_CTE, _TYPED) + f"""
-SELECT item, min(item_type) AS item_type, {metrics()} FROM typed GROUP BY item
+SELECT item, item_type, {metrics()} FROM typed GROUP BY item, item_type
 """
 
 ITEM_TYPE_STATS_SQL = _base(UNIT_ITEMS_CTE, EQUIPPED_CTE, _TYPED) + f"""

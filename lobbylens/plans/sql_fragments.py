@@ -46,6 +46,19 @@ CHAMPION_NAME_EXPR = (
     "ELSE coalesce({name}, {cid}) END"
 )
 
+def item_type_expr(item_id: str, name: str) -> str:
+    """Type of an item: support items by name, then by the first two parts of the id."""
+    return f"""CASE
+    WHEN {name} IN ('Aegis of the Legion', 'Zephyr', 'Zeke''s Herald', 'Locket of the Iron Solari',
+                    'Shroud of Stillness', 'Obsidian cleaver', 'Chalice of Power', 'Bashee''s Veil',
+                    'Virtue of the Martyr', 'Randuin''s Omen', 'Zz''Rot Portal', 'Needlessly Big Gem')
+      THEN 'Support Item'
+    ELSE CASE array_to_string(string_split({item_id}, '_')[1:2], '_')
+      WHEN 'TFT_Item' THEN 'Normal Item' WHEN 'TFT5_Item' THEN 'Radiant Item' WHEN 'TFT7_Item' THEN 'Shimmerscale Item'
+      WHEN 'TFT4_Item' THEN 'Ornn Item' WHEN 'TFT9_Item' THEN 'Ornn Item' WHEN 'TFT10_Item' THEN 'Emblem' ELSE 'Other' END
+    END"""
+
+
 # Units with report names, then one row per item copy (or one NULL row), with item names.
 UNIT_ITEMS_CTE = """
 units AS (

@@ -5,10 +5,10 @@ slot that readers don't use, and last a row that names the release.  Readers fol
 row, so they see all of a release or none of it.  A load that stops before it leaves the last
 release as it was, and its repeat writes the same part again.
 
-After MERGE_AFTER releases, and whenever rows are to be forgotten, a load writes all rows that
-still count into its part, and the parts before it are no longer read.  Parts and slots
-are used again in turn, so the count of files stays bounded and nothing is deleted.  One
-load runs at a time.
+Parts are merged like the digits of a binary number that counts up: a new part takes in the
+parts below the first one that is free.  So facts lie in few parts, a row is written anew about as often as
+the count of loads doubles, and parts are used again instead of deleted.  When rows are to be
+forgotten, all that still count are written into one free part.  One load runs at a time.
 """
 
 from __future__ import annotations
@@ -21,24 +21,27 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lobbylens.sources.workspace import path_exists
 
-MERGE_AFTER = 16
-PARTS = MERGE_AFTER + 1  # the part being written is never one that is read
 SLOTS = 2
+WHOLE_PART = 8  # the lowest part that takes all rows when some are forgotten; parts below hold up to 255 later loads
 
 
 class Release(NamedTuple):
-    """One published state: its facts are the parts of releases ``first`` to ``number``."""
+    """One published state; bit i of ``parts`` tells whether part i of the fact tables belongs to it."""
 
     number: int
-    first: int
+    parts: int
     patch: str | None
     run_date: dt.date | None
 
+    def part_numbers(self) -> list[int]:
+        return [i for i in range(self.parts.bit_length()) if self.parts >> i & 1]
 
-RELEASE_SCHEMA = "number long, first long, patch string, run_date date"
+
+RELEASE_SCHEMA = "number long, parts long, patch string, run_date date"
 
 
 def together(jobs: Iterable[Callable[[], object]], spark: SparkSession) -> list:
@@ -51,7 +54,7 @@ def together(jobs: Iterable[Callable[[], object]], spark: SparkSession) -> list:
 class Releases:
     """The tables under ``root``; ``schemas`` gives the columns of every fact table."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str | StructType]):
         self.spark, self.root, self.schemas = spark, root.rstrip("/"), schemas
 
     def latest(self) -> Release | None:
@@ -72,8 +75,10 @@ class Releases:
         """Rows of a fact table in ``release``; none without one."""
         if release is None:
             return self.spark.createDataFrame([], self.schemas[name])
-        parts = {f"{self.fact_path(name)}/part={n % PARTS}" for n in range(release.first, release.number + 1)}
-        return self.spark.read.schema(self.schemas[name]).parquet(*sorted(parts))
+        return self._parts(name, release.part_numbers())
+
+    def _parts(self, name: str, parts: list[int]) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(*[f"{self.fact_path(name)}/part={i}" for i in parts])
 
     def report(self, name: str, release: Release | None = None) -> DataFrame:
         """A report table as of ``release``, by default the latest."""
@@ -87,21 +92,22 @@ class Releases:
         ``forget`` is a condition on fact rows; those that meet it are dropped for good.
         """
         last = self.latest()
-        number = last.number + 1 if last else 0
-        merge = last is None or forget is not None or number - last.first >= MERGE_AFTER
-        release = Release(number, number if merge else last.first, patch, run_date)
+        used = last.parts if last else 0
+        part = next(i for i in range(WHOLE_PART if forget is not None else 0, 64) if not used >> i & 1)
+        merged = [i for i in (last.part_numbers() if last else []) if i < part or forget is not None]
+        release = Release(last.number + 1 if last else 0, used & ~sum(1 << i for i in merged) | 1 << part, patch, run_date)
 
         def write(name: str) -> None:
             rows = new[name]
-            if merge and last:
-                old = self.facts(name, last)
+            if merged:
+                old = self._parts(name, merged)
                 rows = rows.unionByName(old if forget is None else old.where(~F.coalesce(forget, F.lit(False))))
-            rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.fact_path(name)}/part={number % PARTS}")
+            rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.fact_path(name)}/part={part}")
 
         together([lambda name=name: write(name) for name in self.schemas], self.spark)
         built = reports({name: self.facts(name, release) for name in self.schemas})
         together([lambda name=name, rows=rows: rows.write.mode("overwrite").parquet(
-            f"{self.report_path(name)}/slot={number % SLOTS}") for name, rows in built.items()], self.spark)
+            f"{self.report_path(name)}/slot={release.number % SLOTS}") for name, rows in built.items()], self.spark)
         self._announce(release)
         return release
 

@@ -170,3 +170,10 @@ def test_item_report(spark, tables):
     row = got["Bow"]
     # Four copies, placed 1, 2, 6 and 6.
     assert (row["times_played"], row["avg_placement"], row["top_4_pct"], row["top_1_pct"]) == (4, 3.75, 50.0, 25.0)
+
+
+def test_one_item_name_for_ids_of_two_types(spark, tables):
+    held = [participant(2, [], [], [unit("Set31_Hero", 1, 0, ["TFT_Item_Bow", "TFT5_Item_Bow", "TFT5_Item_Bow2", "TFT5_Item_Odd"])])]
+    names = [catalog("item", "31.10.1", {"a": ("TFT_Item_Bow", "Bow"), "b": ("TFT5_Item_Bow", "Bow"), "c": ("TFT5_Item_Bow2", "Bow")})]
+    got = reports.item_stats(spark, tables(match_docs=[doc("NA1_1", held)], asset_catalog=names)).select("item", "item_type", "times_played")
+    assert rows(got) == [("Bow", "Normal Item", 1), ("Bow", "Radiant Item", 2), ("TFT5_Item_Odd", "Radiant Item", 1)]

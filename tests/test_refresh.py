@@ -14,7 +14,7 @@ from lobbylens.operators.catalog import NameLookup
 from lobbylens.plans import facts, refresh, reports
 from lobbylens.rules import CURRENT_PATCH
 from lobbylens.schemas import TABLES
-from lobbylens.sources import lake, releases
+from lobbylens.sources import lake
 from lobbylens.sources.releases import Releases
 from lobbylens.sources.tables import read_table
 from tests.builders import body_of, catalog, doc, response, write_tables
@@ -113,15 +113,15 @@ def test_a_stop_between_writes_leaves_the_last_release(spark, small, tmp_path, m
     assert seen() == after
 
 
-def test_parts_are_merged_and_used_again(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(releases, "MERGE_AFTER", 3)
-    monkeypatch.setattr(releases, "PARTS", 4)
-    store = Releases(spark, str(tmp_path), {"t": "x long"})
-    for i in range(11):
+def test_parts_are_merged_and_used_again(spark, tmp_path):
+    store, first = Releases(spark, str(tmp_path), {"t": "x long"}), 0
+    for i in range(20):
+        forget = {9: 5, 14: 12}.get(i)
+        first = forget or first
         release = store.publish({"t": spark.createDataFrame([(i,)], "x long")}, lambda t: {"r": t["t"].groupBy().sum("x")}, "p",
-                                forget=F.col("x") < 5 if i == 8 else None)
-        kept = list(range(5 if i >= 8 else 0, i + 1))
+                                forget=F.col("x") < forget if forget else None)
+        kept = list(range(first, i + 1))
         assert sorted(r[0] for r in store.facts("t", release).collect()) == kept
-        assert store.report("r").first()[0] == sum(kept)
-        assert release.number - release.first <= 3
-    assert len(os.listdir(tmp_path / "facts" / "t")) == 4
+        assert store.report("r").first()[0] == sum(kept) and store.latest() == release
+        assert len(release.part_numbers()) <= 4
+    assert len(os.listdir(tmp_path / "facts" / "t")) <= 6
