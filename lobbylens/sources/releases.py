@@ -112,5 +112,6 @@ class Releases:
         return release
 
     def _announce(self, release: Release) -> None:
-        row = self.spark.createDataFrame([release], RELEASE_SCHEMA)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/releases/slot={release.number % SLOTS}")
+        values = [F.lit(value).cast(kind) for value, kind in zip(release, ("long", "long", "string", "date"))]
+        row = self.spark.range(0, 1, 1, 1).select(*[value.alias(name) for value, name in zip(values, Release._fields)])
+        row.write.mode("overwrite").parquet(f"{self.root}/releases/slot={release.number % SLOTS}")
