@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ ORDERS = (2, 3, 4)
 BUCKETS = 1 << 14
 UNKNOWN = "und"
 BATCH = 128
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(text: str | None) -> np.ndarray:
@@ -62,7 +60,7 @@ class LanguageModel:
             part = texts[start:start + BATCH]
             scores = feature_rows([presence(x) for x in part]) @ self.weights
             for text, row in zip(part, scores):
-                known = text is not None and len(row) and LETTER.search(text)
+                known = text is not None and len(row) and any(map(str.isalpha, text))
                 best = int(row.argmax()) if known else -1
                 out.append((self.languages[best], float(np.clip((row[best] + 1) / 2, 0, 1))) if known else (UNKNOWN, 0.0))
         return out
@@ -89,15 +87,17 @@ def fit(found: list[np.ndarray], labels: list[str], landmarks: int = 400, ridge:
     return LanguageModel((marks.T @ (whiten @ solved)).astype(np.float32), languages)
 
 
-def train(docs: DataFrame, may_learn: Column, per_language: int = 500) -> LanguageModel:
+def train(docs: DataFrame, may_learn: Column, per_language: int = 500, most_languages: int = 200) -> LanguageModel:
     """Fit on at most ``per_language`` labelled documents of each language, drawn by a hash of doc_id.
 
+    The model knows the ``most_languages`` languages with the most documents, ties by name, so
+    a column full of odd values can't make it, or the sample, large.
     Only rows where ``may_learn`` holds and ``lang`` and ``text`` are not null are
     read.  The draw sees ids and languages alone; the texts drawn are then reduced
     to their n-gram buckets in tasks, and those reach the driver.
     """
     labelled = docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(most_languages)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52))
     # Of a large language, only about four times the rows wanted are sorted.
     likely = (join_dimension(labelled.select("doc_id", "lang", place.alias("place")), sizes, "lang", "inner")

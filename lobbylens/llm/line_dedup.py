@@ -42,7 +42,8 @@ def drop_shared_lines(docs: DataFrame, space: Workspace, min_documents: int = 5,
               .where(F.col("documents") >= min_documents))
     dropped = (keyed.join(saved(shared, space, "shared-lines"), "hash").where("doc_id != keeper")
                .groupBy("doc_id").agg(F.collect_set("position").alias("dropped")))
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("dropped", i))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")  # by hash, in linear time
+    kept = F.transform(stay, lambda i: F.get("lines", i))
     return (docs.join(dropped, "doc_id", "left")
             .select("doc_id", F.size("lines").cast("long").alias("n_lines"),
                     F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),

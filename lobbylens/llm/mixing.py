@@ -85,7 +85,7 @@ def sampling_rates(cells: pd.DataFrame, tokens: str, targets: Mapping[str, pd.Se
 
 def mix_to_targets(docs: DataFrame, powers: Mapping[str, float], tokens: Column | None = None, seed: int = 7,
                    targets: Mapping[str, Mapping[str, float]] | None = None, share: float | None = None) -> DataFrame:
-    """The sampled rows of ``docs`` with ``n_tokens``, ``topic`` and ``probability`` added.
+    """The sampled rows of ``docs``, as they are, with ``mix``: a struct of n_tokens, topic and probability.
 
     The target shares of ``source``, ``lang`` and ``topic`` are those given in
     ``targets``, or else the corpus's own shares raised to ``powers``.  Tokens are
@@ -97,13 +97,14 @@ def mix_to_targets(docs: DataFrame, powers: Mapping[str, float], tokens: Column
 
     Only the sums by cell reach the driver, MAX_CELLS at most; more raise an error.
     A null source or language is a value of its own.  Null and empty texts have no
-    tokens, change no share, and stay.  ``docs`` may have a column topic already;
-    other columns pass through.
+    tokens, change no share, and stay.  A column ``topic`` of ``docs`` takes the place of the
+    one told from the text.  If ``docs`` has a column ``mix``, that one stays and none is added.
     """
-    if "topic" not in docs.columns:
-        docs = docs.withColumn("topic", topic(F.coalesce("text", F.lit(""))))
+    columns = docs.columns
+    told = F.col("topic") if "topic" in columns else topic(F.coalesce("text", F.lit("")))
     size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), ""))
-    docs = docs.drop("probability").withColumn("n_tokens", (size if tokens is None else tokens).cast("long"))
+    docs = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", told.alias("topic"),
+                       (size if tokens is None else tokens).cast("long").alias("n_tokens"))
     by = ["source", "lang", "topic"]
     cells = docs.groupBy(by).agg(F.sum("n_tokens").alias("tokens")).limit(MAX_CELLS + 1).toPandas()
     if len(cells) > MAX_CELLS:
@@ -123,5 +124,5 @@ def mix_to_targets(docs: DataFrame, powers: Mapping[str, float], tokens: Column
     same = [docs[k].eqNullSafe(table[f"_{k}"]) for k in by]
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     stays = (F.col("n_tokens") == 0) | (drawn < F.col("probability"))
-    return (docs.join(F.broadcast(table), same[0] & same[1] & same[2]).where(stays)
-            .drop("_source", "_lang", "_topic"))
+    mix = [] if "mix" in columns else [F.struct("n_tokens", "topic", "probability").alias("mix")]
+    return docs.join(F.broadcast(table), same[0] & same[1] & same[2]).where(stays).select("row.*", *mix)

@@ -75,7 +75,7 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents sampled so that large sources weigh less, with their probability of staying."""
     return (mixing.mix_to_targets(read_table(spark, tables_dir, "documents"), MIX_POWERS, share=MIX_SHARE)
-            .select("doc_id", "source", "lang", "topic", "n_tokens", "probability"))
+            .select("doc_id", "source", "lang", "mix.*"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lobbylens.llm import decontamination, mixing
 
@@ -54,18 +55,23 @@ def test_raking_meets_every_marginal():
 def test_sample_follows_the_targets(spark):
     """Made-up documents, nine in ten from one source."""
     rng = random.Random(6)
-    rows = [(i, "word " * rng.randint(5, 20), rng.choice(["en", None]), "big" if i % 10 else "small", 0) for i in range(20_000)]
-    docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("n_chars", "probability")
-    got = mixing.mix_to_targets(docs, {}, targets={"source": {"big": 0.5, "small": 0.5}, "lang": {"en": 0.3, None: 0.7}}).toPandas()
+    rows = [(i, "word " * rng.randint(5, 20), rng.choice(["en", None]), "big" if i % 10 else "small", i * 7) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("n_chars", "probability").withColumn("n_tokens", F.lit("own"))
+    got = mixing.mix_to_targets(docs, {}, targets={"source": {"big": 0.5, "small": 0.5}, "lang": {"en": 0.3, None: 0.7}})
+    assert got.columns == [*docs.columns, "mix"]
+    assert got.where("probability != doc_id * 7 OR n_tokens != 'own'").count() == 0
+    got = got.select("source", "lang", "mix.n_tokens").toPandas()
     share = lambda by: got.groupby(by, dropna=False)["n_tokens"].sum() / got["n_tokens"].sum()
     assert abs(share("source")["small"] - 0.5) < 0.04 and abs(share("lang")["en"] - 0.3) < 0.04
-    assert set(docs.columns) <= set(got.columns)
+    named = docs.limit(50).withColumn("mix", F.lit(3)).withColumn("topic", F.lit("given"))
+    kept = mixing.mix_to_targets(named, {})
+    assert kept.columns == named.columns and kept.where("mix != 3 OR topic != 'given'").count() == 0 < kept.count()
 
 
 def test_a_rare_source_stays_whole_and_takes_nothing_from_the_others(spark):
     """Made-up documents: two large sources, and one document of a third."""
     rows = [(i, "word " * 10, "en", "big" if i % 4 else "small", 0) for i in range(8_000)] + [(9_000, "word " * 10, "en", "rare", 0)]
-    got = mixing.mix_to_targets(spark.createDataFrame(rows, SCHEMA), {"source": 0.7}, share=0.8).toPandas()
+    got = mixing.mix_to_targets(spark.createDataFrame(rows, SCHEMA), {"source": 0.7}, share=0.8).select("source", "mix.*").toPandas()
     assert abs(len(got) / len(rows) - 0.8) < 0.02
     rates = got.groupby("source")["probability"].first()
     assert rates["rare"] == 1 and rates["big"] < rates["small"] <= 1

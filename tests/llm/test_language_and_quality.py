@@ -22,12 +22,19 @@ def test_held_out_accuracy(spark, folder):
 
 def test_texts_without_letters_and_without_labels(spark, docs, none):
     model = language_id.fit([language_id.presence(x) for x in ("the old stone house", "das alte Haus aus Stein")], ["en", "de"])
-    assert [x[0] for x in model.predict([None, "", "12 + 3 !", "the stone house", "das Haus"])] == ["und"] * 3 + ["en", "de"]
+    assert [x[0] for x in model.predict([None, "", "12 + 3 !", "\u00bd \u00b2 \u2167", "the stone house", "das Haus"])] == ["und"] * 4 + ["en", "de"]
     model = language_id.train(none, F.lit(True))
     assert {r[1] for r in language_id.identify(docs, model).collect()} == {"und"}
     assert language_id.identify(none, model).collect() == []
 
 
+def test_only_the_commonest_languages_are_learnt(spark):
+    """Made-up rows: a lang column with a value of its own in nearly every row."""
+    rows = [(i, f"text number {i} about stone", "en" if i % 3 == 0 else "de" if i % 3 == 1 else f"odd {i}") for i in range(900)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), most_languages=3)
+    assert model.languages == ["de", "en", "odd 101"]
+
+
 def test_weights_tell_good_documents(spark, folder, space):
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     learned = labels.where("quality = 1 AND toxic = 0 AND doc_id % 2 = 0")

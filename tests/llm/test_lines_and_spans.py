@@ -1,5 +1,8 @@
+import time
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from lobbylens.llm import line_dedup, sentence_spans
 from lobbylens.sources.workspace import Workspace
 
@@ -25,6 +28,18 @@ def test_shared_lines_equal_brute_force(docs, rows, space):
     assert sum(x[1] for x in want.values()) > 5
 
 
+def test_very_long_texts_of_shared_lines(spark, space):
+    """Five made-up logs that share 200,000 lines; each has one line of its own among them."""
+    lines = F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda i: F.concat(i, F.lit(" a line that all of the five logs have in common")))
+    own = F.concat(F.lit("own "), "id")
+    text = F.array_join(F.array_insert(lines, 1000, own), "\n")
+    logs = spark.range(5).select(F.col("id").alias("doc_id"), text.alias("text"))
+    started = time.monotonic()
+    got = line_dedup.drop_shared_lines(logs, space).select("doc_id", "n_lines", "n_dropped", F.left("kept", F.lit(9))).collect()
+    assert time.monotonic() - started < 60
+    assert sorted(map(tuple, got)) == [*[(i, 200_001, 200_000, f"own {i}") for i in range(4)], (4, 200_001, 0, "1 a line ")]
+
+
 def test_shared_lines_without_rows(none, space):
     assert line_dedup.drop_shared_lines(none, space).collect() == []
 
