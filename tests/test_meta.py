@@ -59,6 +59,41 @@ def test_patch_shift(spark, tmp_path):
     }
 
 
+def test_builds_belong_to_one_unit(spark, tmp_path):
+    """Two copies of a champion on a board aren't pooled; ids that share a name give one build."""
+    game = [participant(2, units=[unit("A", items=["S", "B"]), unit("A", items=["B2", "S", None]), unit("A", items=["S", "S"]), unit("A", items=["Bag"])]),
+            participant(7, units=[unit("A", items=["S", "B", "Bag"]), unit("A", items=None)])]
+    names = catalog("item", CURRENT_PATCH, {k: (k, n) for k, n in {"S": "Sword", "B": "Bow", "B2": "Bow", "Bag": "Empty Bag"}.items()})
+    folder = write_tables(spark, str(tmp_path), asset_catalog=[names], match_docs=[doc("M1", game)])
+    assert {tuple(r) for r in meta.champion_item_builds(spark, folder).collect()} == {
+        ("A", "Bow + Sword", 2, 3.67, 66.67, 0.0, 3), ("A", "Sword + Sword", 2, 2.0, 100.0, 0.0, 1)}
+
+
+def test_cores_are_the_largest_common_groups(spark, tables):
+    got = {r[0]: tuple(r[1:]) for r in meta.composition_cores(spark, tables, percent=30).collect()}
+    assert got == {"A + B": (2, 4, 44.44, 3.67, 50.0, 25.0), "A + C": (2, 3, 33.33, 5.33, 33.33, 0.0),
+                   "B + C": (2, 3, 33.33, 4.67, 66.67, 0.0)}
+    assert meta.composition_cores(spark, tables, percent=10).count() == 1
+    every = {r[0]: r[2] for r in meta.composition_cores(spark, tables, percent=60).collect()}
+    assert every == {"A": 6}
+
+
+def test_top_players_are_told_by_the_last_snapshot(spark, tmp_path):
+    """P1 leaves the ladder on the 20th and P2 joins it; the game of the 25th has no top player."""
+    at = lambda day: dt.datetime(2026, 5, day, 23, 30, tzinfo=UTC)
+    game = lambda *champions: [participant(i + 1, units=[unit(c)]) for i, c in enumerate(champions)]
+    entry = lambda name: {"summonerId": name, "leaguePoints": 1, "wins": 1, "losses": 1}
+    snap = lambda day, *names, tier="challenger": {"region": "NA1", "tier": tier, "fetched_on": dt.date(2026, 5, day), "entries": [entry(n) for n in names]}
+    account = lambda i: {"region": "NA1", "summoner_id": f"S{i}", "puuid": f"P{i}", "account_name": "n", "fetched_at": at(1)}
+    folder = write_tables(
+        spark, str(tmp_path), summoner_accounts=[account(1), account(1), account(2)],
+        ladder_snapshots=[snap(18, "S1", "S1"), snap(20, "S2"), snap(24, "S9"), snap(25, "S1", tier="diamond")],
+        match_docs=[doc("M1", game("A", "B"), game_datetime=at(19)), doc("M2", game("A", "B"), game_datetime=at(20)),
+                    doc("M3", game("A", "C"), game_datetime=at(25)), doc("M4", game("A", "C"), game_datetime=at(10))])
+    assert {tuple(r)[1:] for r in meta.top_player_edge(spark, folder).collect()} == {
+        ("A", "A", 1, 1, 50.0, 50.0, 1.0, 1.0), ("B", "B", 1, 1, 50.0, 50.0, 2.0, 2.0)}
+
+
 def test_every_listed_game_is_traced(spark, tmp_path):
     at = dt.datetime(2026, 5, 20, 23, 30, tzinfo=UTC)
     wanted = {"landed": "reported", "filed": "reported", "fetched": "reported", "old": "other patch", "normal": "other queue",
@@ -78,5 +113,6 @@ def test_every_listed_game_is_traced(spark, tmp_path):
 def test_without_games(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path))
     for job in (meta.champion_pair_synergy, meta.champion_placement_impact, meta.patch_meta_shift,
+                meta.champion_item_builds, meta.composition_cores, meta.top_player_edge,
                 reports.champion_star_upgrade_rate, fetch.trace_listed_matches):
         assert job(spark, folder).collect() == []
