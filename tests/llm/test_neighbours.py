@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from lobbylens.llm import neighbours
@@ -32,6 +33,22 @@ def test_recall_ties_and_unusable_vectors(spark, space, monkeypatch):
     assert hits / (20 * len(asked)) >= 0.9
 
 
+def test_recall_beyond_the_sample(spark, space):
+    """Twice as many vectors as the index is fitted on, in loose clusters, with the default settings."""
+    rng = np.random.default_rng(4)
+    count = 2 * neighbours.SAMPLE
+    vectors = rng.standard_normal((40, 32))[rng.integers(40, size=count)] + rng.standard_normal((count, 32))
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(count), "embedding": vectors.tolist()}))
+    got = neighbours.nearest_neighbours(frame, F.col("vec_id") % 100 == 0, space).toPandas()
+    asked = np.arange(0, count, 100)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    found = got.groupby("query_id")["vec_id"].apply(set)
+    assert set(got.groupby("query_id").size()) == {20} and len(found) == len(asked)
+    assert np.mean([len(found[q] & set(row)) for q, row in zip(asked, best.tolist())]) / 20 >= 0.9
+
+
 def test_every_query_gets_all_its_neighbours_from_a_small_table(spark, space):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((2000, 32)).astype(np.float32)
