@@ -3,10 +3,7 @@
 Every query keeps its progress in a checkpoint folder, so stopping and
 restarting it resumes after the last committed micro-batch.  The ingest and
 report streams admit each game once: within a micro-batch copies are cut
-before the shuffle, and ids admitted by earlier batches are anti-joined away
-(the lake's ids for the ingest, an epoch-partitioned id table for the
-reports).  Each batch writes only its own epoch partition or new games, so a
-replayed batch adds nothing.  The history stream is a stateful aggregation
-(earliest play time per player and match), which Spark combines map-side
-before its state store.
+before the shuffle, and games admitted by earlier batches are anti-joined away.  A replayed
+batch adds nothing.  What batches write is merged as it adds up (see
+:mod:`lobbylens.sources.releases`).
 """

@@ -1,12 +1,12 @@
 """Exactly-once bookkeeping for ``foreachBatch`` streams.
 
-Each micro-batch writes its results into its own ``epoch`` partition with
-dynamic overwrite, so a batch replayed after a failure replaces its earlier
-attempt.  Games are counted once by recording the ids each batch admitted and
-anti-joining later batches against the ids of earlier epochs.  Within a batch,
+Games are counted once by keeping the ids of those admitted, in the same release as
+what was counted of them (see :mod:`lobbylens.sources.releases`), and anti-joining later batches
+against them; so a batch replayed after a failure adds nothing.  Within a batch,
 copies of a game are cut with ``row_number() = 1``, which Spark applies inside
 each task before the shuffle, so a game with very many copies never lands
-whole in one task.
+whole in one task.  Tables that only collect rows have a partition per batch instead,
+which a replay replaces.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbylens.sources import lake
+from lobbylens.sources.releases import Releases
 
-SEEN_SCHEMA = "game string, epoch bigint"
+SEEN_SCHEMA = "game string"
 
 
 def init_epoch_table(spark: SparkSession, path: str, schema: str) -> None:
@@ -29,17 +30,14 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     lake.overwrite_partitions(df.withColumn("epoch", F.lit(epoch_id).cast("bigint")), path, ("epoch",))
 
 
-def new_games(spark: SparkSession, batch: DataFrame, game: Column, order: list[Column], seen_path: str,
-              epoch_id: int) -> DataFrame:
-    """Rows of ``batch`` for games no earlier batch admitted, one row per game (first by ``order``).
-
-    Also records the admitted ids under this batch's epoch.
-    """
+def new_games(releases: Releases, batch: DataFrame, game: Column, order: list[Column]) -> DataFrame:
+    """Rows of ``batch``, with ``_game``, for games that ``releases`` doesn't hold yet, one row per game (first by ``order``)."""
     keyed = batch.withColumn("_game", game)
     first = keyed.withColumn("_n", F.row_number().over(Window.partitionBy("_game").orderBy(*order)))
-    first = first.where(F.col("_n") == 1).drop("_n")
-    seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
-            .where(F.col("epoch") < F.lit(epoch_id)).select(F.col("game").alias("_game")))
-    fresh = first.join(seen, "_game", "left_anti")
-    write_epoch(fresh.select(F.col("_game").alias("game")), seen_path, epoch_id)
-    return fresh.drop("_game")
+    seen = releases.facts("seen", releases.latest()).select(F.col("game").alias("_game"))
+    return first.where(F.col("_n") == 1).drop("_n").join(seen, "_game", "left_anti")
+
+
+def admit(releases: Releases, games: DataFrame, counted: dict[str, DataFrame]) -> None:
+    """Record the ids of ``games`` together with the tables that were ``counted`` of them."""
+    releases.publish({"seen": games.select(F.col("_game").alias("game")), **counted}, lambda _: {}, None)

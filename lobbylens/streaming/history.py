@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.schemas import MATCH_HISTORY
+from lobbylens.sources.releases import Releases
 from lobbylens.sources.tables import table_path
 from lobbylens.sources.workspace import Workspace
-from lobbylens.streaming.batches import write_epoch
 from lobbylens.streaming.common import file_stream, run_available
 
-CHANGES_SCHEMA = "puuid string, match_id string, played_at timestamp, epoch bigint"
+TABLES = {"changes": "puuid string, match_id string, played_at timestamp"}
 
 
 def start_history_dedup(spark: SparkSession, history_path: str, root: str, checkpoint: str,
@@ -19,21 +19,22 @@ def start_history_dedup(spark: SparkSession, history_path: str, root: str, check
     """Run the dedup stream: each batch adds its earliest play time per (player, match).
 
     No state is kept between batches; :func:`deduplicated_history` takes the
-    earliest over all of them.
+    earliest over all of them, so a replayed batch changes nothing.
     """
-    spark.createDataFrame([], CHANGES_SCHEMA).write.mode("append").partitionBy("epoch").parquet(root)
+    releases = Releases(spark, root, TABLES)
     stream = file_stream(spark, history_path, MATCH_HISTORY, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         earliest = batch.groupBy("puuid", "match_id").agg(F.min("played_at").alias("played_at"))
-        write_epoch(earliest, root, epoch_id)
+        releases.publish({"changes": earliest}, lambda _: {}, None)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def deduplicated_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per (puuid, match_id) with the earliest non-NULL play time (NULL if none)."""
-    changes = spark.read.schema(CHANGES_SCHEMA).parquet(root)
+    releases = Releases(spark, root, TABLES)
+    changes = releases.facts("changes", releases.latest())
     return changes.groupBy("puuid", "match_id").agg(F.min("played_at").alias("played_at"))
 
 

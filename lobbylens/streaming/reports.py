@@ -14,13 +14,17 @@ from lobbylens.plans.lake import accepted_cte
 from lobbylens.plans.sql_fragments import AUGMENTS_CTE, NAMES_CTE, metrics, with_ctes
 from lobbylens.rules import CURRENT_PATCH
 from lobbylens.schemas import MATCH_DOCS, MATCH_RESPONSES
+from lobbylens.sources.releases import Releases
 from lobbylens.sources.tables import read_table, table_path
 from lobbylens.sources.workspace import Workspace
-from lobbylens.streaming.batches import SEEN_SCHEMA, init_epoch_table, new_games, write_epoch
+from lobbylens.streaming.batches import SEEN_SCHEMA, admit, new_games
 from lobbylens.streaming.common import file_stream, run_available
 
 
-AUGMENT_SUMS_SCHEMA = "augment string, _n bigint, _placed bigint, _placement_sum bigint, _top4 bigint, _top1 bigint, epoch bigint"
+AUGMENT_TABLES = {
+    "seen": SEEN_SCHEMA,
+    "sums": "augment string, _n bigint, _placed bigint, _placement_sum bigint, _top4 bigint, _top1 bigint",
+}
 SUM_COLUMNS = ("_n", "_placed", "_placement_sum", "_top4", "_top1")
 
 
@@ -30,11 +34,11 @@ def augment_batch(spark: SparkSession, names: NameLookup, root: str):
     A game is admitted once, from its earliest accepted response; repeats in
     later batches, and replays of this batch, add nothing.
     """
+    releases = Releases(spark, root, AUGMENT_TABLES)
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        games = new_games(spark, batch, F.col("match_id"), [F.col("fetched_at").asc_nulls_last()],
-                          f"{root}/seen", epoch_id)
-        picks = boards.explode_augments(games, names)
-        write_epoch(reports.placement_sums(picks, ["augment"], counted="augment"), f"{root}/sums", epoch_id)
+        games = new_games(releases, batch, F.col("match_id"), [F.col("fetched_at").asc_nulls_last()])
+        admit(releases, games, {"sums": reports.placement_sums(boards.explode_augments(games, names), ["augment"], counted="augment")})
     return write
 
 
@@ -42,8 +46,6 @@ def start_augment_stats(spark: SparkSession, responses_path: str, catalog: DataF
                         checkpoint: str, patch: str = CURRENT_PATCH, max_files_per_trigger: int | None = None) -> None:
     """Run the augment report stream over everything available in ``responses_path``."""
     names = NameLookup(catalog, patch)
-    init_epoch_table(spark, f"{root}/seen", SEEN_SCHEMA)
-    init_epoch_table(spark, f"{root}/sums", AUGMENT_SUMS_SCHEMA)
     stream = file_stream(spark, responses_path, MATCH_RESPONSES, max_files_per_trigger)
     accepted = responses.accepted_documents(stream, patch)
     run_available(accepted.writeStream.foreachBatch(augment_batch(spark, names, root)), checkpoint)
@@ -51,7 +53,8 @@ def start_augment_stats(spark: SparkSession, responses_path: str, catalog: DataF
 
 def augment_stats_of_sums(spark: SparkSession, root: str) -> DataFrame:
     """The augment report from the streamed partial sums."""
-    sums = spark.read.schema(AUGMENT_SUMS_SCHEMA).parquet(f"{root}/sums")
+    releases = Releases(spark, root, AUGMENT_TABLES)
+    sums = releases.facts("sums", releases.latest())
     total = sums.groupBy("augment").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
     return reports.metrics_from_sums(total, ["augment"])
 
@@ -64,25 +67,27 @@ def streaming_augment_stats(spark: SparkSession, tables_dir: str, patch: str = C
     return augment_stats_of_sums(spark, ws.table("state"))
 
 
-CHAMPION_SUMS_SCHEMA = ("champion string, _n bigint, _placed bigint, _placement_sum bigint, _top4 bigint, "
-                        "_top1 bigint, _tier_sum bigint, _tiers bigint, epoch bigint")
-RARITY_SCHEMA = "unit_name string, unit_rarity bigint, epoch bigint"
+CHAMPION_TABLES = {
+    "seen": SEEN_SCHEMA,
+    "sums": "champion string, _n bigint, _placed bigint, _placement_sum bigint, _top4 bigint, _top1 bigint, _tier_sum bigint, _tiers bigint",
+    "rarity": "unit_name string, unit_rarity bigint",
+}
 
 
 def champion_batch(spark: SparkSession, names: NameLookup, root: str):
     """``foreachBatch`` function: per-champion partial sums and rarity pairs of the batch's new games.
 
-    A game is admitted once, from its earliest landing; each batch writes into
-    its own epoch partition, replaced if the batch is replayed, so the totals
-    never count a game or a batch twice.
+    A game is admitted once, from its earliest landing, so the totals never count a
+    game or a batch twice.
     """
+    releases = Releases(spark, root, CHAMPION_TABLES)
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         order = [F.col("ingest_date").asc_nulls_last(), F.col("match_id").asc_nulls_last()]
-        games = new_games(spark, batch, doc_match_id(), order, f"{root}/seen", epoch_id)
+        games = new_games(releases, batch, doc_match_id(), order)
         keys = boards.loadout_keys(boards.unit_item_rows(games, names))
         sums = reports.placement_sums(keys, ["champion"], extra={"_tier_sum": F.sum("tier"), "_tiers": F.count("tier")})
-        write_epoch(sums, f"{root}/sums", epoch_id)
-        write_epoch(boards.unit_rarity(games), f"{root}/rarity", epoch_id)
+        admit(releases, games, {"sums": sums, "rarity": boards.unit_rarity(games)})
     return write
 
 
@@ -90,8 +95,6 @@ def start_champ_stats(spark: SparkSession, docs_path: str, catalog: DataFrame, r
                       patch: str = CURRENT_PATCH, max_files_per_trigger: int | None = None) -> None:
     """Run the champion report stream over landed documents."""
     names = NameLookup(catalog, patch)
-    for name, schema in (("sums", CHAMPION_SUMS_SCHEMA), ("rarity", RARITY_SCHEMA), ("seen", SEEN_SCHEMA)):
-        init_epoch_table(spark, f"{root}/{name}", schema)
     stream = file_stream(spark, docs_path, MATCH_DOCS, max_files_per_trigger)
     games = ranked_patch_filter(stream, patch)
     run_available(games.writeStream.foreachBatch(champion_batch(spark, names, root)), checkpoint)
@@ -100,10 +103,12 @@ def start_champ_stats(spark: SparkSession, docs_path: str, catalog: DataFrame, r
 def champ_stats_of_sums(spark: SparkSession, root: str, catalog: DataFrame, patch: str = CURRENT_PATCH) -> DataFrame:
     """The champion report from the streamed partial sums and every rarity seen so far."""
     names = NameLookup(catalog, patch)
-    sums = spark.read.schema(CHAMPION_SUMS_SCHEMA).parquet(f"{root}/sums")
+    releases = Releases(spark, root, CHAMPION_TABLES)
+    release = releases.latest()
+    sums = releases.facts("sums", release)
     total = sums.groupBy("champion").agg(*[F.sum(c).alias(c) for c in
                                            ("_n", "_placed", "_placement_sum", "_top4", "_top1", "_tier_sum", "_tiers")])
-    rarity = spark.read.schema(RARITY_SCHEMA).parquet(f"{root}/rarity").select("unit_name", "unit_rarity").distinct()
+    rarity = releases.facts("rarity", release).distinct()
     costs = boards.champ_costs(rarity, names).select("champion", F.col("champ_cost").alias("cost"))
     joined = total.join(costs, "champion", "inner")
     return reports.metrics_from_sums(

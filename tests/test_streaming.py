@@ -14,6 +14,7 @@ from lobbylens.operators import boards as board_ops
 from lobbylens.operators import reports as report_ops
 from lobbylens.operators import responses as response_ops
 from lobbylens.operators.catalog import NameLookup
+from lobbylens.operators.matches import ranked_patch_filter
 from lobbylens.plans import lake as lake_plans
 from lobbylens.plans import reports
 from lobbylens.sources.tables import read_table
@@ -67,10 +68,7 @@ def test_augment_stream_restart_equals_batch(spark, data_root, tmp_path):
 def test_replayed_batch_counts_once(spark, data_root, tmp_path):
     """Running a batch's function twice for one epoch, as a restart does, leaves the totals unchanged."""
     tables = os.path.join(data_root, "odd")
-    from lobbylens.streaming.batches import SEEN_SCHEMA, init_epoch_table
     root = str(tmp_path / "state")
-    init_epoch_table(spark, f"{root}/seen", SEEN_SCHEMA)
-    init_epoch_table(spark, f"{root}/sums", stream_reports.AUGMENT_SUMS_SCHEMA)
     names = NameLookup(read_table(spark, tables, "asset_catalog"), "31.10.1")
     batch = response_ops.accepted_documents(read_table(spark, tables, "match_responses"))
     write = stream_reports.augment_batch(spark, names, root)
@@ -81,6 +79,18 @@ def test_replayed_batch_counts_once(spark, data_root, tmp_path):
     assert rows(stream_reports.augment_stats_of_sums(spark, root)) == once and once
 
 
+def test_many_batches_leave_few_files(spark, data_root, tmp_path):
+    tables, root = os.path.join(data_root, "odd"), str(tmp_path / "state")
+    docs = ranked_patch_filter(read_table(spark, tables, "match_docs"))
+    names = NameLookup(read_table(spark, tables, "asset_catalog"), "31.10.1")
+    write, days = stream_reports.champion_batch(spark, names, root), sorted(r[0] for r in docs.select("ingest_date").distinct().collect())
+    for epoch, day in enumerate(days):
+        write(docs.where(F.col("ingest_date") == F.lit(day)), epoch)
+    assert len(days) >= 12 and len(os.listdir(os.path.join(root, "facts", "seen"))) <= 5
+    streamed = rows(stream_reports.champ_stats_of_sums(spark, root, read_table(spark, tables, "asset_catalog")))
+    assert streamed == rows(reports.champ_stats(spark, tables))
+
+
 def test_champion_stream_by_day_equals_batch(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "odd")
     source, state, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
