@@ -70,6 +70,42 @@ def _token_rows(size: int):
     return tokens
 
 
+def _single_tokens(size: int, percent: int):
+    """Every shingle of a document as a row, with the document's ``prefix``: of two linked sets, in any one
+    order of shingles, so many first ones of each have a shingle in common."""
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start:start + 256]
+                sets = [shingles(word_hashes(text), size) for text in part["text"]]
+                counts = np.array([len(x) for x in sets])
+                yield pd.DataFrame({"family": np.repeat(part["family"].to_numpy(), counts), "doc_id": np.repeat(part["doc_id"].to_numpy(), counts),
+                                    "token": np.concatenate(sets).view(np.int64), "size": np.repeat(counts, counts),
+                                    "prefix": np.repeat(counts - (counts * percent + 99) // 100 + 1, counts)})
+    return tokens
+
+
+def _split_families(docs: DataFrame, members: DataFrame, size: int, percent: int, space: Workspace) -> DataFrame:
+    """(doc_id, family): smaller families of the documents in ``members`` (doc_id, family), without losing a link.
+
+    Half-alike documents, such as pages made from one template, chain into large families.  Taking the
+    shingles that are rarest in the family first, two linked documents share one of their first ones, which are
+    hardly ever the template's; so only documents that do stay together.  Those that share none are left out.
+    """
+    rows = saved(join_dimension(docs, members, "doc_id", "inner").mapInPandas(
+        _single_tokens(size, percent), "family long, doc_id long, token long, size int, prefix int"), space, "family-tokens")
+    key = ["family", "token"]
+    held = saved(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), space, "held-tokens")
+    # Shingles that only one document holds come first; they fill part of its prefix.
+    first = (rows.join(held, key).groupBy("family", "doc_id", "size", "prefix").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("found"))
+             .withColumn("room", F.col("prefix") - F.col("size") + F.size("found")).where("room > 0")
+             .select("family", "doc_id", F.explode(F.slice("found", F.lit(1), F.col("room"))).alias("x")).select("family", "doc_id", "x.token"))
+    first = saved(first, space, "first-tokens")
+    hubs = first.groupBy(key).agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    links = first.join(saved(hubs, space, "token-hubs"), key).select(F.col("doc_id").alias("a"), "b")
+    return connected_components(links, space, "split-families").select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each token set the smallest position that links reach; sets link at ``percent`` % Jaccard similarity or more.
 
@@ -205,7 +241,9 @@ def similar_documents(docs: DataFrame, space: Workspace, size: int = 5, percent:
     a family, similar documents are grouped and compared by a token-group matrix
     (``linked``), exactly and in blocks of bounded size, so neither a boilerplate
     passage nor thousands of near copies gather in one task, and no pairs are
-    written: each block returns only the links that join its components.
+    written: each block returns only the links that join its components.  Families
+    that fill several blocks are split first (``_split_families``), as many of
+    them only chain documents that are half alike.
 
     Null, empty and blank texts have no shingles and link with nothing.  Rows
     without a doc_id are left out; repeated rows of a doc_id give repeated results.
@@ -225,8 +263,15 @@ def similar_documents(docs: DataFrame, space: Workspace, size: int = 5, percent:
     families = connected_components(alike, space, "families")
     members = saved(families.join(firsts, families["id"] == firsts["first"])
                     .select(F.col("id").alias("doc_id"), F.col("component").alias("family"), "n_shingles"), space, "members")
-    sizes = (members.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("tokens"))
-             .where("n > 1").select("family", _parts("n", "tokens").alias("blocks")))
+    sized = lambda rows: (rows.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("tokens"))
+                          .where("n > 1").select("family", _parts("n", "tokens").alias("blocks")))
+    large = saved(sized(members).where("blocks > 1").select("family"), space, "large-families")
+    if not large.isEmpty():
+        chained = members.join(large, "family", "left_semi")
+        split = _split_families(docs, chained.select("doc_id", "family"), size, percent, space)
+        members = saved(members.join(large, "family", "left_anti").unionByName(
+            chained.drop("family").join(split, "doc_id").select(members.columns)), space, "split-members")
+    sizes = sized(members)
     members = saved(members.join(sizes, "family")
                     .withColumn("block", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))),
                     space, "placed")

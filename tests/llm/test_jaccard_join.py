@@ -1,7 +1,9 @@
+import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lobbylens.llm import jaccard_join
 
@@ -37,6 +39,21 @@ def test_equals_brute_force(docs, rows, space, monkeypatch, size, percent, block
     assert len({x[1] for x in want.values()}) < len(want) - 10
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, space, monkeypatch):
+    """Made-up pages, half of each from one template; every hundredth has a near copy."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 64)
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(60)]
+    pages = [(i, template + [f"w{rng.randrange(10**9)}" for _ in range(60)]) for i in range(3000)]
+    pages += [(10_000 + i, words[:-1] + ["other"]) for i, words in pages[::100]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in pages], "doc_id long, text string")
+    members = docs.select("doc_id", F.lit(0).cast("long").alias("family"))
+    split = jaccard_join._split_families(docs, members, 5, 80, space).groupBy("family").count().collect()
+    assert [r["count"] for r in split] == [2] * 30
+    got = jaccard_join.similar_documents(docs, space).where("doc_id != component_id").collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(10_000 + i, i) for i in range(0, 3000, 100)}
+
+
 def test_groups_are_opened_by_their_bound():
     """Two hundred random sets in chains of near copies, so that the matrix has several groups."""
     rng = np.random.default_rng(3)
