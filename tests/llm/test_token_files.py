@@ -34,6 +34,10 @@ def test_round_trip(docs, rows, space, name, by_word):
 
 def test_word_cache_agrees_on_odd_text(monkeypatch):
     texts = ["Don't  STOP now\tI’m <|endoftext|> x<|endoftext|>y", "é ́e ΣΣ a\x1cb", "12,5 km!!\r\n\n...", ""]
+    rng = random.Random(7)
+    marks = [" ", "  ", "\n", "\t", "a", "Bc", "\u00c9", "\u00df", "\u0130", "\u013f", "e\u0301", "\u0301", "1", ".", ",", "!?", "'s", "'",
+             "<|endoftext|>", "\xa0", "\x85", "\u3000", "\u00bd", "\u65e5\u672c"]
+    texts += ["".join(rng.choice(marks) for _ in range(rng.randrange(12))) for _ in range(20_000)]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         whole = encoding.Encoder(queries.tokenizer_path(name))(texts)
         for words, longest in ((3, 48), (1000, 48), (1000, 2)):
