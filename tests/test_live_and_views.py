@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.matches import ranked_matches
 from lobbylens.plans import boards, facts, refresh, reports, views
