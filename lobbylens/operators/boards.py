@@ -178,10 +178,18 @@ def loadout_keys(unit_items: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     return kept.distinct()
 
 
+LOADOUT_SUMS = ("_n", "_placed", "_placement_sum", "_top4", "_top1", "_tier_sum", "_tiers")
+
+
 def champion_sums_with_costs(unit_items: DataFrame, empty_bag: str = EMPTY_BAG) -> DataFrame:
-    """Per champion: placement and tier sums over its loadouts, and every cost it was seen with.
+    """Per champion and every cost it was seen with: placement and tier sums over its loadouts."""
+    return champion_sums_by_cost(champion_sums(unit_items, empty_bag))
+
 
-    Equivalent to joining loadouts with the cost table and aggregating, done
+def champion_sums(unit_items: DataFrame, empty_bag: str = EMPTY_BAG) -> DataFrame:
+    """Per champion: placement and tier sums over its loadouts, and the list of ``costs`` it was seen with.
+
+    Sums of different games add up.  Equivalent to joining loadouts with the cost table and aggregating, done
     in one pass: each board's (champion, tier) group records whether any of
     its rows is kept (not an Empty Bag) and the set of its units' costs; per
     champion the sums cover kept loadouts and the cost sets are merged.  The
@@ -194,7 +202,7 @@ def champion_sums_with_costs(unit_items: DataFrame, empty_bag: str = EMPTY_BAG)
         F.array_sort(F.collect_set(F.struct(champion_cost(F.col("rarity")).alias("cost")))).alias("costs"),
     )
     kept = F.col("kept")
-    per_champion = per_loadout.where(F.col("champ_name").isNotNull()).groupBy("champ_name").agg(
+    return per_loadout.where(F.col("champ_name").isNotNull()).groupBy(F.col("champ_name").alias("champion")).agg(
         F.count_if(kept).alias("_n"),
         F.count(F.when(kept, place)).alias("_placed"),
         F.sum(F.when(kept, place)).alias("_placement_sum"),
@@ -204,10 +212,12 @@ def champion_sums_with_costs(unit_items: DataFrame, empty_bag: str = EMPTY_BAG)
         F.count(F.when(kept, tier)).alias("_tiers"),
         F.array_distinct(F.flatten(F.collect_set("costs"))).alias("costs"),
     )
-    sums = ["_n", "_placed", "_placement_sum", "_top4", "_top1", "_tier_sum", "_tiers"]
-    return per_champion.where(F.col("_n") > 0).select(
-        F.col("champ_name").alias("champion"), F.explode("costs").alias("c"), *sums
-    ).select("champion", F.col("c.cost").alias("cost"), *sums)
+
+
+def champion_sums_by_cost(sums: DataFrame) -> DataFrame:
+    """The :func:`champion_sums` of champions with a loadout, one row per champion and cost."""
+    return sums.where(F.col("_n") > 0).select("champion", F.explode("costs").alias("c"), *LOADOUT_SUMS).select(
+        "champion", F.col("c.cost").alias("cost"), *LOADOUT_SUMS)
 
 
 def equipped_items(unit_items: DataFrame, excluded: tuple[str, ...] = (EMPTY_BAG, UNSTABLE_CONCOCTION)) -> DataFrame:

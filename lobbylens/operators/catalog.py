@@ -50,6 +50,11 @@ class NameLookup:
         table = rows.select("kind", F.inline(first_entry_per_id(F.col("data"))))
         self.table, self.small = checked_dimension(table, max_rows)
 
+    def fingerprint(self) -> str:
+        """A number that changes with any name."""
+        entry = F.xxhash64("kind", "id", F.col("name").isNull(), "name").cast("decimal(20,0)")
+        return str(self.table.agg(F.sum(entry)).first()[0])
+
     def of_kind(self, kind: str) -> DataFrame:
         """``(id, name)`` pairs of one asset kind."""
         return self.table.where(F.col("kind") == F.lit(kind)).select("id", "name")

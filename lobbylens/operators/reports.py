@@ -71,14 +71,21 @@ def augment_pick_stats(picks: DataFrame) -> DataFrame:
     return placement_metrics(picks.where(F.col("augment").isNotNull()), ["augment", "pick"])
 
 
+TRAIT_KEYS = ("trait_with_style", "trait", "style")
+
+
 def trait_stats(active: DataFrame, ordered: bool = False) -> DataFrame:
     """Metrics per active trait and style; the grouping key trait_with_style is not output.
 
     With ``ordered`` the rows are sorted by that hidden key (then trait and
     style), the published order of the trait report.
     """
-    keys = ["trait_with_style", "trait", "style"]
-    stats = placement_metrics(active, keys, counted="trait_with_style")
+    return trait_stats_of_sums(placement_sums(active, TRAIT_KEYS, counted="trait_with_style"), ordered)
+
+
+def trait_stats_of_sums(sums: DataFrame, ordered: bool = False) -> DataFrame:
+    """The trait report from placement sums per TRAIT_KEYS."""
+    stats = metrics_from_sums(sums, TRAIT_KEYS)
     if ordered:
         stats = stats.orderBy(F.col("trait_with_style").asc_nulls_first(), "trait", "style")
     return stats.drop("trait_with_style")
@@ -136,6 +143,17 @@ def champion_item_sums(equipped: DataFrame) -> DataFrame:
     )
 
 
+# What names a row of the sums behind each published report.
+SUM_KEYS = {"augment_stats": ("augment",), "champ_stats": ("champion",), "trait_stats": TRAIT_KEYS, "top_champion_items": ("champion", "item")}
+
+
+def add_sums(name: str, sums: DataFrame, more: DataFrame) -> DataFrame:
+    """The sums behind report ``name`` over two sets of games that have none in common."""
+    keys = SUM_KEYS[name]
+    merged = lambda c: F.array_distinct(F.flatten(F.collect_set(c))) if c == "costs" else F.sum(c)
+    return sums.unionByName(more).groupBy(*keys).agg(*[merged(c).alias(c) for c in sums.columns if c not in keys])
+
+
 def champion_item_usage(sums: DataFrame) -> DataFrame:
     """equip_count and the unrounded mean placement of each champion's item."""
     avg = F.col("_placement_sum") / F.nullif(F.col("_placed"), F.lit(0))

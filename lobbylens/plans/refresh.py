@@ -1,7 +1,8 @@
 """Daily runs: newly landed games are added to the facts of their patch, and the reports follow.
 
 Facts outlive the raw documents: a game stays in the reports of its patch after its
-document has expired.
+document has expired.  The reports are built from sums that are kept from run to run, so a run
+takes as long as its new games need, however many the patch has.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from lobbylens.operators.catalog import NameLookup
 from lobbylens.operators.matches import GAME_ID, one_doc_per_match, ranked_patch_filter
 from lobbylens.plans.facts import REPORTS, catalog_lookups, refresh_catalog_lookups
 from lobbylens.plans.lake import DEFAULT_INGEST_DATE, daily_match_ingest, feed_patch
-from lobbylens.rules import CURRENT_PATCH, RETENTION_DAYS
+from lobbylens.rules import CURRENT_PATCH, RANKED_QUEUE_ID, RETENTION_DAYS
 from lobbylens.sources import lake
 from lobbylens.sources.releases import Release, Releases, together
-from lobbylens.sources.tables import read_table
+from lobbylens.sources.tables import read_table, table_path
 from lobbylens.sources.workspace import Workspace, checkpoint_root
 
 FACTS = {
@@ -32,6 +33,10 @@ FACTS = {
     "player_facts": "match_id string, patch string, ingest_date date, placement bigint, trait_names array<string>, "
                     "trait_styles array<bigint>, augments array<string>",
 }
+FETCHED_ON = "fetched_on"
+FACT_FIELDS = ("match_id string, ingest_date date, metadata struct<match_id: string>, info struct<game_version: string, queue_id: bigint, "
+               "participants: array<struct<placement: bigint, augments: array<string>, traits: array<struct<name: string, style: bigint>>, "
+               "units: array<struct<character_id: string, rarity: bigint, tier: bigint, itemNames: array<string>>>>>>")  # what facts need of a document
 PLAYS = {"top_champion_items": "equip_count"}  # the column that counts plays, where it isn't times_played
 
 
@@ -47,16 +52,26 @@ def fact_rows(games: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def build_reports(tables: dict[str, DataFrame], names: NameLookup) -> dict[str, DataFrame]:
-    """The four reports from unit and player facts, rows in their published order."""
+def report_sums(tables: dict[str, DataFrame], names: NameLookup) -> dict[str, DataFrame]:
+    """The sums behind the four reports from unit and player facts."""
     items = boards.items_of_units(facts.units_of_facts(tables["unit_facts"]), names)
     players = tables["player_facts"]
     traits = boards.label_trait_styles(names.attach(facts.trait_rows_of_facts(players), "trait", "trait_id", "trait"))
+    return {
+        "augment_stats": reports.placement_sums(facts.augment_rows_of_facts(players, names), ["augment"], counted="augment"),
+        "champ_stats": boards.champion_sums(items),
+        "trait_stats": reports.placement_sums(boards.active_traits(traits), reports.TRAIT_KEYS, counted="trait_with_style"),
+        "top_champion_items": reports.champion_item_sums(boards.equipped_items(items)),
+    }
+
+
+def build_reports(sums: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four reports from their :func:`report_sums`, rows in their published order."""
     built = {
-        "augment_stats": reports.augment_stats(facts.augment_rows_of_facts(players, names)),
-        "champ_stats": reports.champ_stats_of_sums(boards.champion_sums_with_costs(items)),
-        "trait_stats": reports.trait_stats(boards.active_traits(traits), ordered=True),
-        "top_champion_items": reports.top_champion_items(reports.champion_item_sums(boards.equipped_items(items))),
+        "augment_stats": reports.metrics_from_sums(sums["augment_stats"], ["augment"]),
+        "champ_stats": reports.champ_stats_of_sums(boards.champion_sums_by_cost(sums["champ_stats"])),
+        "trait_stats": reports.trait_stats_of_sums(sums["trait_stats"], ordered=True),
+        "top_champion_items": reports.top_champion_items(sums["top_champion_items"]),
     }
     return {name: reports.order_report(name, rows) for name, rows in built.items()}
 
@@ -74,6 +89,9 @@ def add_games(releases: Releases, docs: DataFrame, patch: str | None, names: Nam
     ``docs`` are landed documents of ranked games with their ``patch``.  When the patch differs from that of
     the last release, fact rows that meet ``ended`` are forgotten.  With a ``run_date``, the
     reports cover games landed by then.
+
+    Where the last release covers part of the same games under the same names, its sums are taken over and
+    only the other games are added to them.  Otherwise all games are summed anew from the facts.
     """
     checkpoint_root(releases.spark)
     last = releases.latest()
@@ -83,9 +101,24 @@ def add_games(releases: Releases, docs: DataFrame, patch: str | None, names: Nam
     covered = F.col("patch") == F.lit(patch)
     if run_date is not None:
         covered &= F.col("ingest_date") <= F.lit(run_date)
-    return releases.publish(
-        {**fact_rows(new.checkpoint()), **(more or {})}, lambda tables: build_reports({k: v.where(covered) for k, v in tables.items()}, names),
-        patch, run_date, ended if last and last.patch != patch else None)
+    added, basis = fact_rows(new.checkpoint()), names.fingerprint()
+
+    def sums(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        if not (last and (last.patch, last.basis) == (patch, basis) and continues(last.run_date, run_date)):
+            return report_sums({name: tables[name].where(covered) for name in FACTS}, names)
+        rows = {name: added[name].where(covered) for name in FACTS}
+        if run_date is not None:  # a run for an earlier date leaves out games that the facts hold already
+            later = covered & (F.col("ingest_date") > F.lit(last.run_date))
+            rows = {name: rows[name].unionByName(releases.facts(name, last).where(later)) for name in FACTS}
+        return {name: reports.add_sums(name, releases.sums(name, last), more) for name, more in report_sums(rows, names).items()}
+
+    return releases.publish({**added, **(more or {})}, build_reports, patch, run_date, ended if last and last.patch != patch else None,
+                            sums, basis)
+
+
+def continues(last: dt.date | None, run_date: dt.date | None) -> bool:
+    """Whether a run for ``run_date`` covers all that one for ``last`` did; None stands for a run without a date."""
+    return last == run_date or None not in (last, run_date) and last <= run_date
 
 
 def unread_since(releases: Releases, patch: str | None, run_date: dt.date) -> dt.date | None:
@@ -101,17 +134,42 @@ def landed_between(docs: DataFrame, first: dt.date | None, last: dt.date) -> Dat
     return docs if first is None else docs.where(F.col("ingest_date") >= F.lit(first))
 
 
-def refresh_day(spark: SparkSession, tables_dir: str, root: str, run_date: dt.date, patch: str | None, names: NameLookup) -> Release:
+def fetched_between(responses_table: DataFrame, first: dt.date | None, last: dt.date) -> DataFrame:
+    """Responses fetched from ``first`` (None: whenever) to ``last``, days in UTC."""
+    fetched = responses_table.where(F.col("fetched_at") < F.lit(day_window(last, "UTC")[1]))
+    if first is not None:
+        fetched = fetched.where(F.col("fetched_at") >= F.lit(day_window(first, "UTC")[0]))
+    if FETCHED_ON in fetched.columns:  # dealt by day: only the folders of these days are read
+        fetched = landed_between(fetched.withColumnRenamed(FETCHED_ON, "ingest_date"), first, last).drop("ingest_date")
+    return fetched
+
+
+def deal_by_day(spark: SparkSession, tables_dir: str, space: Workspace) -> None:
+    """Copy the FACT_FIELDS of ranked documents, and the fetch log, into ``space``, a folder for each day, so that a run reads its own days only.
+
+    Every task writes its rows where they belong: whole documents are too large to shuffle for this.
+    """
+    docs = spark.read.schema(FACT_FIELDS).parquet(table_path(tables_dir, "match_docs")).where(F.col("info.queue_id") == F.lit(RANKED_QUEUE_ID))
+    log = read_table(spark, tables_dir, "match_responses").withColumn(FETCHED_ON, utc_date(F.col("fetched_at")))
+    together([lambda: docs.write.partitionBy("ingest_date").parquet(table_path(space.path, "match_docs")),
+              lambda: log.write.partitionBy(FETCHED_ON).parquet(table_path(space.path, "match_responses"))], spark)
+
+
+def refresh_day(spark: SparkSession, tables_dir: str, root: str, run_date: dt.date, patch: str | None, names: NameLookup,
+                dealt: str | None = None, complete: dt.date | None = None) -> Release:
     """One daily run into ``root``: everything landed since the last run joins the facts, and the reports are published.
 
+    With ``dealt``, documents and responses are read from that folder of :func:`deal_by_day`.  ``complete`` is a
+    day that the last run saw to its end, so that it needn't be read again.
+
     Accepted responses go to the lake and malformed bodies to ``malformed``, both by day.  Afterwards the lake
     gives up other patches and documents older than RETENTION_DAYS; their games stay in the facts.
     """
     releases = Releases(spark, root, FACTS)
     first = unread_since(releases, patch, run_date)
-    fetched = read_table(spark, tables_dir, "match_responses").where(F.col("fetched_at") < F.lit(day_window(run_date, "UTC")[1]))
-    if first is not None:
-        fetched = fetched.where(F.col("fetched_at") >= F.lit(day_window(first, "UTC")[0]))
+    if first is not None and first == complete:
+        first += dt.timedelta(days=1)
+    fetched = fetched_between(read_table(spark, dealt or tables_dir, "match_responses"), first, run_date)
     table = lake.catalog_lake(spark, f"{root}/lake")
     together([
         lambda: lake.land_days(responses.accepted_documents(fetched, patch).withColumn("ingest_date", utc_date(F.col("fetched_at"))), table),
@@ -119,7 +177,7 @@ def refresh_day(spark: SparkSession, tables_dir: str, root: str, run_date: dt.da
                                           f"{root}/malformed", ("ingest_date",)),
         lambda: lake.overwrite_table(catalog_lookups(read_table(spark, tables_dir, "asset_catalog"), patch), f"{root}/lookups"),
     ], spark)
-    docs = ranked_patch_filter(read_table(spark, tables_dir, "match_docs"), patch).withColumn("patch", F.lit(patch))
+    docs = ranked_patch_filter(read_table(spark, dealt or tables_dir, "match_docs"), patch).withColumn("patch", F.lit(patch))
     landed = landed_between(docs.unionByName(spark.table(table).where(F.col("patch") == F.lit(patch))), first, run_date)
     release = add_games(releases, landed, patch, names, run_date, ended=~F.col("patch").eqNullSafe(F.lit(patch)))
     lake.expire(spark, table, patch, run_date - dt.timedelta(days=RETENTION_DAYS))
@@ -148,11 +206,16 @@ def catch_up_refresh(spark: SparkSession, tables_dir: str, root: str | None = No
     root = (root or Workspace(spark, "catch-up").path).rstrip("/")
     releases, patch, names, rows = Releases(spark, root, FACTS), None, {}, []
     feed = versions.current_patch_by_day(read_table(spark, tables_dir, "version_feed"))
+    days, complete = Workspace(spark, "landed-days"), None
+    deal_by_day(spark, tables_dir, days)
     for run_date, listed in sorted(tuple(r) for r in feed.where("fetched_on IS NOT NULL").select("fetched_on", "patch").collect()):
         patch = listed or patch
         if patch not in names:
             names = {patch: NameLookup(read_table(spark, tables_dir, "asset_catalog"), patch)}
-        rows += release_summary(releases, refresh_day(spark, tables_dir, root, run_date, patch, names[patch]))
+        rows += release_summary(releases, refresh_day(spark, tables_dir, root, run_date, patch, names[patch], days.path, complete))
+        complete = run_date
+    for name in ("match_docs", "match_responses"):
+        days.delete(table_path(days.path, name))
     return spark.createDataFrame(rows, "run_date date, patch string, report string, games long, report_rows long, plays long")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions.time import utc_date
 from lobbylens.operators import responses
 from lobbylens.operators.catalog import NameLookup
+from lobbylens.operators.matches import ranked_matches
 from lobbylens.plans import facts, refresh, reports
 from lobbylens.rules import CURRENT_PATCH
 from lobbylens.schemas import TABLES
@@ -65,6 +66,29 @@ def test_every_run_equals_a_fresh_one(spark, data_root, tmp_path):
     assert rows(refresh.catch_up_refresh(spark, tables, root)) == got
 
 
+def test_a_run_sums_only_new_games(spark, tmp_path, monkeypatch):
+    """Games known before aren't summed again, unless names change or an earlier date was run in between."""
+    names = lambda name: NameLookup(spark.createDataFrame([catalog("augment", CURRENT_PATCH, {"a": ("A", name)})], TABLES["asset_catalog"]), CURRENT_PATCH)
+    docs = [doc(f"NA1_{n}", board("A"), day(n)) for n in (1, 2, 3)]
+    store, summed, report_sums = Releases(spark, str(tmp_path / "out"), refresh.FACTS), [], refresh.report_sums
+
+    def counted(tables, lookup):
+        summed.append(tables["player_facts"].select("match_id").distinct().count())
+        return report_sums(tables, lookup)
+
+    monkeypatch.setattr(refresh, "report_sums", counted)
+
+    def run(last, name="First"):
+        landed = ranked_matches(spark.createDataFrame(docs[:last], TABLES["match_docs"]), CURRENT_PATCH)
+        refresh.add_games(store, landed, CURRENT_PATCH, names(name), day(last))
+        return [(r["augment"], r["times_played"]) for r in store.report("augment_stats").collect()]
+
+    players = len(board("A"))
+    assert [run(n) for n in (1, 2, 3)] == [[("First", n * players)] for n in (1, 2, 3)] and summed == [1, 1, 1]
+    assert run(1) == [("First", players)] and run(2) == [("First", 2 * players)] and summed[3:] == [1, 1]
+    assert run(3, "Second") == [("Second", 3 * players)] and summed[5:] == [3]
+
+
 @pytest.fixture()
 def small(spark, tmp_path):
     """Games of a patch that lives longer than raw documents are kept."""
