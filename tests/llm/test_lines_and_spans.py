@@ -79,5 +79,26 @@ def test_long_passages_of_few_short_words_go(spark, space):
         assert got == {n: a + passage * (n == 0) + b for n, (a, b) in enumerate(around)}
 
 
+def test_passages_inside_sentences_go(spark, space):
+    """Made-up passages of 51 words that begin and end inside a sentence of the text around them."""
+    words = [f"{a}{b}" for a in "abcdefg" for b in "aeioumnt"][:51]
+    passages = [" ".join(words), " ".join(words[:20]) + ". " + " ".join(words[20:]), ", ".join(reversed(words))]
+    around = [("We read one", "before noon."), ("They heard two", "at night."), ("You wrote three", "in spring.")]
+    docs = spark.createDataFrame([(p * 3 + n, f"{a} {passage} {b}") for p, passage in enumerate(passages) for n, (a, b) in enumerate(around)],
+                                 "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_removed"], r["text"]) for r in sentence_spans.drop_repeated_spans(docs, space).collect()}
+    for p, passage in enumerate(passages):
+        for n, (a, b) in enumerate(around):
+            assert got[p * 3 + n] == ((0, f"{a} {passage} {b}") if n == 0 else (1 + (p == 1), f"{a} {b}"))
+
+
+def test_what_only_one_document_repeats_stays(spark, space):
+    """A made-up refrain, four times in one song, and a second song without it."""
+    refrain = "The river runs down to the sea tonight. Nobody knows the name of the boat. We sing until the lanterns fade away. "
+    songs = [(1, refrain * 4), (2, "Another song of the hills, with words of its own. " + "la " * 200)]
+    got = sentence_spans.drop_repeated_spans(spark.createDataFrame(songs, "doc_id long, text string"), space).collect()
+    assert sorted((r["doc_id"], r["n_removed"], r["text"]) for r in got) == [(i, 0, t) for i, t in songs]
+
+
 def test_spans_without_rows(none, space):
     assert sentence_spans.drop_repeated_spans(none, space).collect() == []

@@ -30,21 +30,54 @@ def runs_of(text):
     return pieces, [(a, b, "".join(folded[a:b])) for a, b in sorted(runs)]
 
 
+def words_of(text):
+    """(begin, folded word) of each word."""
+    return [(m.start(), "".join(c.lower() if c.isascii() else c for c in m[0])) for m in sentence_spans.WORD.finditer(text or "")]
+
+
+def cut(text, pieces, gone, held):
+    """(sentences cut, what is left) once sentences ``gone`` and the words ``held`` are taken out, one sentence at a time."""
+    begins = [0] + [b for b, _ in words_of(text)][1:]
+    word = -1
+    number, left, at = 0, [], 0
+    for i, piece in enumerate(pieces):
+        parts = []  # of this sentence: [held, words that begin in it, characters]
+        for place, c in enumerate(piece, at):
+            new = word + 1 < len(begins) and begins[word + 1] == place
+            word += new
+            if not parts or parts[-1][0] != (word in held):
+                parts.append([word in held, 0, ""])
+            parts[-1][1] += new
+            parts[-1][2] += c
+        at += len(piece)
+        kept = [x for h, n, x in parts if i not in gone and not (h and (len(parts) == 1 or n >= 10))]
+        number += len(kept) < len(parts)
+        left += kept
+    return number, "".join(left)
+
+
 def test_repeated_spans(docs, rows, space):
     rows = [r for r in rows if len(r[1] or "") < 20_000]
     found, pieces = defaultdict(list), {}
+    passages = defaultdict(list)
     for doc_id, text, *_ in rows:
         pieces[doc_id], runs = runs_of(text)
         for a, b, key in runs:
             found[key].append((doc_id, a, b))
-    gone = {doc_id: set() for doc_id in pieces}
-    for places in found.values():
-        for doc_id, a, b in sorted(places)[1:]:
-            gone[doc_id] |= set(range(a, b))
-    want = {i: (len(p), len(gone[i]), "".join(x for n, x in enumerate(p) if n not in gone[i])) for i, p in pieces.items()}
+        words = [w for _, w in words_of(text)]
+        for a in range(len(words) - 49):
+            passages[" ".join(words[a:a + 50])].append((doc_id, a, a + 50))
+    gone, held = ({doc_id: set() for doc_id in pieces} for _ in range(2))
+    for out, groups in ((gone, found), (held, passages)):
+        for places in groups.values():
+            for doc_id, a, b in places:
+                if doc_id > min(places)[0]:
+                    out[doc_id] |= set(range(a, b))
+    want = {i: (len(pieces[i]), *cut(text, pieces[i], gone[i], held[i])) for i, text, *_ in rows}
     short = docs.where(F.coalesce(F.length("text"), F.lit(0)) < 20_000)
     assert {r[0]: tuple(r[1:]) for r in sentence_spans.drop_repeated_spans(short, space).collect()} == want
     assert sum(x[1] for x in want.values()) > 50
+    assert any(held[i] and x[1] > len(gone[i]) for i, x in want.items())
 
 
 def test_importance_weights(docs, rows, space):
