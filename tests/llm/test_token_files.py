@@ -47,6 +47,41 @@ def test_word_cache_agrees_on_odd_text(monkeypatch):
             assert by_word(texts) == whole == by_word(texts)
 
 
+def test_words_are_cut_alike_in_all_scripts():
+    rng = random.Random(8)
+    marks = [" ", "  ", "\n", "a", "\u00d7", "\u00f7", "\u00ff", "\u0416", "\u201c", "\u2013", "\u1ebf", "\u1000", "\uac00", "\U0001f600",
+             "\u00ab", "\u2003", "\u1680", "\u2028", "\u205f", "\x1f", "\x7f", "\u0338", ".", ";"]
+    texts = ["".join(rng.choice(marks) for _ in range(rng.randrange(9))) for _ in range(20_000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = queries.tokenizer_path(name)
+        assert encoding.Encoder(path, by_word=True)(texts) == encoding.Encoder(path)(texts)
+
+
+def test_a_word_is_looked_up_once_however_often_it_occurs():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+        def get(self, word, default=None):
+            self.lookups += 1
+            return super().get(word, default)
+
+    encode = encoding.Encoder(queries.tokenizer_path(), by_word=True)
+    encode._words = Counted()
+    texts = ["river stone" + " stone" * 1000] * 3
+    assert encode(texts) == encoding.Encoder(queries.tokenizer_path())(texts)
+    assert encode._words.lookups <= 4
+
+
+def test_runs_hold_all_texts_and_are_bounded():
+    texts = ["", "ab", "c", "", "longer", "d", ""]
+    assert [texts[x] for x in encoding.runs_of(texts, 3)] == [["", "ab", "c", ""], ["longer"], ["d", ""]]
+    assert list(encoding.runs_of([])) == []
+
+
 def test_text_without_blanks_is_not_kept():
     encode = encoding.Encoder(queries.tokenizer_path(), by_word=True)
     encode(["word " + "longline" * 50_000 + str(i) for i in range(3)])
